@@ -15,9 +15,14 @@ UNSAFE_CHARACTERS = "{}[]:,\"'"
 _OCCURRENCE_SUFFIX = re.compile(r"#[0-9]+\Z")
 
 
+def quoted(name: str) -> str:
+    """The name as an identifier in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(value: Column | str) -> Column:
     """Take a string as the literal name of a column: dots and backticks have no special meaning."""
-    return F.col("`" + value.replace("`", "``") + "`") if isinstance(value, str) else value
+    return F.col(quoted(value)) if isinstance(value, str) else value
 
 
 def sanitize(name: str) -> str:

@@ -4,23 +4,34 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import add, mul
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.names import as_column
+from riskloom.functions.names import as_column, quoted
 
 DAYS_PER_YEAR = 365
 
+# `finite` as SQL text, which is far quicker to build than a `Column` where there are hundreds.
+FINITE_SQL = "if(abs({x}) < double('inf'), {x}, NULL)"
+
 
 def constant(value: object, data_type: str) -> Column:
     """A nested list or dictionary as one literal, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once per row and pass it to `use`.
+
+    Spark may inline a column's whole definition into a lambda that reads it, and then repeats it per element.
+    """
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def number(value: Column | str) -> Column:
     """The value as a double, so that arithmetic on it cannot overflow an integer type."""
     return as_column(value).cast("double")
@@ -28,7 +39,8 @@ def number(value: Column | str) -> Column:
 
 def finite(value: Column | str) -> Column:
     """The value, or null for NaN and infinities. Spark orders NaN above infinity, so one test finds both."""
-    value = as_column(value)
+    if isinstance(value, str):
+        return F.expr(FINITE_SQL.format(x=quoted(value)))
     return F.when(F.abs(value) < math.inf, value)
 
 

@@ -12,6 +12,7 @@ from riskloom.functions.names import as_column, distinct_names
 from riskloom.functions.scalar import constant, flag
 from riskloom.operators.categories import category_cells
 from riskloom.learning.stages import Fitted, Learner
+from riskloom.operators import matrix
 from riskloom.operators.columns import by_position, string_columns
 
 # The level that stands for null; the same text in the data counts as null too.
@@ -66,8 +67,7 @@ class OneHotModel(Fitted):
 
     def melt(self, rows: DataFrame, *keep: str) -> DataFrame:
         """One row per row and flag: `keep`, the flag's exact name in `feature`, and its `value`."""
-        names = F.posexplode(constant(self.flag_names, "array<string>")).alias("position", "feature")
-        flags = rows.select(*keep, self._positions().alias("ones")).select("*", names)
+        flags = rows.select(*keep, self._positions().alias("ones")).select("*", matrix.explode_names(self.flag_names))
         return flags.select(*keep, "feature", flag(F.array_contains("ones", F.col("position"))).alias("value"))
 
     def _transform(self, rows: DataFrame) -> DataFrame:

@@ -28,14 +28,11 @@ def numeric_histograms(features: DataFrame, label: str, parts: int) -> DataFrame
     """
     cells = matrix.cells(features, label)
     probabilities = [step / parts for step in range(1, parts)]
-    grids = (
-        cells.dropna(subset="value")
-        .groupBy("position")
-        .agg(F.percentile_approx("value", probabilities, SKETCH_ACCURACY).alias("grid"))
-    )
-    prebin = " + ".join(f"int(value >= grid[{index}]) + int(value > grid[{index}])" for index in range(parts - 1))
+    sketch = F.percentile_approx("value", probabilities, SKETCH_ACCURACY)
+    grids = cells.dropna(subset="value").groupBy("position").agg(sketch.alias("cuts"))
     # The grids are one short row per feature, whatever the number of rows.
-    placed = cells.join(F.broadcast(grids), "position", "left").withColumn("prebin", F.expr(prebin))
+    searched = matrix.with_cuts_below(cells.join(F.broadcast(grids), "position", "left"), parts - 1)
+    placed = searched.withColumn("prebin", F.expr("if(value IS NULL, NULL, 2 * below + int(get(cuts, below) <=> value))"))
     counts = placed.groupBy("position", "prebin").agg(
         F.count("*").alias("n"),
         F.count_if(F.col(label) == 1).alias("events"),

@@ -52,10 +52,9 @@ class QuantileBinsModel(Fitted):
 
     def count_by_bin(self, features: DataFrame, **conditions: Column) -> DataFrame:
         """`bin_table` with, for each named condition, the number of rows in the bin that meet it."""
-        cells = matrix.cells(self.transform(features.withColumns(conditions)), *conditions)
-        counts = cells.groupBy("position", F.col("value").cast("int").alias("bin")).agg(
-            *[F.count_if(name).alias(name) for name in conditions]
-        )
+        cells = _place(features.withColumns(conditions), self.edges, *conditions)
+        number = F.expr("if(value = get(cuts, 0), 0, below - 1)").alias("bin")
+        counts = cells.groupBy("position", number).agg(*[F.count_if(name).alias(name) for name in conditions])
         named = counts.select(matrix.name_at(list(self.edges)), "bin", *conditions)
         return self.bin_table(features.sparkSession).join(named, ["feature", "bin"], "left").fillna(0, list(conditions))
 
@@ -72,9 +71,7 @@ class QuantileBinsModel(Fitted):
 def quantile_information_values(features: DataFrame, label: str, bins: int = 10) -> DataFrame:
     """Each feature's `iv` over its quantile bins and a bin of nulls: a screen that needs no search for cuts."""
     cuts = quantile_edges(features, bins, inner_only=True)
-    own_cuts = constant(list(cuts.values()), "array<array<double>>")[F.col("position")]
-    number = F.when(F.col("value").isNotNull(), count_below(own_cuts, F.col("value")))
-    placed = matrix.cells(features, label).withColumn("bin", number)
+    placed = _place(features, cuts, label).withColumn("bin", F.expr("if(value IS NULL, NULL, below)"))
     counts = placed.groupBy("position", "bin").agg(
         F.count_if(F.col(label) == 0).alias("good"), F.count_if(F.col(label) == 1).alias("bad")
     )
@@ -82,3 +79,10 @@ def quantile_information_values(features: DataFrame, label: str, bins: int = 10)
     shares = counts.withColumns({name: ratio(name, F.sum(name).over(feature)) for name in ("good", "bad")})
     totals = shares.groupBy("position").agg(F.expr("sum(if(good * bad > 0, (good - bad) * ln(good / bad), 0)) AS iv"))
     return totals.select(matrix.name_at(list(cuts)), "iv")
+
+
+def _place(features: DataFrame, cuts: dict[str, list[float]], *keep: str) -> DataFrame:
+    """The cells of the features named in `cuts`, each with its `cuts` and how many lie `below` its value."""
+    cells = matrix.cells(matrix.select_features(features, list(cuts)), *keep)
+    own_cuts = constant(list(cuts.values()), "array<array<double>>")[F.col("position")]
+    return matrix.with_cuts_below(cells.withColumn("cuts", own_cuts), max(map(len, cuts.values()), default=0))

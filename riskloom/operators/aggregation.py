@@ -22,7 +22,7 @@ ONE_PASS_STATISTICS: dict[str, Aggregator] = {
     "sum": aggregates.total,
     "min": F.min,
     "max": F.max,
-    "mean": aggregates.mean,
+    "mean": F.avg,
     "var": aggregates.variance,
     "std": aggregates.deviation,
 }

@@ -13,19 +13,19 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import as_column, distinct_names
-from riskloom.functions.scalar import constant
+from riskloom.functions.scalar import FINITE_SQL, constant, once
 from riskloom.operators.columns import by_position
 
 FEATURES = "features"
 
 
-def feature_names(matrix: DataFrame, column: str = FEATURES) -> list[str]:
-    return list(matrix.schema[column].metadata["names"])
+def feature_names(matrix: DataFrame) -> list[str]:
+    return list(matrix.schema[FEATURES].metadata["names"])
 
 
-def named(values: Column, names: Sequence[str], column: str = FEATURES) -> Column:
+def named(values: Column, names: Sequence[str]) -> Column:
     """Label the elements of an array expression."""
-    return values.alias(column, metadata={"names": list(names)})
+    return values.alias(FEATURES, metadata={"names": list(names)})
 
 
 def with_features(frame: DataFrame, values: Column, names: Sequence[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def pack(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] | None =
         packed = set(columns)
         keep = [name for name in frame.columns if name not in packed]
     renamed, handles = by_position(frame)
-    elements = ["if(abs(double({0})) < double('inf'), double({0}), NULL)".format(handles[name]) for name in columns]
+    elements = [FINITE_SQL.format(x=f"double({handles[name]})") for name in columns]
     values = F.expr(f"cast(array({', '.join(elements)}) AS array<double>)")
     return renamed.select(*[F.col(handles[name]).alias(name) for name in keep], named(values, columns))
 
@@ -57,7 +57,20 @@ def unpack(matrix: DataFrame) -> DataFrame:
 
 def cells(matrix: DataFrame, *keep: str) -> DataFrame:
     """One row per row and feature: `keep`, the feature's `position` and its `value`."""
-    return matrix.select(*keep, F.posexplode(FEATURES).alias("position", "value"))
+    # Before an inner explode Spark filters out empty arrays, and may compute the whole array again to do so.
+    explode = F.posexplode_outer if feature_names(matrix) else F.posexplode
+    return matrix.select(*keep, explode(FEATURES).alias("position", "value"))
+
+
+def with_cuts_below(cells: DataFrame, max_cuts: int) -> DataFrame:
+    """Add `below`: how many elements of the sorted array `cuts` lie below `value`. A null value has none below it.
+
+    The binary search is spelt out step by step, which Spark compiles; a lambda it would interpret.
+    """
+    searched = cells.withColumn("below", F.lit(0))
+    for step in (1 << power for power in reversed(range(max_cuts.bit_length()))):
+        searched = searched.withColumn("below", F.expr(f"below + if(get(cuts, below + {step - 1}) < value, {step}, 0)"))
+    return searched
 
 
 def melt(matrix: DataFrame, *keep: str) -> DataFrame:
@@ -70,6 +83,11 @@ def name_at(names: Sequence[str]) -> Column:
     return constant(list(names), "array<string>")[F.col("position")].alias("feature")
 
 
+def explode_names(names: Sequence[str]) -> Column:
+    """Repeats a row once per name, with its `position` and the name in `feature`."""
+    return F.posexplode(constant(list(names), "array<string>")).alias("position", "feature")
+
+
 def per_feature(matrix: DataFrame, **aggregates: Column) -> dict[str, Row]:
     """Aggregates of `value` for every feature, in the order of the features, from one pass over the rows."""
     summary = cells(matrix).groupBy("position").agg(*[value.alias(name) for name, value in aggregates.items()])
@@ -87,7 +105,7 @@ def values_of(matrix: DataFrame, names: Sequence[str]) -> Column:
     if absent:
         raise ValueError(f"The matrix lacks the features {absent}")
     wanted = constant([positions[name] for name in names], "array<int>")
-    return F.transform(wanted, lambda position: F.col(FEATURES)[position])
+    return once(F.col(FEATURES), lambda values: F.transform(wanted, lambda position: values[position]))
 
 
 def select_features(matrix: DataFrame, names: Sequence[str]) -> DataFrame:

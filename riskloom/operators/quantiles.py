@@ -49,8 +49,10 @@ def exact_quantiles(counted: DataFrame, keys: Sequence[str], probabilities: Sequ
     """
     ranks = {"through": RunningSum(F.col("frequency")), "n": WholeGroup(F.sum("frequency"))}
     ranked = with_window_features(counted, keys, ["value"], ranks)
-    quantiles = [_quantile(Fraction(str(probability))) for probability in probabilities]
-    return ranked.groupBy(*keys, "n").agg(F.array(*quantiles).alias("quantiles"))
+    fractions = [Fraction(probability).limit_denominator(10**9) for probability in probabilities]
+    near = [f"(n - 1) * {float(fraction)}D BETWEEN through - frequency - 2 AND through + 1" for fraction in fractions]
+    candidates = ranked.where(" OR ".join(near))
+    return candidates.groupBy(*keys, "n").agg(F.array(*map(_quantile, fractions)).alias("quantiles"))
 
 
 def group_medians(rows: DataFrame, keys: Sequence[str], value: str, exact: bool = True) -> DataFrame:
@@ -85,9 +87,10 @@ def _quantile(probability: Fraction) -> Column:
     """The position is split in integers, so a quantile that falls on a value is exactly that value."""
     if not 0 <= probability <= 1:
         raise ValueError(f"{probability} is not a probability")
-    scaled = f"(cast(n - 1 AS decimal(19, 0)) * {probability.numerator})"
-    index = f"({scaled} div {probability.denominator})"
-    weight = f"double({scaled} % {probability.denominator}) / {probability.denominator}"
+    part, whole = probability.as_integer_ratio()
+    rest = f"((n - 1) % {whole} * {part})"
+    index = f"((n - 1) div {whole} * {part} + {rest} div {whole})"
+    weight = f"{rest} % {whole} / {whole}"
     lower = f"min(if(through > {index}, value, NULL))"
     upper = f"min(if(through > {index} + 1, value, NULL))"
     return F.expr(f"if({weight} = 0, {lower}, {lower} + ({upper} - {lower}) * ({weight}))")

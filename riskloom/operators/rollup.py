@@ -1,11 +1,12 @@
 """Five statistics of every feature per key: the step from history rows to one row per applicant.
 
-A rollup has the key, `row_count`, and `statistics`: an array with one struct per feature, named as in `matrix`.
+A rollup is a matrix of the features `{input}_{statistic}`, beside the key and two counts: `row_count`, the key's
+rows, and `null_inputs`, the null cells in them.
 
 One aggregation with hundreds of aggregates is too wide for Spark's generated code. So each row is cut into lanes
-of a few features, and the same narrow aggregation serves every lane. Category flags are never written out per
-row: a row counts towards the one flag it sets, and the flag's statistics follow from that count. Lanes combine
-before the shuffle, so a key's share of the rows does not matter.
+of a few inputs, and the same narrow aggregation serves every lane. Category flags are never written out per row:
+a row counts towards the one flag it sets, and the flag's statistics follow from that count. Lanes combine before
+the shuffle, so a key's share of the rows does not matter.
 """
 
 from __future__ import annotations
@@ -15,92 +16,102 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import aggregates
-from riskloom.functions.scalar import finite, flag, number, ratio
+from riskloom.functions.scalar import number, once
 from riskloom.operators import matrix
 
-STATISTICS = ("min", "max", "mean", "var", "sum")
 LANE_WIDTH = 5
 
+# Each statistic of a number `{x}`. Equal values give exact results, so float noise cannot pass for information.
+_OF_NUMBER = {
+    "min": "min({x})",
+    "max": "max({x})",
+    "mean": "if(min({x}) = max({x}), min({x}), sum({x}) / greatest(count({x}), 1))",
+    "var": "if(min({x}) = max({x}) AND count({x}) > 1, 0D, var_samp({x}))",
+    "sum": "coalesce(sum({x}), 0D)",
+}
+# The same for a flag that is set in `ones` of the key's rows.
+_OF_FLAG = {
+    "min": "double(ones = row_count)",
+    "max": "1D",
+    "mean": "ones / row_count",
+    "var": "try_divide(double(ones) * (row_count - ones), double(row_count) * (row_count - 1))",
+    "sum": "double(ones)",
+}
+_OF_UNSET_FLAG = "if(row_count > 1, array(0D, 0D, 0D, 0D, 0D), array(0D, 0D, 0D, NULL, 0D))"
+
+STATISTICS = tuple(_OF_NUMBER)
+
 
 def roll_up(
-    rows: DataFrame,
-    key: str,
-    columns: Sequence[str],
-    flag_names: Sequence[str] = (),
-    flags_set: Sequence[Column] = (),
+    rows: DataFrame, key: str, columns: Sequence[str], flag_names: Sequence[str] = (), flags_set: Sequence[Column] = ()
 ) -> DataFrame:
-    """Roll up numeric `columns` and 0/1 flags. Each of `flags_set` is the position in `flag_names` of a flag that is 1.
+    """Roll up numeric `columns` and 0/1 flags. Each of `flags_set` is the position in `flag_names` of a set flag.
 
     Nulls are skipped. Without values the sum is 0 and the rest null, and the sample variance needs two values.
     """
-    lanes = [columns[start : start + LANE_WIDTH] for start in range(0, max(len(columns), 1), LANE_WIDTH)]
-    number_lanes = [_lane(F.lit(index - len(lanes)), names) for index, names in enumerate(lanes)]
-    flag_lanes = [_lane(position, []) for position in flags_set]
-    lane_statistics = F.array(*[_number_statistics(F.col(f"slot{slot}")) for slot in range(LANE_WIDTH)])
-    per_lane = (
-        rows.select(key, F.inline(F.array(*number_lanes, *flag_lanes)))
-        .groupBy(key, "lane")
-        .agg(F.count("*").alias("rows"), F.when(F.col("lane") < 0, lane_statistics).alias("slots"))
-    )
-    per_key = per_lane.groupBy(key).agg(
+    is_flag = F.col("lane") >= 0
+    # A key has each lane once, so there is nothing to combine before this second shuffle. Its partitions are not
+    # left to be merged by size, because they grow many times over when the flags are spelt out.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = _aggregate_lanes(rows, key, columns, flags_set).repartition(partitions, key)
+    per_key = lanes.groupBy(key).agg(
         F.max("rows").alias("row_count"),
-        F.collect_list(F.when(F.col("lane") < 0, F.struct("lane", "slots"))).alias("numbers"),
-        F.map_from_entries(F.collect_list(F.when(F.col("lane") >= 0, F.struct("lane", "rows")))).alias("ones"),
+        (F.max("rows") * len(columns) - F.sum("known")).alias("null_inputs"),
+        F.collect_list(F.when(~is_flag, F.struct("lane", "statistics"))).alias("numbers"),
+        F.collect_list(F.when(is_flag, F.struct("lane", "rows"))).alias("flags"),
     )
-
-    statistics = F.slice(F.flatten(F.sort_array("numbers")["slots"]), 1, len(columns))
+    statistics = F.slice(F.flatten(F.sort_array("numbers")["statistics"]), 1, len(columns) * len(STATISTICS))
     if flag_names:
-        positions = F.sequence(F.lit(0), F.lit(len(flag_names) - 1))
-        ones = F.transform(positions, lambda position: F.coalesce(number(F.col("ones")[position]), F.lit(0.0)))
-        statistics = F.concat(statistics, F.transform(ones, lambda count: _flag_statistics(count, number("row_count"))))
-    return per_key.select(key, "row_count", matrix.named(statistics, [*columns, *flag_names], "statistics"))
+        statistics = F.concat(statistics, _flag_statistics(len(flag_names)))
+    names = [f"{name}_{statistic}" for name in (*columns, *flag_names) for statistic in STATISTICS]
+    return per_key.select(key, "row_count", "null_inputs", matrix.named(statistics, names))
 
 
 def to_long(rollup: DataFrame, key: str) -> DataFrame:
-    """One row per key and `feature`, with `{statistic}_value` columns and `row_count`."""
-    exploded = rollup.select(key, "row_count", F.posexplode("statistics").alias("position", "of"))
-    values = [F.col("of")[statistic].alias(f"{statistic}_value") for statistic in STATISTICS]
-    return exploded.select(key, matrix.name_at(matrix.feature_names(rollup, "statistics")), *values, "row_count")
-
-
-def to_matrix(rollup: DataFrame, key: str, prefix: str, count_name: str | None = None) -> DataFrame:
-    """A matrix of the features `{prefix}{feature}_{statistic}` and, if it is given a name, the row count.
-
-    Beside them stand three counts of what went in: `source_rows`, `null_inputs`, and `infinite_inputs`, the
-    number of features that had an infinite value.
-    """
-    features = matrix.feature_names(rollup, "statistics")
-    names = [f"{prefix}{feature}_{statistic}" for feature in features for statistic in STATISTICS]
-    values = F.flatten(F.transform("statistics", lambda of: F.array(*[finite(of[name]) for name in STATISTICS])))
+    """One row per key and input `feature`, with `{statistic}_value` columns and `row_count`."""
+    step = len(STATISTICS)
+    inputs = [name.rpartition("_")[0] for name in matrix.feature_names(rollup)[::step]]
+    values = [
+        F.expr(f"{matrix.FEATURES}[position * {step} + {offset}] AS {statistic}_value")
+        for offset, statistic in enumerate(STATISTICS)
+    ]
+    exploded = rollup.select("*", matrix.explode_names(inputs))
+    return exploded.select(key, "feature", *values, "row_count")
+
+
+def to_candidates(rollup: DataFrame, prefix: str, count_name: str | None = None) -> DataFrame:
+    """Prefix the features and, if it is given a name, add the row count as one more."""
+    names, values = [prefix + name for name in matrix.feature_names(rollup)], F.col(matrix.FEATURES)
     if count_name:
         names, values = [*names, count_name], F.array_append(values, number("row_count"))
-    return rollup.select(
-        key,
-        matrix.named(values, names),
-        F.col("row_count").alias("source_rows"),
-        F.expr("aggregate(statistics.known, 0L, (nulls, known) -> nulls + row_count - known) AS null_inputs"),
-        F.expr("size(filter(statistics, s -> greatest(-s.min, s.max) >= double('inf'))) AS infinite_inputs"),
-    )
-
+    return matrix.with_features(rollup, values, names)
 
-def _lane(lane: Column, names: Sequence[str]) -> Column:
-    """Lanes of numbers have negative ids; the lane of a flag is its position."""
-    slots = [*map(number, names), *[F.lit(None).cast("double")] * (LANE_WIDTH - len(names))]
-    return F.struct(lane.alias("lane"), *[value.alias(f"slot{slot}") for slot, value in enumerate(slots)])
 
+def _aggregate_lanes(rows: DataFrame, key: str, columns: Sequence[str], flags_set: Sequence[Column]) -> DataFrame:
+    """Lanes of numbers have negative ids; the lane of a flag is its position, and holds no numbers."""
+    slots = [f"slot{index}" for index in range(LANE_WIDTH)]
+    empty = F.lit(None).cast("double")
 
-def _number_statistics(value: Column) -> Column:
-    low, high, known, total = F.min(value), F.max(value), F.count(value), aggregates.total(value)
-    mean = F.when(low == high, low).otherwise(ratio(total, known))
-    return _statistics(low, high, mean, aggregates.variance(value), total, known=known)
+    def lane(lane_id: Column, names: Sequence[str]) -> Column:
+        values = [*map(number, names), *[empty] * (LANE_WIDTH - len(names))]
+        return F.struct(lane_id.alias("lane"), *[value.alias(slot) for slot, value in zip(slots, values)])
 
-
-def _flag_statistics(ones: Column, rows: Column) -> Column:
-    variance = ratio(ones * (rows - ones), rows * (rows - 1))
-    return _statistics(flag(ones == rows), flag(ones > 0), ones / rows, variance, ones, known=rows)
+    groups = [columns[start : start + LANE_WIDTH] for start in range(0, max(len(columns), 1), LANE_WIDTH)]
+    lanes = [lane(F.lit(index - len(groups)), names) for index, names in enumerate(groups)]
+    lanes += [lane(position, []) for position in flags_set]
+    statistics = ", ".join(sql.format(x=slot) for slot in slots for sql in _OF_NUMBER.values())
+    return (
+        rows.select(key, F.inline(F.array(*lanes)))
+        .groupBy(key, "lane")
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr(" + ".join(f"count({slot})" for slot in slots)).alias("known"),
+            F.expr(f"if(lane < 0, array({statistics}), NULL)").alias("statistics"),
+        )
+    )
 
 
-def _statistics(*values: Column, known: Column) -> Column:
-    fields = [number(value).alias(name) for name, value in zip(STATISTICS, values)]
-    return F.struct(*fields, known.cast("bigint").alias("known"))
+def _flag_statistics(flags: int) -> Column:
+    of_set_flags = F.expr(f"transform_values(map_from_entries(flags), (_, ones) -> array({', '.join(_OF_FLAG.values())}))")
+    positions, unset = F.sequence(F.lit(0), F.lit(flags - 1)), F.expr(_OF_UNSET_FLAG)
+    return F.flatten(once(of_set_flags, lambda found: F.transform(positions, lambda at: F.coalesce(found[at], unset))))

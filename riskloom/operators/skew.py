@@ -16,12 +16,15 @@ from pyspark.sql.types import ArrayType
 
 from riskloom.functions.aggregates import sort_key
 from riskloom.functions.names import as_column
+from riskloom.functions.scalar import flag, once
+from riskloom.runtime import local_table
 
 BLOCK_ROWS_SETTING = "spark.riskloom.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
 MAX_HEAVY_GROUPS = 4096
 MAX_BLOCKS = 16_384
 PROBES_PER_BLOCK = 32
+MAX_BROADCAST_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class HeavyGroups:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyGroups:
-        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        block_rows = _block_rows(rows)
         rate = _probe_rate(block_rows)
         estimates = rows.sample(rate, seed=0).groupBy(_group_hash(keys).alias("group")).count()
         largest = estimates.where(F.col("count") > block_rows * rate).orderBy(F.desc("count"))
@@ -79,14 +82,22 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join a table of per-key values to rows in which some keys may be very frequent.
 
-    Spark splits a skewed join by itself only when both sides come straight from a shuffle, and a freshly
-    aggregated `table` does not, so heavy keys are salted. A table that Spark measures to be small is still broadcast.
+    A table that proves small is broadcast. Otherwise heavy keys are salted: Spark splits a skewed join by itself
+    only when both sides come straight from a shuffle, and a freshly aggregated `table` does not.
     """
+    limit = min(MAX_BROADCAST_ROWS, _block_rows(rows))
+    head = table.limit(limit + 1).collect()
+    if len(head) <= limit:
+        return rows.join(F.broadcast(local_table(rows.sparkSession, head, table.schema)), list(keys), "left")
     if rows.isStreaming:
         return rows.join(table, list(keys), "left")
     return HeavyGroups.find(rows, keys).join(rows, table, spread_by)
 
 
+def _block_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *map(as_column, keys))
 
@@ -98,6 +109,8 @@ def _probe_rate(block_rows: float) -> float:
 def _binary_search(bounds: Column, size: int, value: Column) -> Column:
     """How many elements of the sorted array `bounds` lie below the value."""
     steps = F.lit([1 << power for power in reversed(range(max(size, 1).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(F.get(bounds, below + step - 1) < value, below + step).otherwise(below)
-    )
+
+    def search(place: Column) -> Column:
+        return F.aggregate(steps, F.lit(0), lambda at, step: at + step * flag(F.get(bounds, at + step - 1) < place))
+
+    return once(value, search)

@@ -11,6 +11,7 @@ from riskloom.operators.cleaning import null_future_days, null_non_finite, null_
 from riskloom.operators.columns import keep_columns
 from riskloom.operators.combining import stack_tagged
 from riskloom.operators.quantiles import with_ratio_to_peer_median
+from riskloom.runtime import spread
 from riskloom.sources.schemas import APPLICANT, IS_TRAIN, LABEL, attributes, numeric_attributes, string_attributes
 
 # What the application form holds in place of an answer.
@@ -82,10 +83,15 @@ def enrich(cleaned: DataFrame) -> DataFrame:
     return with_income_ratio(cleaned).drop("n_peers", "peer_median").withColumns(ratios() | rating_statistics())
 
 
+def role_columns(applications: DataFrame) -> list[str]:
+    """Those of the id, the train flag and the label that the table has."""
+    return [name for name in (APPLICANT, IS_TRAIN, LABEL) if name in applications.columns]
+
+
 def attribute_matrix(applications: DataFrame) -> DataFrame:
     """The numeric attributes as a matrix, beside the id, label and categories."""
-    roles = [name for name in (APPLICANT, IS_TRAIN, LABEL) if name in applications.columns]
-    return matrix.pack(applications, numeric_attributes(applications), keep=roles + string_attributes(applications))
+    kept = role_columns(applications) + string_attributes(applications)
+    return matrix.pack(spread(applications), numeric_attributes(applications), keep=kept)
 
 
 def model_inputs(applications: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from riskloom.operators.cleaning import cap_infinities, null_non_finite, winsori
 from riskloom.operators.columns import cast_columns
 from riskloom.operators.filters import varying_columns
 from riskloom.operators.quantiles import feature_frequencies
-from riskloom.operators.rollup import to_matrix
+from riskloom.operators.rollup import to_candidates
 from riskloom.operators.windows import group_sum, with_window_features
 from riskloom.plans.history import MONTH_ORDER, roll_up_attributes
 from riskloom.runtime import materialize
@@ -76,7 +76,7 @@ def rollups(pos: DataFrame) -> dict[str, DataFrame]:
 
 
 def candidates(pos: DataFrame) -> DataFrame:
-    monthly, latest = (to_matrix(rollup, APPLICANT, f"{scope}_") for scope, rollup in rollups(pos).items())
+    monthly, latest = (to_candidates(rollup, f"{scope}_") for scope, rollup in rollups(pos).items())
     return matrix.join_features(monthly, [latest], APPLICANT)
 
 

@@ -11,8 +11,9 @@ from riskloom.operators import matrix
 from riskloom.operators.aggregation import aggregate_by_spec
 from riskloom.operators.cleaning import null_non_finite
 from riskloom.operators.combining import align_by_key
+from riskloom.plans.application import role_columns
 from riskloom.plans.selection import APPLICATION_PREFIX
-from riskloom.sources.schemas import APPLICANT, IS_TRAIN, LABEL, attributes, numeric_attributes
+from riskloom.sources.schemas import APPLICANT, LABEL, attributes, numeric_attributes
 
 # The extracts that link to an applicant, with the prefix of their features.
 HISTORY_PREFIXES = {
@@ -40,8 +41,7 @@ def assemble(applications: DataFrame, summaries: Sequence[DataFrame]) -> DataFra
 
     `applications` may be a stream.
     """
-    roles = [name for name in (APPLICANT, IS_TRAIN, LABEL) if name in applications.columns]
-    own = matrix.pack(applications, numeric_attributes(applications), keep=roles)
+    own = matrix.pack(applications, numeric_attributes(applications), keep=role_columns(applications))
     return matrix.join_features(matrix.prefix_features(own, APPLICATION_PREFIX), summaries, APPLICANT)
 
 

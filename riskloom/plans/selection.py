@@ -5,12 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from enum import Enum, auto
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.learning.binning import ENCODED_SUFFIX, MIN_IV, BinningModel, OptimalBinning
 from riskloom.learning.scaling import Filler, MeanImputer
 from riskloom.operators import matrix
+from riskloom.runtime import run_together
 from riskloom.sources.schemas import APPLICANT, IS_TRAIN, LABEL, string_attributes
 
 APPLICATION_PREFIX = "app_"
@@ -57,9 +59,11 @@ def select_history_features(candidates: DataFrame, labels: DataFrame, keep: Keep
 def select_application_features(candidates: DataFrame) -> Selection:
     """Numbers compete both encoded and raw with their gaps filled by the train mean; categories only encoded."""
     train = candidates.where(F.col(IS_TRAIN) == 1)
-    model = OptimalBinning(LABEL, string_attributes(candidates), max_prebins=APPLICATION_PREBINS).fit(train)
-    means = MeanImputer().fit(train)
-    filled_model = OptimalBinning(LABEL).fit(means.transform(train))
+    model, (means, filled_model) = run_together(
+        candidates.sparkSession,
+        lambda: OptimalBinning(LABEL, string_attributes(candidates), max_prebins=APPLICATION_PREBINS).fit(train),
+        lambda: Pipeline(stages=[MeanImputer(), OptimalBinning(LABEL)]).fit(train).stages,
+    )
     raw, encoded = {name: filled_model.iv(name) for name in means.values}, _encoded_ivs(model, list(model.bins))
 
     kept_raw, kept_encoded = _predictive(raw), _predictive(encoded)

@@ -28,6 +28,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
+BYTES_WORTH_SPREADING = range(1 << 20, 32 << 20)
 
 _shared_folder_lock = threading.Lock()
 
@@ -64,6 +65,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def spread(extract: DataFrame) -> DataFrame:
+    """Deal a table of a few smallish files out to all cores, ahead of work that is heavy per row.
+
+    Such a file is read by a single task however many cores are idle. Any other table is returned as it is.
+    """
+    spark, paths = extract.sparkSession, extract.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(files.size_of(spark, path) for path in paths) if len(paths) < cores else 0
+    return extract.repartition(cores) if size in BYTES_WORTH_SPREADING else extract
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a scratch table, which outlives any executor and cuts the lineage."""
     spark = frame.sparkSession
@@ -94,6 +106,11 @@ def run_concurrently(spark: SparkSession, task: Callable[[Item], Result], items:
         return [future.result() for future in running]
 
 
+def run_together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
+    """`run_concurrently` for tasks that differ and take no argument."""
+    return run_concurrently(spark, lambda task: task(), tasks)
+
+
 def ship_with_tasks(module: ModuleType) -> None:
     """Send a self-contained module along with the tasks that call it, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(module)

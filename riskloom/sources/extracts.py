@@ -11,7 +11,7 @@ from riskloom.runtime import run_concurrently
 from riskloom.sources import files
 from riskloom.sources.csv_lines import NULL_MARKS
 from riskloom.sources.schemas import APPLICANT, EXTRACTS, LABEL, ROW_ORDER, Extract
-from riskloom.sources.tables import FORMATS, read_csv_text
+from riskloom.sources.tables import FORMATS, read_csv
 
 # What the unnamed first column of a CSV file, a saved row index, is called once it has been read.
 SAVED_INDEX_NAMES = ("_c0", "unnamed: 0")
@@ -31,9 +31,8 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     frame, file_format = _open(spark, folder, name)
     if file_format == "csv":
         frame = _parse_numbers(frame, extract)
-    frame = cast_columns(
-        frame, {column: extract.types[column] for column, found in frame.dtypes if extract.types.get(column, found) != found}
-    )
+    mistyped = [column for column, found in frame.dtypes if extract.types.get(column, found) != found]
+    frame = cast_columns(frame, {column: extract.types[column] for column in mistyped})
     if ROW_ORDER in extract.optional and ROW_ORDER not in frame.columns:
         frame = frame.withColumn(ROW_ORDER, F.monotonically_increasing_id())
     return frame
@@ -61,14 +60,21 @@ def stream_extract(spark: SparkSession, inbox: str, name: str, max_files_per_bat
 
 def _open(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, str]:
     path, file_format = _find(spark, folder, name)
-    frame = spark.read.parquet(path) if file_format == "parquet" else read_csv_text(spark, path)
-    frame = frame.toDF(*[column.lower() for column in frame.columns]).drop(*SAVED_INDEX_NAMES)
+    frame = spark.read.parquet(path) if file_format == "parquet" else _read_csv_text(spark, path)
+    lower_case = {column: column.lower() for column in frame.columns if not column.islower()}
+    frame = frame.withColumnsRenamed(lower_case).drop(*SAVED_INDEX_NAMES)
     absent = [column for column in EXTRACTS[name].needed if column not in frame.columns]
     if absent:
         raise ExtractError(f"{path} lacks the needed columns {', '.join(absent)}")
     return frame, file_format
 
 
+def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Parts whose headers differ are refused. Spark can check this only if every column has a name."""
+    text = read_csv(spark, path)
+    return text if text.columns[0] in SAVED_INDEX_NAMES else read_csv(spark, path, text.schema, enforceSchema=False)
+
+
 def _find(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     """`{name}.parquet` or `{name}.csv`; failing that, the one such file in another case or with a prefix."""
     for file_format in FORMATS:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
@@ -24,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file that is named by an escaped URI, as in `DataFrame.inputFiles`."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the Spark write that produced `path` committed."""
     return exists(spark, join(path, COMMIT_MARKER))

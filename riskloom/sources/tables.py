@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions.names import as_column, exact_name
 from riskloom.operators import matrix
@@ -53,7 +54,8 @@ class Table:
     def read(self, schema: str | None = None) -> DataFrame:
         """Without a schema, the columns of a CSV table are text."""
         if self.file_format == "csv":
-            return read_csv_text(self.spark, self.path, multi_line=True, schema=schema)
+            # Names may hold line breaks. That makes a part unsplittable, but each was one task's work anyway.
+            return read_csv(self.spark, self.path, schema, multiLine=True)
         return self.spark.read.load(self.path, "parquet", schema)
 
     def read_with_positions(self) -> DataFrame:
@@ -79,10 +81,7 @@ class Table:
         return matrix.rename_features(matrix.pack(keyed, features, keep=[key]), exact_name)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False, schema: str | None = None) -> DataFrame:
-    """Read headed CSV in which an empty field is null and `""` is the empty string.
-
-    A file whose fields may hold line breaks, `multi_line`, cannot be split between tasks.
-    """
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object) -> DataFrame:
+    """Read headed CSV in which an empty field is null and `""` is the empty string. A malformed line is an error."""
     # Spark keeps the two apart only if its mark for null is something other than the empty string.
-    return spark.read.csv(path, schema, multiLine=multi_line, nullValue="\0", **CSV_DIALECT)
+    return spark.read.csv(path, schema, nullValue="\0", mode="FAILFAST", **CSV_DIALECT, **options)
