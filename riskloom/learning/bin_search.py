@@ -26,7 +26,7 @@ _COST_PER_BIN = 1e-12
 # The arrays after `cuts` have an element for the nulls first, and then one per bin.
 FEATURE_SCHEMA = """feature string, cuts array<double>, n array<long>, events array<long>, woe array<double>,
     iv array<double>, encoded_iv double, varies boolean"""
-FEATURE_WITHOUT_ROWS = {"cuts": [], "n": [0], "events": [0], "woe": [0.0], "iv": [0.0], "encoded_iv": 0.0, "varies": False}
+FEATURE_WITHOUT_ROWS = dict(cuts=[], n=[0], events=[0], woe=[0.0], iv=[0.0], encoded_iv=0.0, varies=False)
 
 
 def fit_feature(histogram: pd.DataFrame, min_share: float, trend: str, missing_woe: float) -> pd.DataFrame:

@@ -24,6 +24,7 @@ from riskloom.runtime import local_table, settle, ship_with_tasks
 
 ENCODED_SUFFIX = "_binned"
 NULL_BIN = -1
+BIN_SCHEMA = "feature string, bin int, lower_edge double, upper_edge double, n long, events long, woe double, iv double"
 
 # The information value from which a feature counts as predictive.
 MIN_IV = 0.02
@@ -159,8 +160,7 @@ class BinningModel(Fitted):
             lower, upper = [None, None, *found["cuts"]], [None, *found["cuts"], None]
             columns = zip(lower, upper, found["n"], found["events"], found["woe"], found["iv"])
             rows += [(name, number, *values) for number, values in enumerate(columns, start=NULL_BIN)]
-        schema = "feature string, bin int, lower_edge double, upper_edge double, n long, events long, woe double, iv double"
-        return local_table(spark, rows, schema)
+        return local_table(spark, rows, BIN_SCHEMA)
 
 
 @dataclass(eq=False)
@@ -172,8 +172,9 @@ class InformationValueSelector(Learner):
 
     def report(self, features: DataFrame) -> DataFrame:
         model = OptimalBinning(self.label).fit(features)
-        rows = [(name, found["cuts"], model.iv(name), model.iv(name) >= self.min_iv) for name, found in model.bins.items()]
-        return local_table(features.sparkSession, rows, "feature string, cuts array<double>, iv double, selected boolean")
+        rows = [(name, found["cuts"], model.iv(name)) for name, found in model.bins.items()]
+        table = local_table(features.sparkSession, rows, "feature string, cuts array<double>, iv double")
+        return table.withColumn("selected", F.col("iv") >= self.min_iv)
 
     def _fit(self, features: DataFrame) -> FeatureSubset:
         return FeatureSubset.from_report(features, self.report(features))

@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from riskloom.operators.categories import MAX_INLINE_CATEGORIES, category_outcomes
 from riskloom.operators import matrix
 from riskloom.operators.quantiles import SKETCH_ACCURACY
+from riskloom.operators.search import with_count_below
 from riskloom.operators.windows import RunningSum, WholeGroup, with_window_features
 from riskloom.runtime import settle
 
 # Up to this many categories are each their own pre-bin. Beyond it, small ones with similar rates share one.
 CATEGORY_PREBINS = 200
 
+FLOAT_NOISE = 1e-9
+MAX_NOISE_PER_SPREAD = 1e-6
+
 
 def numeric_histograms(features: DataFrame, label: str, parts: int) -> DataFrame:
     """Histograms of a matrix, cut at the sketched quantiles that divide each feature into `parts`.
@@ -27,13 +31,11 @@ def numeric_histograms(features: DataFrame, label: str, parts: int) -> DataFrame
     Every quantile is also a pre-bin by itself, so a frequent value such as 0 can be cut off on either side.
     """
     cells = matrix.cells(features, label)
-    probabilities = [step / parts for step in range(1, parts)]
-    sketch = F.percentile_approx("value", probabilities, SKETCH_ACCURACY)
-    grids = cells.dropna(subset="value").groupBy("position").agg(sketch.alias("cuts"))
     # The grids are one short row per feature, whatever the number of rows.
-    searched = matrix.with_cuts_below(cells.join(F.broadcast(grids), "position", "left"), parts - 1)
-    placed = searched.withColumn("prebin", F.expr("if(value IS NULL, NULL, 2 * below + int(get(cuts, below) <=> value))"))
-    counts = placed.groupBy("position", "prebin").agg(
+    gridded = cells.join(F.broadcast(_quantile_grids(cells, parts)), "position", "left")
+    placed = with_count_below(gridded, F.col("ends"), "value", "below", parts - 1)
+    prebin = F.expr("if(value IS NULL, NULL, 2 * below + if(value >= get(starts, below), 1, 0)) AS prebin")
+    counts = placed.groupBy("position", prebin).agg(
         F.count("*").alias("n"),
         F.count_if(F.col(label) == 1).alias("events"),
         F.min("value").alias("lowest"),
@@ -63,3 +65,18 @@ def category_histograms(categories: DataFrame) -> DataFrame:
     """Histograms from `category_prebins`, in which the pre-bin's number takes the place of the value."""
     counts = categories.groupBy("feature", "prebin").agg(F.sum("n").alias("n"), F.sum("events").alias("events"))
     return counts.withColumns(dict.fromkeys(["lowest", "highest"], F.col("prebin").cast("double")))
+
+
+def _quantile_grids(cells: DataFrame, parts: int) -> DataFrame:
+    """Per feature, where the narrow range around each quantile `starts` and `ends`.
+
+    Statistics that are equal on paper differ in their last digits. The range takes in that noise, so that no cut
+    falls inside it, but stays tiny against the spread of the feature.
+    """
+    sketch = F.percentile_approx("value", [step / parts for step in range(1, parts)], SKETCH_ACCURACY)
+    known = cells.dropna(subset="value")
+    grids = known.groupBy("position").agg(sketch.alias("grid"), (F.max("value") - F.min("value")).alias("spread"))
+    noise = f"least({FLOAT_NOISE} * greatest(abs(q), 1), {MAX_NOISE_PER_SPREAD} * spread)"
+    return grids.selectExpr(
+        "position", f"transform(grid, q -> q - {noise}) AS starts", f"transform(grid, q -> q + {noise}) AS ends"
+    )

@@ -11,6 +11,7 @@ from riskloom.functions.scalar import constant, count_below, ratio
 from riskloom.learning.stages import Fitted, Learner
 from riskloom.operators import matrix
 from riskloom.operators.quantiles import equal_steps, exact_quantiles, feature_frequencies
+from riskloom.operators.search import with_count_below
 from riskloom.runtime import local_table
 
 
@@ -85,4 +86,5 @@ def _place(features: DataFrame, cuts: dict[str, list[float]], *keep: str) -> Dat
     """The cells of the features named in `cuts`, each with its `cuts` and how many lie `below` its value."""
     cells = matrix.cells(matrix.select_features(features, list(cuts)), *keep)
     own_cuts = constant(list(cuts.values()), "array<array<double>>")[F.col("position")]
-    return matrix.with_cuts_below(cells.withColumn("cuts", own_cuts), max(map(len, cuts.values()), default=0))
+    most = max(map(len, cuts.values()), default=0)
+    return with_count_below(cells.withColumn("cuts", own_cuts), F.col("cuts"), "value", "below", most)

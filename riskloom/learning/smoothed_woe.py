@@ -36,7 +36,7 @@ class SmoothedWoe(Learner):
 
     def category_table(self, rows: DataFrame) -> DataFrame:
         """`n`, `events` and `woe` for each `feature` and `category`."""
-        filled = fill_missing(rows, dict.fromkeys(self.categorical, MISSING_CATEGORY))
+        filled = _name_the_missing(rows, self.categorical)
         return category_outcomes(filled, self.categorical, self.label).withColumn("woe", self._woe(rows))
 
     def bin_table(self, rows: DataFrame) -> DataFrame:
@@ -95,5 +95,9 @@ class SmoothedWoeModel(Fitted):
             "_scores", F.zip_with(matrix.FEATURES, by_bin, lambda number, scores: F.get(scores, number.cast("int")))
         )
         encoded = scored.withColumns({name: F.expr(f"_scores[{index}]") for index, name in enumerate(numeric)})
-        texts = fill_missing(encoded.drop(matrix.FEATURES, "_scores"), dict.fromkeys(self.categorical, MISSING_CATEGORY))
+        texts = _name_the_missing(encoded.drop(matrix.FEATURES, "_scores"), self.categorical)
         return with_category_values(texts, self.categories, "woe", {name: name for name in self.categorical})
+
+
+def _name_the_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return fill_missing(rows, dict.fromkeys(columns, MISSING_CATEGORY))

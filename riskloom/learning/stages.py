@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.operators import matrix
 from riskloom.sources import files
@@ -32,11 +34,6 @@ class Fitted(Model, MLWritable, MLReadable):
     def read(cls) -> MLReader:
         return _Reader(cls)
 
-    @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether a `save` to `path` finished. The metadata is written last."""
-        return files.is_complete(spark, files.join(path, "metadata"))
-
 
 @dataclass(eq=False)
 class FeatureSubset(Fitted):
@@ -54,6 +51,11 @@ class FeatureSubset(Fitted):
         return matrix.select_features(features, self.names)
 
 
+def for_mllib(features: DataFrame, label: str) -> DataFrame:
+    """A matrix without nulls as the `label` and `features` vector that MLlib's learners read."""
+    return features.select(F.col(label).alias("label"), array_to_vector(F.col(matrix.FEATURES)).alias("features"))
+
+
 class _Writer(MLWriter):
     def __init__(self, model: Fitted) -> None:
         super().__init__()

@@ -95,7 +95,7 @@ def with_group_totals(rows: DataFrame, value: str, groups: Mapping[str, Sequence
     result = rows
     for name, keys in groups.items():
         totals = rows.groupBy(*keys).agg(aggregates.total(value).alias(name))
-        result = HeavyGroups.find(rows, keys).join(result, totals, spread_by=[row_id])
+        result = HeavyGroups.find(rows, keys, [row_id]).join(result, totals)
     return result
 
 

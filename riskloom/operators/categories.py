@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import as_column
@@ -49,16 +49,15 @@ def with_category_values(rows: DataFrame, table: DataFrame, value: str, outputs:
     entries = table.select("feature", "category", F.col(value).cast("double")).dropna()
     head = entries.limit(MAX_INLINE_CATEGORIES + 1).collect()
     if len(head) <= MAX_INLINE_CATEGORIES:
-        lookups = {
-            column: constant({category: found for name, category, found in head if name == column}, "map<string,double>")
-            for column in outputs
-        }
-        return rows.withColumns(
-            {name: F.try_element_at(lookups[column], as_column(column).cast("string")) for column, name in outputs.items()}
-        )
+        return rows.withColumns({name: _inline_lookup(head, column) for column, name in outputs.items()})
 
     for column, name in outputs.items():
         known = entries.where(F.col("feature") == column).select("category", value).toDF("_category", "_found")
         keyed = rows.withColumn("_category", as_column(column).cast("string"))
         rows = join_lookup(keyed, known, ["_category"]).withColumn(name, F.col("_found")).drop("_category", "_found")
     return rows
+
+
+def _inline_lookup(entries: Sequence[Row], column: str) -> Column:
+    values = {category: value for feature, category, value in entries if feature == column}
+    return F.try_element_at(constant(values, "map<string,double>"), as_column(column).cast("string"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, Stri
 
 from riskloom.functions.names import as_column, distinct_names, sanitize
 from riskloom.functions.scalar import constant
+from riskloom.runtime import local_table
 
 
 def columns_of_type(frame: DataFrame, *types: type[DataType]) -> list[str]:
@@ -74,6 +75,11 @@ def by_position(frame: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     return frame.toDF(*positional), handles
 
 
+def feature_list(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """A row per `feature`, which keeps the features that have no values in a report."""
+    return local_table(frame.sparkSession, [(name,) for name in names], "feature string")
+
+
 def column_statistics(frame: DataFrame, columns: Sequence[str], statistics: Mapping[str, str]) -> DataFrame:
     """One row per column, named in `feature`, from a single aggregation of the table.
 

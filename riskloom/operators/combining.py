@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import as_column
+from riskloom.operators.skew import HeavyGroups
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,10 +27,12 @@ def split_by_flag(frame: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
     return frame.where(as_column(flag) == 1).drop(flag), frame.where(as_column(flag) == 0).drop(flag)
 
 
-def split_by_keys(frame: DataFrame, known: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(
+    frame: DataFrame, known: DataFrame, key: str, row_id: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose key occurs in `known`, such as a table of labels, and all other rows."""
-    keys = known.select(key)
-    return frame.join(keys, key, "left_semi"), frame.join(keys, key, "left_anti")
+    heavy, keys = HeavyGroups.find(frame, [key], row_id), known.select(key)
+    return heavy.join(frame, keys, "left_semi"), heavy.join(frame, keys, "left_anti")
 
 
 def align_by_key(frames: Iterable[DataFrame], key: str) -> DataFrame:

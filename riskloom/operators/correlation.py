@@ -6,11 +6,10 @@ task condenses its rows with a few matrix products, and Spark merges those summa
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.scalar import constant, ratio
 from riskloom.operators import comoments, matrix
 from riskloom.runtime import local_table, ship_with_tasks
 
@@ -19,29 +18,29 @@ ship_with_tasks(comoments)
 
 def pairwise_correlations(features: DataFrame) -> DataFrame:
     """`n_pairs` and `correlation` for each `feature_a` and later `feature_b`; null if either is constant."""
-    summaries = features.select(matrix.FEATURES).mapInArrow(comoments.summarize, comoments.SCHEMA).where("n > 0")
+    names = matrix.feature_names(features)
+    # A row of nulls counts for no pair, and gives every pair a row even if the table has none.
+    blank = local_table(features.sparkSession, [([None] * len(names),)], f"{matrix.FEATURES} array<double>")
+    summaries = features.select(matrix.FEATURES).union(blank).mapInArrow(comoments.summarize, comoments.SCHEMA)
 
-    # A task's distance from the overall mean adds to the sums. Means are taken from the lowest one, so that the
+    # A task's distance from the overall mean adds to the sums. Means are measured from the lowest one, so that the
     # distances of a constant feature are exactly 0.
-    pair = Window.partitionBy("a", "b")
-    above = summaries.withColumns({f"gap_{x}": F.col(f"mean_{x}") - F.min(f"mean_{x}").over(pair) for x in "ab"})
-    share = F.col("n") / F.sum("n").over(pair)
-    centred = above.withColumn("share", share).withColumns(
-        {gap: F.col(gap) - F.sum(F.col(gap) * F.col("share")).over(pair) for gap in ("gap_a", "gap_b")}
+    pair, n = Window.partitionBy("a", "b"), F.col("n")
+    means = {f"gap_{side}": F.when(n > 0, F.col(f"mean_{side}")) for side in "ab"}
+    above = summaries.withColumns({gap: mean - F.min(mean).over(pair) for gap, mean in means.items()})
+    centred = above.withColumns(
+        {gap: F.col(gap) - ratio(F.sum(n * F.col(gap)).over(pair), F.sum(n).over(pair)) for gap in means}
     )
     merged = centred.groupBy("a", "b").agg(
         F.expr("sum(n) AS n_pairs"),
-        F.expr(
-            """try_divide(
-                sum(products + n * gap_a * gap_b),
-                sqrt(sum(squares_a + n * gap_a * gap_a)) * sqrt(sum(squares_b + n * gap_b * gap_b))
-            ) AS r"""
-        ),
+        F.expr("sum(products + n * gap_a * gap_b) AS products"),
+        F.expr("sqrt(sum(squares_a + n * gap_a * gap_a)) * sqrt(sum(squares_b + n * gap_b * gap_b)) AS spreads"),
     )
 
-    names = matrix.feature_names(features)
-    rows = [(a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)]
-    pairs = local_table(features.sparkSession, rows, "a int, b int, feature_a string, feature_b string")
-    return pairs.join(merged, ["a", "b"], "left").selectExpr(
-        "feature_a", "feature_b", "coalesce(n_pairs, 0) AS n_pairs", "if(abs(r) > 1, signum(r), r) AS correlation"
+    name_of, quotient = constant(names, "array<string>"), ratio("products", "spreads")
+    return merged.select(
+        name_of[F.col("a")].alias("feature_a"),
+        name_of[F.col("b")].alias("feature_b"),
+        "n_pairs",
+        F.when(F.abs(quotient) > 1, F.signum(quotient)).otherwise(quotient).alias("correlation"),
     )

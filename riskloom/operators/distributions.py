@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.quantiles import QUARTILES, exact_quantiles
 from riskloom.operators.skew import join_lookup
 
+FIVE_NUMBERS = ("min_value", "q1", "median", "q3", "max_value")
 WHISKER_REACH = 1.5
 DENSITY_POINTS = 200
 DENSITY_MARGIN = 3
@@ -23,26 +24,25 @@ DENSITY_MARGIN = 3
 def describe(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles."""
     # The mean lies within one deviation of the median, so sums taken about the median lose no digits.
-    sums = _beside_quartiles(counted, keys).groupBy(*keys, "n", "min_value", "q1", "median", "q3", "max_value").agg(
-        F.expr("sum(frequency * (value - median)) AS shift"), F.expr("sum(frequency * pow(value - median, 2)) AS squares")
+    groups = _beside_quartiles(counted, keys).groupBy(*keys, "n", *FIVE_NUMBERS)
+    sums = groups.agg(
+        F.expr("sum(frequency * (value - median)) AS shift"),
+        F.expr("sum(frequency * pow(value - median, 2)) AS squares"),
     )
     return sums.selectExpr(
         *keys,
         "n",
         "median + shift / n AS mean_value",
         "sqrt(try_divide(squares - shift * shift / n, n - 1)) AS std_value",
-        "min_value",
-        "q1",
-        "median",
-        "q3",
-        "max_value",
+        *FIVE_NUMBERS,
     )
 
 
 def box_summary(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers that end on the last values within 1.5 box lengths, and the outliers beyond them."""
     reach = f"{WHISKER_REACH}D * (q3 - q1)"
-    fenced = _beside_quartiles(counted, keys).withColumn("inside", F.expr(f"value BETWEEN q1 - {reach} AND q3 + {reach}"))
+    inside = F.expr(f"value BETWEEN q1 - {reach} AND q3 + {reach}")
+    fenced = _beside_quartiles(counted, keys).withColumn("inside", inside)
     return fenced.groupBy(*keys, "n", "q1", "median", "q3").agg(
         F.expr("least(q1, min(if(inside, value, NULL))) AS whisker_low"),
         F.expr("greatest(q3, max(if(inside, value, NULL))) AS whisker_high"),
@@ -106,9 +106,8 @@ def kernel_density(counted: DataFrame, keys: Sequence[str], points: int = DENSIT
 
 
 def _quartiles(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    names = ("min_value", "q1", "median", "q3", "max_value")
-    quantiles = exact_quantiles(counted, keys, [0, *QUARTILES, 1])
-    return quantiles.select(*keys, "n", *[F.col("quantiles")[index].alias(name) for index, name in enumerate(names)])
+    numbers = [F.col("quantiles")[index].alias(name) for index, name in enumerate(FIVE_NUMBERS)]
+    return exact_quantiles(counted, keys, [0, *QUARTILES, 1]).select(*keys, "n", *numbers)
 
 
 def _beside_quartiles(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,4 +115,4 @@ def _beside_quartiles(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _beside(counted: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_lookup(counted, per_group, keys, spread_by=["value"])
+    return join_lookup(counted, per_group, keys, row_id=["value"])

@@ -15,7 +15,7 @@ from riskloom.functions import aggregates
 from riskloom.functions.names import as_column
 from riskloom.operators import matrix
 from riskloom.operators.cleaning import null_nans, null_non_finite
-from riskloom.operators.columns import column_statistics, columns_by_type, keep_columns
+from riskloom.operators.columns import column_statistics, columns_by_type, feature_list, keep_columns
 from riskloom.operators.combining import stack
 from riskloom.operators.correlation import pairwise_correlations
 from riskloom.runtime import local_table
@@ -67,11 +67,9 @@ def share_variances(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         cells = cleaned.select(F.posexplode(F.array(*map(as_column, names))).alias("position", "value")).dropna()
         counted.append(cells.groupBy("position", "value").count().select(matrix.name_at(names), "count"))
 
-    # A row without a count for every column keeps those without any value in the report.
-    blanks = local_table(frame.sparkSession, [(name, None) for name in columns], "feature string, count long")
     spread = aggregates.variance("count") / F.pow(F.sum("count"), 2)
     return (
-        stack([blanks, *counted])
+        stack([feature_list(frame, columns), *counted])
         .groupBy("feature")
         .agg(F.count("count").alias("n_values"), spread.alias("share_variance"))
     )
@@ -91,8 +89,8 @@ def uneven_spread_selection(frame: DataFrame, columns: Sequence[str], threshold:
 def correlation_filter(features: DataFrame, threshold: float) -> DataFrame:
     """Rejects the features of a matrix that correlate beyond the threshold with any earlier one, kept or not."""
     strengths = pairwise_correlations(features).select("feature_b", F.abs("correlation")).toDF("feature", "strength")
-    first = local_table(features.sparkSession, [(name, None) for name in matrix.feature_names(features)[:1]], strengths.schema)
-    report = stack([first, strengths]).groupBy("feature").agg(F.max("strength").alias("max_abs_correlation"))
+    listed = feature_list(features, matrix.feature_names(features))
+    report = stack([listed, strengths]).groupBy("feature").agg(F.max("strength").alias("max_abs_correlation"))
     return _rejecting(report, F.col("max_abs_correlation") > threshold)
 
 
@@ -101,10 +99,8 @@ def filter_cascade(features: DataFrame, max_missing: float, min_variance: float,
 
     The first two share a pass, and only their survivors are correlated.
     """
-    first_objection = (
-        F.when(aggregates.share(F.col("value").isNull()) > max_missing, "missing")
-        .when(aggregates.variance("value") < min_variance, "variance")
-    )
+    too_sparse = aggregates.share(F.col("value").isNull()) > max_missing
+    first_objection = F.when(too_sparse, "missing").when(aggregates.variance("value") < min_variance, "variance")
     dropped_by = dict.fromkeys(matrix.feature_names(features))
     dropped_by |= {name: found.reason for name, found in matrix.per_feature(features, reason=first_objection).items()}
 

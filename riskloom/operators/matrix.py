@@ -62,17 +62,6 @@ def cells(matrix: DataFrame, *keep: str) -> DataFrame:
     return matrix.select(*keep, explode(FEATURES).alias("position", "value"))
 
 
-def with_cuts_below(cells: DataFrame, max_cuts: int) -> DataFrame:
-    """Add `below`: how many elements of the sorted array `cuts` lie below `value`. A null value has none below it.
-
-    The binary search is spelt out step by step, which Spark compiles; a lambda it would interpret.
-    """
-    searched = cells.withColumn("below", F.lit(0))
-    for step in (1 << power for power in reversed(range(max_cuts.bit_length()))):
-        searched = searched.withColumn("below", F.expr(f"below + if(get(cuts, below + {step - 1}) < value, {step}, 0)"))
-    return searched
-
-
 def melt(matrix: DataFrame, *keep: str) -> DataFrame:
     """Like `cells`, with the feature's name in `feature` in place of its position."""
     return cells(matrix, *keep).select(*keep, name_at(feature_names(matrix)), "value")

@@ -24,9 +24,9 @@ DISTINCT_SKETCH_BITS = 14
 def cell_profile(frame: DataFrame) -> DataFrame:
     """Each column's type and its present, missing and infinite cells, and their totals in a row `(all)`."""
     renamed, handles = by_position(null_nans(frame))
-    floats = float_columns(frame)
-    present = [f"count({handle})" for handle in handles.values()]
-    infinite = [f"count_if(abs({handle}) = double('inf'))" if name in floats else "0L" for name, handle in handles.items()]
+    floats = [handles[name] for name in float_columns(frame)]
+    present = [f"count({x})" for x in handles.values()]
+    infinite = [f"count_if(abs({x}) = double('inf'))" if x in floats else "0L" for x in handles.values()]
     counts = renamed.agg(
         F.expr(f"array_repeat(count(*), {len(handles)}) AS n_cells"),
         F.expr(f"array({', '.join(present)}) AS n_present"),
@@ -85,5 +85,5 @@ def estimate_quantiles(frame: DataFrame, columns: Sequence[str], probabilities:
         "max_value": "double(max({x}))",
         "estimates": f"percentile_approx(double({{x}}), array({wanted}), {SKETCH_ACCURACY})",
     }
-    summary = column_statistics(null_non_finite(frame), columns, statistics)
-    return summary.withColumns({name: F.col("estimates")[index] for index, name in enumerate(probabilities)}).drop("estimates")
+    named = {name: F.col("estimates")[index] for index, name in enumerate(probabilities)}
+    return column_statistics(null_non_finite(frame), columns, statistics).withColumns(named).drop("estimates")

@@ -75,7 +75,7 @@ def with_ratio_to_peer_median(
     medians = group_medians(rows.dropna(subset=list(keys)), keys, value, exact)
     peers = medians.withColumnsRenamed({"n": "n_peers", "median": "peer_median"})
     has_peers = ~F.array_contains(F.array(*[as_column(key).isNull() for key in keys]), True)
-    return join_lookup(rows, peers, keys, spread_by=[row_id]).select(
+    return join_lookup(rows, peers, keys, [row_id]).select(
         *map(as_column, rows.columns),
         F.when(has_peers, F.coalesce("n_peers", F.lit(0))).alias("n_peers"),
         "peer_median",

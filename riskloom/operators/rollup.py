@@ -112,6 +112,7 @@ def _aggregate_lanes(rows: DataFrame, key: str, columns: Sequence[str], flags_se
 
 
 def _flag_statistics(flags: int) -> Column:
-    of_set_flags = F.expr(f"transform_values(map_from_entries(flags), (_, ones) -> array({', '.join(_OF_FLAG.values())}))")
+    statistics = ", ".join(_OF_FLAG.values())
+    of_set_flags = F.expr(f"transform_values(map_from_entries(flags), (_, ones) -> array({statistics}))")
     positions, unset = F.sequence(F.lit(0), F.lit(flags - 1)), F.expr(_OF_UNSET_FLAG)
     return F.flatten(once(of_set_flags, lambda found: F.transform(positions, lambda at: F.coalesce(found[at], unset))))

@@ -1,7 +1,7 @@
 """Finding groups that are too large for one task, and spreading them over many.
 
-Group sizes are estimated from a sample, as Spark's own range partitioning does. The estimate only decides where
-rows are processed: every row is processed, and results are the same whatever the sample shows.
+Group sizes are estimated from a probe of the rows, as Spark's own range partitioning does. The estimate only
+decides where rows are processed: every row is processed, and results are the same whatever the probe shows.
 """
 
 from __future__ import annotations
@@ -12,73 +12,78 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from riskloom.functions.aggregates import sort_key
 from riskloom.functions.names import as_column
-from riskloom.functions.scalar import flag, once
-from riskloom.runtime import local_table
+from riskloom.operators.search import with_count_below
+from riskloom.runtime import local_table, settle
 
 BLOCK_ROWS_SETTING = "spark.riskloom.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
 MAX_HEAVY_GROUPS = 4096
-MAX_BLOCKS = 16_384
+MAX_BLOCKS = 8192
 PROBES_PER_BLOCK = 32
 MAX_BROADCAST_ROWS = 10_000
 
+# The block of every row outside the heavy groups.
+LIGHT = -1
+
 
 @dataclass(frozen=True)
 class HeavyGroups:
     """The groups of a table that exceed one block, as estimated row counts by hash of their keys.
 
-    Should there be more than `MAX_HEAVY_GROUPS`, each of the others holds too small a share of the table to
-    hold up a stage, and is processed like any light group.
+    `row_id` names columns that tell the rows of a group apart. Should there be more than `MAX_HEAVY_GROUPS`, each
+    of the others holds too small a share of the table to hold up a stage, and is processed like any light group.
     """
 
     keys: Sequence[str]
+    row_id: Sequence[str]
     sizes: dict[int, float]
     block_rows: float
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyGroups:
-        block_rows = _block_rows(rows)
-        rate = _probe_rate(block_rows)
-        estimates = rows.sample(rate, seed=0).groupBy(_group_hash(keys).alias("group")).count()
-        largest = estimates.where(F.col("count") > block_rows * rate).orderBy(F.desc("count"))
-        sizes = {group: count / rate for group, count in largest.limit(MAX_HEAVY_GROUPS).collect()}
-        return cls(keys, sizes, max(block_rows, sum(sizes.values()) / MAX_BLOCKS))
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str] | None = None) -> HeavyGroups:
+        """Without a `row_id`, rows are told apart by all their columns."""
+        row_id, block_rows = row_id or rows.columns, _block_rows(rows)
+        probes, rate = _probe(rows, [*keys, *row_id], block_rows)
+        counts = probes.groupBy(_hash(keys)).count().where(F.col("count") > block_rows * rate)
+        largest = counts.orderBy(F.desc("count")).limit(MAX_HEAVY_GROUPS).collect()
+        sizes = {group: count / rate for group, count in largest}
+        return cls(keys, row_id, sizes, max(block_rows, sum(sizes.values()) / MAX_BLOCKS))
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
 
     def holds_row(self) -> Column:
-        return _group_hash(self.keys).isin(list(self.sizes))
-
-    def block_number(self, rows: DataFrame, order_by: Sequence[str]) -> Column:
-        """A number that rises along each heavy group about every `block_rows` rows; null in light groups."""
-        place = F.struct(_group_hash(self.keys).alias("group"), sort_key(order_by).alias("order"))
-        rate = _probe_rate(self.block_rows)
-        probes = rows.where(self.holds_row()).sample(rate, seed=0).select(place.alias("place"))
-        rank = F.row_number().over(Window.partitionBy("place.group").orderBy("place.order"))
-        ranked = probes.withColumn("block", F.floor(rank / (self.block_rows * rate)))
-        last_places = ranked.groupBy("place.group", "block").agg(F.to_json(F.max("place")).alias("end"))
-        ends = [row.end for row in last_places.select("end").collect()]
-        bounds = F.from_json(F.lit(f"[{','.join(ends)}]"), ArrayType(probes.schema["place"].dataType))
-        return F.when(self.holds_row(), _binary_search(F.sort_array(bounds), len(ends), place))
-
-    def join(self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
-        """A left join in which rows of heavy groups are salted by a hash of `spread_by`, by default the whole row."""
+        return _hash(self.keys).isin(list(self.sizes))
+
+    def with_blocks(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a number that rises about every `block_rows` rows along each heavy group, in the order of `row_id`."""
+        placed = rows.withColumn("_place", F.struct(_hash(self.keys).alias("group"), sort_key(self.row_id).alias("at")))
+        probes, rate = _probe(placed.where(self.holds_row()), [*self.keys, *self.row_id], self.block_rows)
+        rank = F.row_number().over(Window.partitionBy("_place.group").orderBy("_place.at"))
+        ranked = probes.select("_place", F.floor(rank / (self.block_rows * rate)).alias("block"))
+        ends = ranked.groupBy("_place.group", "block").agg(F.max("_place").alias("end"))
+
+        # There are about `MAX_BLOCKS` ends at most. As a subquery they reach the tasks without bloating the plan.
+        bounds = settle(ends.agg(F.sort_array(F.collect_list("end")).alias("ends")), 1)
+        searched = with_count_below(placed, bounds.scalar(), "_place", name, len(bounds.first().ends)).drop("_place")
+        return searched.withColumn(name, F.when(self.holds_row(), F.col(name)).otherwise(LIGHT))
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        """A left, semi or anti join in which the rows of heavy groups are salted, and meet copies of their match."""
         if not self:
-            return rows.join(table, list(self.keys), "left")
+            return rows.join(table, list(self.keys), how)
         salts = F.when(self.holds_row(), math.ceil(max(self.sizes.values()) / self.block_rows)).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*map(as_column, spread_by or rows.columns)), salts))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*map(as_column, self.row_id)), salts))
         same_types = table.withColumns({key: as_column(key).try_cast(rows.schema[key].dataType) for key in self.keys})
         copies = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [*self.keys, "_salt"], "left").drop("_salt")
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | None = None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str] | None = None
 ) -> DataFrame:
     """Left-join a table of per-key values to rows in which some keys may be very frequent.
 
@@ -91,26 +96,21 @@ def join_lookup(
         return rows.join(F.broadcast(local_table(rows.sparkSession, head, table.schema)), list(keys), "left")
     if rows.isStreaming:
         return rows.join(table, list(keys), "left")
-    return HeavyGroups.find(rows, keys).join(rows, table, spread_by)
+    return HeavyGroups.find(rows, keys, row_id).join(rows, table)
 
 
 def _block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *map(as_column, keys))
-
-
-def _probe_rate(block_rows: float) -> float:
-    return min(1.0, PROBES_PER_BLOCK / block_rows)
+def _hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *map(as_column, columns))
 
 
-def _binary_search(bounds: Column, size: int, value: Column) -> Column:
-    """How many elements of the sorted array `bounds` lie below the value."""
-    steps = F.lit([1 << power for power in reversed(range(max(size, 1).bit_length()))])
+def _probe(rows: DataFrame, identity: Sequence[str], block_rows: float) -> tuple[DataFrame, float]:
+    """About `PROBES_PER_BLOCK` rows per block, and their share of all rows.
 
-    def search(place: Column) -> Column:
-        return F.aggregate(steps, F.lit(0), lambda at, step: at + step * flag(F.get(bounds, at + step - 1) < place))
-
-    return once(value, search)
+    They are picked by hash and not by chance, so that Spark can pick them before an aggregation that makes `rows`.
+    """
+    rate = min(1.0, PROBES_PER_BLOCK / block_rows)
+    return rows.where(_hash(identity) / 2.0**64 + 0.5 <= rate), rate

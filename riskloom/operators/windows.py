@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.names import as_column
 from riskloom.functions.scalar import difference, flag
-from riskloom.operators.skew import HeavyGroups
+from riskloom.operators.skew import LIGHT, HeavyGroups
 
 
 @dataclass(frozen=True)
@@ -95,9 +95,9 @@ def with_window_features(
 
     `order_by` sorts ascending with nulls last, and must tell apart the rows of a group.
     """
-    heavy = HeavyGroups.find(rows, keys)
+    heavy = HeavyGroups.find(rows, keys, order_by)
     if heavy:
-        windowed = _over_blocks(rows, heavy, order_by, features)
+        windowed = _over_blocks(rows, heavy, features)
     else:
         window = _window(keys, order_by)
         windowed = rows.withColumns({name: feature.over(window) for name, feature in features.items()})
@@ -116,16 +116,14 @@ def _window(keys: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*map(as_column, keys)).orderBy(*[as_column(name).asc_nulls_last() for name in order_by])
 
 
-def _over_blocks(
-    rows: DataFrame, heavy: HeavyGroups, order_by: Sequence[str], features: Mapping[str, WindowFeature]
-) -> DataFrame:
+def _over_blocks(rows: DataFrame, heavy: HeavyGroups, features: Mapping[str, WindowFeature]) -> DataFrame:
     """Window block by block. What is broadcast has a row per block or heavy group, and `skew` bounds both."""
-    keys = list(heavy.keys)
+    keys, order_by = heavy.keys, heavy.row_id
     sums = {name: feature.value for name, feature in features.items() if isinstance(feature, RunningSum)}
     wholes = {name: feature.aggregate for name, feature in features.items() if isinstance(feature, WholeGroup)}
     lookback = max((feature.lookback for feature in features.values() if isinstance(feature, Trailing)), default=0)
 
-    blocks = rows.withColumns({"_block": heavy.block_number(rows, order_by), "_own": F.lit(True)})
+    blocks = heavy.with_blocks(rows, "_block").withColumn("_own", F.lit(True))
     heavy_rows = blocks.where(heavy.holds_row())
     if lookback:
         blocks = blocks.unionByName(_borrowed_rows(heavy_rows, keys, order_by, lookback))
@@ -145,7 +143,7 @@ def _over_blocks(
     if wholes:
         record = F.struct(*[aggregate.alias(name) for name, aggregate in wholes.items()]).alias("_whole")
         totals = heavy_rows.groupBy(*map(as_column, keys)).agg(record).select(group, "_whole")
-        is_light = F.col("_block").isNull()
+        is_light = F.col("_block") == LIGHT
         result = result.join(F.broadcast(totals), "_group", "left").withColumns(
             {name: F.when(is_light, as_column(name)).otherwise(F.col("_whole")[name]) for name in wholes}
         )

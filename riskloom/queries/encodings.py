@@ -104,6 +104,13 @@ def risk_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def risk_group_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model-ready form of `risk_groups`: each category column replaced by high, medium and low risk flags."""
+    train, test = read_extracts(spark, data_dir, TRAIN, TEST).values()
+    model = RiskGroups(string_attributes(train), LABEL, *MEDIUM_RISK_BAND).fit(train)
+    return model.transform(stack_applications(train, test)).select(APPLICANT, IS_TRAIN, *model.flag_names)
+
+
 def impute_and_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number of every application, filled with the train mean and scaled by the train deviation."""
     train, test = read_extracts(spark, data_dir, TRAIN, TEST).values()

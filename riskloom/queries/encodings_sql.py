@@ -5,7 +5,7 @@ from riskloom.queries.inputs_sql import APPLICATIONS, NUMBERS, TEXTS, cells, eac
 
 _SMOOTHED_WOE = """ln(((events + 1e-10) / (greatest(n, 1) + 1e-10))
     / (SELECT (avg(target) + 0.5) / nullif(1 - avg(target), 0) FROM application_train))"""
-_IN_BIN = "cell.feature = bins.feature AND value <= upper_edge AND (value > lower_edge OR bin = 0 AND value = lower_edge)"
+_IN_BIN = "cell.feature = bins.feature AND value BETWEEN lower_edge AND upper_edge AND (value > lower_edge OR bin = 0)"
 
 
 def _decile_bins(values: str) -> str:
@@ -89,6 +89,14 @@ FROM {cells(APPLICATIONS, TEXTS[TRAIN], "VARCHAR")} LEFT JOIN (
 ) USING (feature, value)
 """
 
+_BAND_FLAGS = ", ".join(
+    f"max(if(feature = '{name}' AND band = '{band}', 1, 0)) AS {name}_{band}_risk"
+    for name in TEXTS[TRAIN]
+    for band in ("high", "medium", "low")
+)
+
+RISK_GROUP_FLAGS = f"SELECT sk_id_curr, is_train, {_BAND_FLAGS} FROM ({RISK_GROUPS}) GROUP BY ALL"
+
 IMPUTE_AND_STANDARDIZE = f"""
 WITH filled AS (
     SELECT sk_id_curr, is_train, feature, centre, coalesce(value, centre) AS imputed

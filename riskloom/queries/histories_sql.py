@@ -14,7 +14,9 @@ def _rollup(records: str, categories: list[str]) -> str:
     numbers = f"COLUMNS(* EXCLUDE ({', '.join(['sk_id_curr', *categories])}))::DOUBLE"
     return f"""
     WITH records AS ({records}),
-    levels AS (SELECT sk_id_curr, feature, coalesce(value, 'nan') AS own FROM {cells("records", categories, "VARCHAR")}),
+    levels AS (
+        SELECT sk_id_curr, feature, coalesce(value, 'nan') AS own FROM {cells("records", categories, "VARCHAR")}
+    ),
     vocabulary AS (SELECT feature, own AS level FROM levels UNION SELECT feature, 'nan' FROM levels),
     features AS (
         SELECT sk_id_curr, feature, value

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.training import write_scores
 from riskloom.learning import metrics, validation
-from riskloom.learning.logistic import BalancedLogistic
+from riskloom.learning.logistic import SCORE, BalancedLogistic
 from riskloom.learning.scaling import Standardizer
 from riskloom.operators import matrix
 from riskloom.plans import application, scoring, screening
@@ -52,11 +52,18 @@ def score_applicants(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of `logistic_fit` in each of five folds, with their mean and its Gini."""
-    inputs = application.model_inputs(read_extract(spark, data_dir, TRAIN))
-    prepared = materialize(Standardizer().fit(inputs).transform(inputs))
+    prepared = _prepared_applications(spark, data_dir)
     return validation.cross_validate(BalancedLogistic(LABEL), prepared, APPLICANT, LABEL).table(spark)
 
 
+def out_of_fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1, accuracy and Gini of the default model on applicants that it was not fitted on."""
+    prepared = _prepared_applications(spark, data_dir)
+    assigned = validation.StratifiedFolds(APPLICANT, LABEL).fit(prepared).transform(prepared)
+    scores = validation.out_of_fold_scores(BalancedLogistic(LABEL), assigned, APPLICANT, LABEL)
+    return metrics.classification_report(scores, SCORE, LABEL, threshold=scoring.NEUTRAL_SCORE)
+
+
 def cross_validate_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled applicant's score from bins, selection and a regression that never saw their fold."""
     scores, measured = scoring.honest_scores(application.attribute_matrix(read_extract(spark, data_dir, TRAIN)))
@@ -74,3 +81,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a cut-off on the second rating classifies the labelled applicants."""
     train = read_extract(spark, data_dir, TRAIN)
     return metrics.classification_report(train, -F.col("ext_source_2"), LABEL, threshold=-RATING_CUT_OFF)
+
+
+def _prepared_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = application.model_inputs(read_extract(spark, data_dir, TRAIN))
+    return materialize(Standardizer().fit(inputs).transform(inputs))

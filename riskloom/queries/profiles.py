@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import distributions, matrix, profiling
+from riskloom.operators.columns import feature_list
 from riskloom.operators.correlation import pairwise_correlations
 from riskloom.operators.quantiles import feature_frequencies
 from riskloom.queries.inputs import (
@@ -19,7 +20,6 @@ from riskloom.queries.inputs import (
     TRAIN,
     for_each_extract,
 )
-from riskloom.runtime import local_table
 from riskloom.sources.extracts import read_extract
 from riskloom.sources.schemas import LABEL, ROW_ORDER, numeric_attributes, string_attributes
 
@@ -75,7 +75,7 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of the numbers in the loan histories, empty columns included."""
 
     def names(table: DataFrame) -> DataFrame:
-        return local_table(spark, [(name,) for name in numeric_attributes(table)], "feature string")
+        return feature_list(table, numeric_attributes(table))
 
     described = distributions.describe(for_each_extract(spark, data_dir, [POS, PAYMENTS], _frequencies), COLUMN_KEYS)
     columns = for_each_extract(spark, data_dir, [POS, PAYMENTS], names)

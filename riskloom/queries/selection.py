@@ -41,7 +41,8 @@ def drop_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_labels(spark, data_dir)
 
     def report(table: DataFrame) -> DataFrame:
-        labelled = table if LABEL in table.columns else split_by_keys(table, labels, APPLICANT)[0]
+        ids = table.drop(*attributes(table)).columns
+        labelled = table if LABEL in ids else split_by_keys(table, labels, APPLICANT, row_id=ids)[0]
         return filters.constant_filter(labelled, attributes(table))
 
     return for_each_extract(spark, data_dir, [TRAIN, *HISTORIES], report)

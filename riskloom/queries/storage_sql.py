@@ -66,7 +66,9 @@ WHERE sk_id_curr IS NOT NULL
 
 CSV_SCHEMA_INFERENCE = f"""
 WITH {_PARSED_FILES},
-names AS (SELECT file_name, unnest(header) AS name, unnest(range(len(header)))::INTEGER AS column_position FROM headers),
+names AS (
+    SELECT file_name, unnest(header) AS name, unnest(range(len(header)))::INTEGER AS column_position FROM headers
+),
 fields AS (
     SELECT file_name, name, column_position, texts IS NOT NULL AS found, texts[column_position + 1] AS field
     FROM names LEFT JOIN records USING (file_name)

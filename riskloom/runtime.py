@@ -42,7 +42,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset, and then gets a temporary folder. MLlib checkpoints go there too.
+    Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     with _shared_folder_lock:
@@ -52,7 +52,6 @@ def shared_folder(spark: SparkSession) -> str:
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="riskloom-")
             files.remove_at_exit(spark, folder)
-        if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder
 
@@ -84,6 +83,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but every row keeps its partition and its place in it."""
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 def settle(frame: DataFrame, max_local_rows: int) -> DataFrame:
     """Freeze a fitted table: inside the plan if it is small, as a scratch table otherwise."""
     head = frame.limit(max_local_rows + 1).collect()

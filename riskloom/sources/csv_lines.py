@@ -28,9 +28,9 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The table of lines for the text files under `path`."""
+    """The table of lines for the text files in `path`, whose names must all differ."""
     order = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("row"))
-    return spark.read.text(path).select(F.col("_metadata.file_name"), order.alias("seq"), F.col("value").alias("line_text"))
+    return spark.read.text(path).select("_metadata.file_name", order, "value").toDF("file_name", "seq", "line_text")
 
 
 def parse_lines(lines: DataFrame, extract: Extract) -> DataFrame:
@@ -111,7 +111,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _split_with(lines: DataFrame, per_file: DataFrame) -> DataFrame:
-    joined = join_lookup(lines.select("file_name", "seq", "line_text"), per_file, ["file_name"], spread_by=["seq"])
+    joined = join_lookup(lines.select("file_name", "seq", "line_text"), per_file, ["file_name"], row_id=["seq"])
     return _with_fields(joined, F.col("line_text"))
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import as_column
 from riskloom.operators.columns import cast_columns, column_statistics
-from riskloom.runtime import run_concurrently
+from riskloom.runtime import materialize, run_concurrently
 from riskloom.sources import files
 from riskloom.sources.csv_lines import NULL_MARKS
 from riskloom.sources.schemas import APPLICANT, EXTRACTS, LABEL, ROW_ORDER, Extract
@@ -21,21 +23,19 @@ class ExtractError(ValueError):
     """An extract is absent or lacks a column that is needed."""
 
 
-def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_extract(spark: SparkSession, folder: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Read the extract `name`, with lower-case column names and declared types.
 
-    Undeclared columns stay; in CSV they are doubles if all their fields are numbers, else text. A declared number
-    that does not parse stops the job. Where the row order is declared but not delivered, file order stands in.
+    Undeclared columns stay; in CSV they are doubles if all their fields are numbers, else text. CSV is parsed once,
+    into a scratch table, and a malformed line or number stops the job there. Where the row order is declared but
+    not delivered, file order stands in.
     """
     extract = EXTRACTS[name]
     frame, file_format = _open(spark, folder, name)
-    if file_format == "csv":
-        frame = _parse_numbers(frame, extract)
-    mistyped = [column for column, found in frame.dtypes if extract.types.get(column, found) != found]
-    frame = cast_columns(frame, {column: extract.types[column] for column in mistyped})
+    frame = _parse_numbers(frame, extract) if file_format == "csv" else _cast_to_declared(frame, extract)
     if ROW_ORDER in extract.optional and ROW_ORDER not in frame.columns:
         frame = frame.withColumn(ROW_ORDER, F.monotonically_increasing_id())
-    return frame
+    return materialize(frame.select(*columns)) if file_format == "csv" else frame.select(*columns)
 
 
 def read_extracts(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -44,7 +44,7 @@ def read_extracts(spark: SparkSession, folder: str, *names: str) -> dict[str, Da
 
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each train applicant's outcome."""
-    return read_extract(spark, folder, "application_train").select(APPLICANT, LABEL)
+    return read_extract(spark, folder, "application_train", [APPLICANT, LABEL])
 
 
 def check_extracts(spark: SparkSession, folder: str, *names: str) -> None:
@@ -70,9 +70,12 @@ def _open(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, str]:
 
 
 def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Parts whose headers differ are refused. Spark can check this only if every column has a name."""
-    text = read_csv(spark, path)
-    return text if text.columns[0] in SAVED_INDEX_NAMES else read_csv(spark, path, text.schema, enforceSchema=False)
+    """A file is split between tasks at line ends. Parts that Spark wrote are read whole, so may hold line breaks."""
+    whole_parts = files.is_complete(spark, path)
+    text = read_csv(spark, path, multiLine=whole_parts)
+    # Spark can refuse parts whose headers differ only if every column has a name.
+    trust_headers = text.columns[0] in SAVED_INDEX_NAMES
+    return read_csv(spark, path, text.schema, multiLine=whole_parts, enforceSchema=trust_headers)
 
 
 def _find(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
@@ -92,6 +95,11 @@ def _find(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     return similar[0]
 
 
+def _cast_to_declared(frame: DataFrame, extract: Extract) -> DataFrame:
+    mistyped = [column for column, found in frame.dtypes if extract.types.get(column, found) != found]
+    return cast_columns(frame, {column: extract.types[column] for column in mistyped}) if mistyped else frame
+
+
 def _parse_numbers(text: DataFrame, extract: Extract) -> DataFrame:
     types = dict(extract.types)
     undeclared = [column for column in text.columns if column not in types]

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from riskloom.functions.names import as_column, exact_name
 from riskloom.operators import matrix
 from riskloom.operators.combining import sort_rows
+from riskloom.operators.skew import join_lookup
 from riskloom.operators.windows import RunningSum, with_window_features
 from riskloom.sources import files
 
@@ -66,8 +67,8 @@ class Table:
         sizes = rows.groupBy("_part").agg(F.count("*").alias("rows"))
         before = RunningSum(F.col("rows"), finish=lambda through: through - F.col("rows"))
         offsets = with_window_features(sizes, [], ["_part"], {"_before": before}).drop("rows")
-        position = F.col("_before") + F.col("_index") + 1
-        return rows.join(offsets, "_part").withColumn("row_position", position).drop("_part", "_index", "_before")
+        placed = join_lookup(rows, offsets, ["_part"], row_id=["_index"])
+        return placed.withColumn("row_position", F.expr("_before + _index + 1")).drop("_part", "_index", "_before")
 
     def write_features(self, features: DataFrame) -> None:
         """Write a matrix with one column per feature."""

@@ -8,50 +8,61 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.learning.logistic import LogisticModel
+from riskloom.learning.logistic import INTERCEPT, LogisticModel
 from riskloom.learning.scaling import StandardizerModel
 from riskloom.plans import scoring, screening
-from riskloom.runtime import materialize, run_concurrently
+from riskloom.runtime import local_table, materialize, run_concurrently
 from riskloom.sources import files
 from riskloom.sources.extracts import read_extracts
 from riskloom.sources.schemas import SCORE_SCHEMA
 from riskloom.sources.tables import Table
 from riskloom.streaming.sink import Feed
 
-_STAGES = {"scaler": StandardizerModel, "regression": LogisticModel}
+SCORECARD_SCHEMA = "feature string, mean double, deviation double, coefficient double"
 
 
 @dataclass(frozen=True)
 class ModelStore:
-    """A folder with all that scoring needs: the history summaries, and the fitted means, scales and coefficients."""
+    """A folder with all that scoring needs: the history summaries and a scorecard.
+
+    The scorecard has each feature's mean, deviation and coefficient, and a row for the intercept.
+    """
 
     spark: SparkSession
     folder: str
 
+    @property
+    def scorecard(self) -> Table:
+        return Table(self.spark, self.folder, "scorecard")
+
     def prepare(self, extract_dir: str) -> None:
         """Summarise the histories and fit the model, unless an earlier run finished doing so."""
-        if all(stage.is_saved(self.spark, self._path(name)) for name, stage in _STAGES.items()):
+        if self.scorecard.is_complete():
             return
         extracts = read_extracts(self.spark, extract_dir, "application_train", *screening.HISTORY_PREFIXES)
         summaries = dict(zip(self._summary_tables(), screening.history_summaries(extracts)))
         run_concurrently(self.spark, lambda table: table.write(summaries[table]), summaries)
 
         train = materialize(screening.assemble(extracts["application_train"], self.summaries()))
-        fitted = dict(zip(_STAGES, scoring.scaled_logistic().fit(train).stages))
-        run_concurrently(self.spark, lambda name: fitted[name].write().overwrite().save(self._path(name)), fitted)
+        scaler, regression = scoring.scaled_logistic().fit(train).stages
+        rows = [(name, scaler.means[name], scaler.deviations[name], b) for name, b in regression.coefficients.items()]
+        rows.append((INTERCEPT, None, None, regression.intercept))
+        self.scorecard.write(local_table(self.spark, rows, SCORECARD_SCHEMA))
 
     def summaries(self) -> list[DataFrame]:
         return run_concurrently(self.spark, Table.read, self._summary_tables())
 
     def model(self) -> PipelineModel:
-        return PipelineModel([stage.load(self._path(name)) for name, stage in _STAGES.items()])
+        rows = {row.feature: row for row in sorted(self.scorecard.read(SCORECARD_SCHEMA).collect())}
+        intercept = rows.pop(INTERCEPT).coefficient
+        means, deviations, coefficients = (
+            {name: row[column] for name, row in rows.items()} for column in ("mean", "deviation", "coefficient")
+        )
+        return PipelineModel([StandardizerModel(means, deviations), LogisticModel(coefficients, intercept)])
 
     def _summary_tables(self) -> list[Table]:
         return [Table(self.spark, self.folder, f"{name}_summary") for name in screening.HISTORY_PREFIXES]
 
-    def _path(self, stage: str) -> str:
-        return files.join(self.folder, stage)
-
 
 def score_applications(spark: SparkSession, feed: Feed, store: ModelStore) -> StreamingQuery:
     """Append each arriving application's default probability to the stored scores, exactly once."""

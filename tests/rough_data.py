@@ -69,8 +69,10 @@ def _concentrate(name, columns, busy_applicant, random):
         columns["sk_id_curr"][0] = busy_applicant
     if name.startswith("application"):
         return
-    shared = {"sk_id_bureau": columns["sk_id_bureau"][0]} if name == "bureau_balance" else {"sk_id_curr": busy_applicant}
-    if "seq" in columns:
+    shared = {"sk_id_curr": busy_applicant}
+    if name == "bureau_balance":
+        shared = {"sk_id_bureau": columns["sk_id_bureau"][0]}
+    elif "seq" in columns:
         shared["sk_id_prev"] = columns["sk_id_prev"][0]
     for key, value in shared.items():
         for row in np.flatnonzero(random.random(len(columns[key])) < 1 / 3):

@@ -65,5 +65,6 @@ def test_a_rollup_equals_aggregating_spelt_out_flags(spark, numbers):
     groups = pd.get_dummies(frame.fillna({"kind": "nan"}), dtype=float).groupby("key")
     expected = groups.agg(list(rollup.STATISTICS))
     expected.columns = map("_".join, expected.columns)
-    expected["row_count"], expected["null_inputs"] = groups.size(), frame[columns].isna().sum(axis=1).groupby(frame.key).sum()
+    expected["row_count"] = groups.size()
+    expected["null_inputs"] = frame[columns].isna().sum(axis=1).groupby(frame.key).sum()
     pd.testing.assert_frame_equal(found.set_index("key"), expected, check_like=True, check_dtype=False)

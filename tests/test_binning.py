@@ -14,7 +14,8 @@ from riskloom.queries.inputs_sql import APPLICATIONS, finite
 from tests import brute_force
 from tests.support import NAN, labelled_matrix, rows_of, table, to_pandas
 
-PREBINS = st.lists(st.integers(1, 60).flatmap(lambda n: st.tuples(st.just(n), st.integers(0, n))), min_size=1, max_size=8)
+ROWS_AND_EVENTS = st.integers(1, 60).flatmap(lambda n: st.tuples(st.just(n), st.integers(0, n)))
+PREBINS = st.lists(ROWS_AND_EVENTS, min_size=1, max_size=8)
 
 
 def search_total(prebins, nulls, trend):
@@ -45,7 +46,8 @@ def test_the_search_finds_the_best_bins_of_a_trend(prebins, nulls, trend):
     search, total, shape = search_total(prebins, nulls, trend)
     shapes = {(), TRENDS[trend], *[(direction,) for direction in TRENDS[trend]]}
     assert shape in shapes
-    assert total == pytest.approx(brute_force.best_information_value(*zip(*prebins), search.rows, search.events, shapes))
+    best = brute_force.best_information_value(*zip(*prebins), search.rows, search.events, shapes)
+    assert total == pytest.approx(best)
 
 
 @settings(deadline=None)
@@ -100,6 +102,12 @@ def test_awkward_features_are_still_cut_well(spark):
     assert selector.fit(rows).names == list(features)[:-1]
 
 
+def test_no_cut_falls_between_values_that_differ_by_float_noise(spark):
+    values = [0.3] * 40 + [0.1 + 0.2] * 40 + [1.0] * 40
+    labels = [1] * 2 + [0] * 38 + [1] * 12 + [0] * 28 + [1] * 30 + [0] * 10
+    assert OptimalBinning("y").fit(labelled_matrix(spark, labels, x=values)).bins["x"]["cuts"] == [0.65]
+
+
 def test_the_encoded_information_value_is_that_of_a_second_fit(spark):
     random = np.random.default_rng(1)
     risk = random.random(3000)
@@ -114,7 +122,7 @@ def test_a_vocabulary_too_large_for_the_plan_is_binned_by_joins(spark, like_a_cl
     categories = 2 * MAX_INLINE_CATEGORIES
     code = F.col("id") % categories
     label = (F.floor(F.col("id") / categories) <= code % 3).cast("int")
-    rows = matrix.pack(spark.range(4 * categories).select("id", label.alias("y"), code.cast("string").alias("kind")), [])
+    rows = matrix.pack(spark.range(4 * categories).withColumns({"y": label, "kind": code.cast("string")}), [])
     model = OptimalBinning("y", ["kind"]).fit(rows)
     bins = to_pandas(model.categorical_table(spark)).query("bin >= 0").sort_values("bin")
     assert (bins.categories.map(len) * 4).tolist() == bins.n.tolist()
@@ -128,20 +136,25 @@ def test_a_vocabulary_too_large_for_the_plan_is_binned_by_joins(spark, like_a_cl
 def test_bins_of_the_applications_and_their_encoding(spark, request, sample):
     folder, database = (request.getfixturevalue(f"{sample}_{kind}") for kind in ("dir", "db"))
     train = database.sql(f"FROM {finite('application_train')}").df()
-    everyone = database.sql(f"FROM {APPLICATIONS}").df().merge(to_pandas(encodings.optimal_woe_transform(spark, folder)))
+    encoded = to_pandas(encodings.optimal_woe_transform(spark, folder))
+    everyone, labels = database.sql(f"FROM {APPLICATIONS}").df().merge(encoded), train.target.to_numpy()
+
+    def bins_by_feature(query):
+        return to_pandas(query(spark, folder)).sort_values("bin").groupby("feature")
 
-    for name, bins in to_pandas(encodings.optimal_bins_numeric(spark, folder)).sort_values("bin").groupby("feature"):
+    for name, bins in bins_by_feature(encodings.optimal_bins_numeric):
         cuts = bins.lower_edge.dropna().to_numpy()
-        assert_lawful_and_informative(train[name].astype(float).to_numpy(), train.target.to_numpy(), cuts, bins.iv.sum())
+        assert_lawful_and_informative(train[name].astype(float).to_numpy(), labels, cuts, bins.iv.sum())
         values, weights = everyone[name].astype(float), np.append(bins.woe[1:], 0.0)
         expected = np.where(values.isna(), 0.05, weights[np.searchsorted(cuts, values, side="right")])
         assert everyone[f"{name}_binned"].tolist() == expected.tolist()
 
-    for name, bins in to_pandas(encodings.optimal_bins_categorical(spark, folder)).sort_values("bin").groupby("feature"):
+    for name, bins in bins_by_feature(encodings.optimal_bins_categorical):
         rates = train.groupby(name).target.mean()
         listed = [category for members in bins.categories for category in sorted(members, key=rates.get)]
         assert listed == sorted(sorted(rates.index), key=rates.get)
-        assert bins.n.tolist() == [train[name].isna().sum(), *[train[name].isin(own).sum() for own in bins.categories[1:]]]
+        sizes = [train[name].isin(members).sum() for members in bins.categories[1:]]
+        assert bins.n.tolist() == [train[name].isna().sum(), *sizes]
         assert len(bins) == 2 or bins.n[1:].min() * 20 >= len(train)
         weights = {category: woe for members, woe in zip(bins.categories, bins.woe) for category in members}
         expected = [0.05 if value is None else weights.get(value, 0.0) for value in everyone[name]]

@@ -30,7 +30,7 @@ def test_filling_keeps_a_fraction(spark):
 
 def test_winsorizing_clips_to_interpolated_quantiles(spark, any_block_size):
     values = np.random.default_rng(0).lognormal(size=150)
-    frame = table(spark, "id int, x double, empty double", (-1, None, None), *[(i, x, None) for i, x in enumerate(values)])
+    frame = table(spark, "id int, x double, empty double", *[(i, x, None) for i, x in enumerate([None, *values])])
     found = [x for _, x, _ in rows_of(cleaning.winsorize(frame, ["x", "empty"]))]
     assert found[0] is None
     assert found[1:] == pytest.approx(np.clip(values, *np.quantile(values, [0.01, 0.99])))

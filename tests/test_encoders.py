@@ -61,7 +61,8 @@ def test_smoothed_weights_are_null_when_everyone_defaults(spark):
 def test_risk_flags_at_and_between_the_limits(spark, monkeypatch, inline_limit):
     monkeypatch.setattr(categories, "MAX_INLINE_CATEGORIES", inline_limit)
     defaults = {"a": 0, "b": 25, "c": 41, "d": 100, None: 100}
-    train = table(spark, "y int, kind string", *[(int(i < n), kind) for kind, n in defaults.items() for i in range(500)])
+    outcomes = [(int(i < n), kind) for kind, n in defaults.items() for i in range(500)]
+    train = table(spark, "y int, kind string", *outcomes)
     new = table(spark, "id int, kind string", *enumerate([*defaults, "unseen"]))
 
     sides = RiskGroups(["kind"], "y").fit(train).transform(new)

@@ -52,7 +52,8 @@ def test_a_dropped_feature_still_drops_later_ones(spark):
 
 def test_a_cascade_correlates_only_what_passed_the_earlier_filters(spark):
     x = np.arange(10.0)
-    features = unlabelled(spark, gaps=np.where(x < 3, x, NAN), tiny=x / 1000, x=x, twin=-x, edge=np.where(x < 4, x % 2, NAN))
+    gaps, edge = np.where(x < 3, x, NAN), np.where(x < 4, x % 2, NAN)
+    features = unlabelled(spark, gaps=gaps, tiny=x / 1000, x=x, twin=-x, edge=edge)
     report = filters.filter_cascade(features, max_missing=0.6, min_variance=0.001, max_correlation=0.9)
     assert by_feature(report, "dropped_by") == {
         "gaps": "missing",

@@ -35,7 +35,7 @@ HISTORY_JOBS = {
 
 
 def candidates_from_sql(database, rollup, prefix):
-    """A column for each statistic of the rollup, each name of its row count, and each outcome of earlier applications."""
+    """A column for each statistic of the rollup, each name of its row count, and each earlier outcome."""
     long = database.sql(f"SELECT *, {prefix} || '_' || feature AS name FROM ({rollup})").df()
     wide = long.pivot(index="sk_id_curr", columns="name", values=[name for name in long if name.endswith("_value")])
     wide.columns = [f"{name}_{statistic.removesuffix('_value')}" for statistic, name in wide.columns]
@@ -71,7 +71,8 @@ def test_history_features_follow_from_the_rollup(spark, rough_dir, rough_db, job
 
 def test_application_features_are_filled_or_encoded(spark, rough_dir, rough_db):
     keys = ["is_train", "sk_id_curr"]
-    found = to_pandas(whole_jobs.application_features(spark, rough_dir)).pivot(index=keys, columns="feature", values="value")
+    result = to_pandas(whole_jobs.application_features(spark, rough_dir))
+    found = result.pivot(index=keys, columns="feature", values="value")
     statements = [
         applications_sql.APPLICATION_CLEAN,
         applications_sql.APPLICATION_RATIOS,
@@ -98,7 +99,7 @@ def test_feature_tables_are_joined_with_clean_and_distinct_names(spark):
 
     histories = [features(["x", "a: b"], 3.0, 4.0), features(["target", "a b"], 5.0, 6.0)]
     joined = scoring.join_feature_tables(features(["x", "y"], 1.0, INF), histories)
-    assert dict(matrix.melt(joined).collect()) == {"sk_id_curr": 1, "x": 1, "y": None, "a b": 4, "a b#2": 6}
+    assert dict(matrix.melt(joined).collect()) == {"x": 1, "y": None, "a b": 4, "a b#2": 6}
 
 
 def test_a_repeated_applicant_stops_training(spark):
@@ -127,7 +128,7 @@ def test_a_whole_run_from_csv_resumes_where_it_stopped(spark, tiny_dir, tmp_path
     assert run() == []
     assert parts("application") | parts("bureau") == finished
     scores = training.latest_submission(spark, submissions).read(SCORE_SCHEMA).where("target BETWEEN 0 AND 1")
-    assert rows_of(scores.select("sk_id_curr")) == rows_of(read_extract(spark, raw, "application_test").select("sk_id_curr"))
+    assert rows_of(scores.drop("target")) == rows_of(read_extract(spark, raw, "application_test", ["sk_id_curr"]))
 
 
 def test_held_out_applicants_are_ranked_better_than_by_any_rating(spark, large_dir, large_db, tmp_path):

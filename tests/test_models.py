@@ -59,16 +59,21 @@ def test_scores_are_written_in_id_order(spark, small_dir, prepared, tmp_path):
 def test_cross_validation_refits_weights_and_penalty_per_fold(spark, small_dir, small_db, prepared):
     train, _, labels = prepared
     folds = small_db.sql(STRATIFIED_FOLDS).df().sort_values("sk_id_curr").fold.to_numpy()
-    aucs = []
+    aucs, scores = [], np.zeros(len(labels))
     for held_out in (folds == fold for fold in range(5)):
         solution = brute_force.logistic_optimum(train[~held_out], labels[~held_out])
-        aucs.append(brute_force.auc(brute_force.probability(train[held_out], solution), labels[held_out]))
+        scores[held_out] = brute_force.probability(train[held_out], solution)
+        aucs.append(brute_force.auc(scores[held_out], labels[held_out]))
 
     found = to_pandas(models.cross_validate(spark, small_dir)).sort_values("fold")
     assert found.auc.tolist() == pytest.approx(aucs)
     assert (found.n.sum(), found.events.sum()) == (len(labels), labels.sum())
     assert set(found.gini) == {round(2 * np.mean(aucs) - 1, 5)}
 
+    defaults = models.out_of_fold_report(spark, small_dir).where("row_name = '1'").first()
+    expected = labels[scores > 0.5].mean(), (scores[labels == 1] > 0.5).mean(), 2 * brute_force.auc(scores, labels) - 1
+    assert (defaults.precision_score, defaults.recall_score, defaults.gini) == pytest.approx(expected)
+
 
 def test_refitted_scores_beat_the_best_rating(spark, large_dir, large_db):
     scores = to_pandas(models.cross_validate_refit(spark, large_dir))
@@ -139,7 +144,8 @@ def test_estimated_aucs_are_close(spark, large_dir, large_db):
     for row in report:
         known = train.dropna(subset=row.feature)
         assert (row.n, row.events) == (len(known), known.target.sum())
-        assert row.auc == (pytest.approx(brute_force.auc(known[row.feature], known.target), abs=0.003) if row.n else None)
+        exact = brute_force.auc(known[row.feature], known.target) if row.n else None
+        assert row.auc == pytest.approx(exact, abs=0.003)
 
 
 @pytest.mark.parametrize("selector", [trees.ForestSelector, trees.BoostGainSelector])

@@ -46,14 +46,14 @@ def test_all_features_of_a_loan_share_one_sort_and_window(plan_of):
 @pytest.mark.parametrize(
     ("query", "columns"),
     [
-        (applications.external_score_statistics, {"sk_id_curr", "ext_source_1", "ext_source_2", "ext_source_3"}),
-        (summaries.group_total, {"seq", "sk_id_curr", "num_instalment_version", "amt_payment"}),
-        (loans.status_by_label, {"seq", "sk_id_curr", "sk_id_prev", "months_balance", "name_contract_status", "target"}),
+        (applications.external_score_statistics, "sk_id_curr ext_source_1 ext_source_2 ext_source_3"),
+        (summaries.group_total, "seq sk_id_curr num_instalment_version amt_payment"),
+        (loans.status_by_label, "seq sk_id_curr sk_id_prev months_balance name_contract_status target"),
     ],
 )
 def test_only_the_needed_columns_are_read(plan_of, query, columns):
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(query))
-    assert set(re.findall(r"(\w+):", ",".join(scans))) == columns
+    assert set(re.findall(r"(\w+):", ",".join(scans))) == set(columns.split())
 
 
 @pytest.mark.parametrize("query", [histories.bureau_rollup, histories.installment_rollup, profiles.histogram])

@@ -12,13 +12,11 @@ from riskloom.operators import matrix
 from riskloom.queries import encodings, selection, storage
 from riskloom.sources.csv_lines import infer_column_types, read_lines
 from riskloom.sources.extracts import ExtractError, read_extract
-from riskloom.sources.schemas import Extract
+from riskloom.sources.schemas import EXTRACTS, Extract
 from riskloom.sources.tables import FORMATS, Table
 from riskloom.sources.upserts import UpsertTable
 from tests.support import INF, rows_of, session_settings, table
 
-PAYMENT_HEADER = "SK_ID_PREV,SK_ID_CURR,NUM_INSTALMENT_VERSION,DAYS_INSTALMENT,DAYS_ENTRY_PAYMENT,AMT_INSTALMENT,AMT_PAYMENT"
-
 
 def test_a_csv_extract_is_read_by_its_header(spark, tmp_path):
     lines = [
@@ -40,7 +38,8 @@ def test_a_csv_extract_is_read_by_its_header(spark, tmp_path):
 
 
 def test_file_order_stands_in_for_a_missing_row_order(spark, tmp_path):
-    lines = [PAYMENT_HEADER, *[f"1,1,1,-5,-5,10,{amount}" for amount in range(300)]]
+    header = ",".join(EXTRACTS["installments_payments"].needed)
+    lines = [header, *[f"1,1,1,-5,-5,10,{amount}" for amount in range(300)]]
     (tmp_path / "installments_payments.csv").write_text("\n".join(lines))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         payments = read_extract(spark, str(tmp_path), "installments_payments")
@@ -121,7 +120,8 @@ def test_sorted_parts_are_in_order_by_name(spark, tiny_dir, tmp_path, like_a_clu
     parts = [pq.read_table(part) for part in sorted(tmp_path.glob("sorted_payments.parquet/part-*"))]
     assert len(parts) > 1
     assert parts[0].column_names == read_extract(spark, tiny_dir, "installments_payments").columns
-    assert [seq for part in parts for seq in part["seq"].to_pylist()] == [row[0] for row in rows_of(positions, "row_position")]
+    written = [seq for part in parts for seq in part["seq"].to_pylist()]
+    assert written == [row[0] for row in rows_of(positions, "row_position")]
 
 
 def test_narrowed_tables_keep_their_values(spark, tiny_dir, tmp_path):

@@ -83,8 +83,9 @@ def test_arriving_applications_get_their_batch_scores_exactly_once(spark, tiny_d
     scoring.score_applications(spark, feed, store).awaitTermination()
 
     model = batch_scoring.scaled_logistic().fit(train_matrix(spark, tiny_dir))
-    at_once = batch_scoring.default_probabilities(model, screening.assemble(applications, history_summaries(spark, tiny_dir)))
-    assert rows_of(scoring.read_scores(spark, feed.output_dir)) == [(key, pytest.approx(p)) for key, p in rows_of(at_once)]
+    features = screening.assemble(applications, history_summaries(spark, tiny_dir))
+    at_once = rows_of(batch_scoring.default_probabilities(model, features))
+    assert rows_of(scoring.read_scores(spark, feed.output_dir)) == [(key, pytest.approx(p)) for key, p in at_once]
 
 
 def test_card_deliveries_merge_once_and_keep_precision(spark, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import windows
-from riskloom.operators.skew import BLOCK_ROWS_SETTING, HeavyGroups, join_lookup
+from riskloom.operators.skew import BLOCK_ROWS_SETTING, LIGHT, HeavyGroups, join_lookup
 from tests.support import rows_of, session_settings, table, to_pandas
 
 
@@ -29,7 +29,8 @@ def skewed(spark):
 )
 def test_gaps_in_a_sequence(spark, feature, values, expected):
     rows = table(spark, "time int, x int", *enumerate(values))
-    assert [row[-1] for row in rows_of(windows.with_window_features(rows, [], ["time"], {"y": feature("x")}))] == expected
+    found = windows.with_window_features(rows, [], ["time"], {"y": feature("x")})
+    assert [row[-1] for row in rows_of(found)] == expected
 
 
 @pytest.mark.parametrize("block_rows", [1, 3, 40, 100_000])
@@ -60,17 +61,17 @@ def test_any_split_gives_the_result_of_plain_windows(spark, block_rows):
 
 def test_a_heavy_group_is_cut_into_ordered_blocks_of_limited_size(spark, skewed):
     with session_settings(spark, {BLOCK_ROWS_SETTING: 1000}):
-        block = HeavyGroups.find(skewed, ["key"]).block_number(skewed, ["time", "id"])
-    light, *blocks = rows_of(skewed.groupBy(block.alias("block")).agg(F.count("*"), F.min("id"), F.max("id")))
-    assert light == (None, 40_000, 20_000, 59_999)
+        cut = HeavyGroups.find(skewed, ["key"], ["time", "id"]).with_blocks(skewed, "block")
+    light, *blocks = rows_of(cut.groupBy("block").agg(F.count("*"), F.min("id"), F.max("id")))
+    assert light == (LIGHT, 40_000, 20_000, 59_999)
     assert max(size for _, size, _, _ in blocks) < 2000
     assert [first for _, _, first, _ in blocks[1:]] == [last + 1 for _, _, _, last in blocks[:-1]]
 
 
 def test_a_lookup_spreads_a_heavy_key_over_the_tasks(spark, skewed, like_a_cluster):
     with session_settings(spark, {BLOCK_ROWS_SETTING: 200}):
-        joined = join_lookup(skewed, skewed.groupBy(F.col("key").cast("int")).count(), ["key"], spread_by=["id"])
-    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.sum("count")).collect()
+        joined = join_lookup(skewed, skewed.groupBy(F.col("key").cast("int")).count(), ["key"], row_id=["id"])
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("count")).collect()
     assert sum(total for _, _, total in tasks) == 20_000**2 + 40_000
     assert max(rows for _, rows, _ in tasks) < 12_000
 
@@ -78,7 +79,7 @@ def test_a_lookup_spreads_a_heavy_key_over_the_tasks(spark, skewed, like_a_clust
 def test_a_lookup_leaves_null_and_unknown_keys_unmatched(spark, any_block_size):
     rows = table(spark, "id int, key int", *enumerate([None] * 20 + [1] * 20 + [99]))
     known = table(spark, "key int, value int", (None, -1), *[(key, key * 10) for key in range(10)])
-    assert [value for _, _, value in rows_of(join_lookup(rows, known, ["key"]), "id")] == [None] * 20 + [10] * 20 + [None]
+    assert [row[-1] for row in rows_of(join_lookup(rows, known, ["key"]), "id")] == [None] * 20 + [10] * 20 + [None]
 
 
 def test_table_aggregates_reach_every_row(spark):
