@@ -33,7 +33,8 @@ class OneHot(Learner):
 
     def _fit(self, rows: DataFrame) -> OneHotModel:
         columns = string_columns(rows) if self.columns is None else self.columns
-        found = category_cells(rows, columns).dropna().distinct().limit(self.max_flags + 1).collect()
+        values = category_cells(rows, columns).dropna().distinct()
+        found = values.limit(self.max_flags + 1).collect() if columns else []
         if len(found) > self.max_flags:
             raise ValueError(f"The columns {list(columns)} hold more than {self.max_flags} values")
         levels: dict[str, list[str]] = {column: [] for column in columns}
@@ -41,7 +42,7 @@ class OneHot(Learner):
             if not (self.null_flag and value == NULL_LEVEL):
                 levels[column].append(value)
         last = [NULL_LEVEL] if self.null_flag else []
-        return OneHotModel({column: values + last for column, values in levels.items()}, self.null_flag)
+        return OneHotModel({column: own + last for column, own in levels.items()}, self.null_flag)
 
 
 @dataclass(eq=False)

@@ -6,7 +6,10 @@ rows, and `null_inputs`, the null cells in them.
 One aggregation with hundreds of aggregates is too wide for Spark's generated code. So each row is cut into lanes
 of a few inputs, and the same narrow aggregation serves every lane. Category flags are never written out per row:
 a row counts towards the one flag it sets, and the flag's statistics follow from that count. Lanes combine before
-the shuffle, so a key's share of the rows does not matter.
+any shuffle, so a key's share of the rows does not matter.
+
+They combine only where a key's rows meet in a task, though, and a lane's state is larger than a row. Rows that lie
+in order of arrival should therefore go through `HeavyGroups.gather` first.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import number, once
 from riskloom.operators import matrix
+from riskloom.runtime import shuffle_partitions
 
 LANE_WIDTH = 5
 
@@ -50,10 +54,8 @@ def roll_up(
     Nulls are skipped. Without values the sum is 0 and the rest null, and the sample variance needs two values.
     """
     is_flag = F.col("lane") >= 0
-    # A key has each lane once, so there is nothing to combine before this second shuffle. Its partitions are not
-    # left to be merged by size, because they grow many times over when the flags are spelt out.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = _aggregate_lanes(rows, key, columns, flags_set).repartition(partitions, key)
+    # A key has each lane once, so there is nothing to combine before its lanes are brought together.
+    lanes = _aggregate_lanes(rows, key, columns, flags_set).repartition(shuffle_partitions(rows.sparkSession), key)
     per_key = lanes.groupBy(key).agg(
         F.max("rows").alias("row_count"),
         (F.max("rows") * len(columns) - F.sum("known")).alias("null_inputs"),

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.aggregates import sort_key
 from riskloom.functions.names import as_column
 from riskloom.operators.search import with_count_below
-from riskloom.runtime import local_table, settle
+from riskloom.runtime import local_table, settle, shuffle_partitions
 
 BLOCK_ROWS_SETTING = "spark.riskloom.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
+DEFAULT_BLOCK_ROWS = 60_000
 MAX_HEAVY_GROUPS = 4096
 MAX_BLOCKS = 8192
-PROBES_PER_BLOCK = 32
+PROBES_PER_BLOCK = 64
 MAX_BROADCAST_ROWS = 10_000
 
 # The block of every row outside the heavy groups.
@@ -81,6 +81,16 @@ class HeavyGroups:
         copies = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
+    def gather(self, rows: DataFrame) -> list[DataFrame]:
+        """Parts of `rows` to aggregate one by one, for aggregates whose state is much larger than a row.
+
+        Light groups are brought together in one task each, and so need no further shuffle. The rows of heavy groups
+        stay where they are: there are so few such groups that they combine almost entirely before their shuffle.
+        """
+        light = rows.where(~self.holds_row()) if self else rows
+        together = light.repartition(shuffle_partitions(rows.sparkSession), *self.keys)
+        return [together, rows.where(self.holds_row())] if self else [together]
+
 
 def join_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str] | None = None

@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame
 
 from riskloom.learning.one_hot import OneHot
 from riskloom.operators.cleaning import null_non_finite
+from riskloom.operators.combining import stack
 from riskloom.operators.rollup import roll_up
+from riskloom.operators.skew import HeavyGroups
 from riskloom.sources.schemas import APPLICANT, ROW_ORDER, numeric_attributes, string_attributes
 
 # The order of a loan's monthly reports: within a month, a later arrival restates an earlier one.
 MONTH_ORDER = ["months_balance", ROW_ORDER]
 
 
-def roll_up_attributes(records: DataFrame, categories_from: DataFrame | None = None) -> DataFrame:
+def roll_up_attributes(records: DataFrame, source: DataFrame | None = None, row_id: str | None = None) -> DataFrame:
     """Roll every numeric attribute, and a flag for every value of every category, up to the applicant.
 
-    `categories_from` is a table with the same category values that is cheaper to scan than `records`.
+    `source` is a table with the same ids and categories that is cheaper to scan than `records`. Give a `row_id` if
+    an applicant's records may lie scattered, to have them gathered first. Records that a window has just grouped
+    by loan combine well as they are.
     """
-    numbers, categories = numeric_attributes(records), string_attributes(records)
+    source = records if source is None else source
+    flags = OneHot(string_attributes(records)).fit(source)
     finite_records = null_non_finite(records)
-    if not categories:
-        return roll_up(finite_records, APPLICANT, numbers)
-    flags = OneHot(categories).fit(records if categories_from is None else categories_from)
-    return roll_up(finite_records, APPLICANT, numbers, flags.flag_names, flags.flags_set())
+    parts = HeavyGroups.find(source, [APPLICANT], [row_id]).gather(finite_records) if row_id else [finite_records]
+    numbers = numeric_attributes(records)
+    return stack(roll_up(part, APPLICANT, numbers, flags.flag_names, flags.flags_set()) for part in parts)

@@ -17,8 +17,8 @@ from riskloom.operators.quantiles import feature_frequencies
 from riskloom.operators.rollup import to_candidates
 from riskloom.operators.windows import group_sum, with_window_features
 from riskloom.plans.history import MONTH_ORDER, roll_up_attributes
-from riskloom.runtime import materialize
-from riskloom.sources.schemas import APPLICANT, LABEL, LOAN, attributes, numeric_attributes
+from riskloom.runtime import materialize, run_together
+from riskloom.sources.schemas import APPLICANT, LABEL, LOAN, ROW_ORDER, attributes, numeric_attributes
 
 LOAN_KEYS = [APPLICANT, LOAN]
 OVERDUE_RATIOS = {"overdue_ratio": "sk_dpd", "overdue_def_ratio": "sk_dpd_def"}
@@ -69,10 +69,12 @@ def latest_snapshot(reports: DataFrame) -> DataFrame:
 def rollups(pos: DataFrame) -> dict[str, DataFrame]:
     """The rollup of all monthly reports, `pos`, and that of each loan's latest state, `pos_filter`."""
     months = with_month_features(pos)
-    return {
-        "pos": roll_up_attributes(months, categories_from=pos),
-        "pos_filter": roll_up_attributes(latest_snapshot(months)),
-    }
+    monthly, latest = run_together(
+        pos.sparkSession,
+        lambda: roll_up_attributes(months, source=pos, row_id=ROW_ORDER),
+        lambda: roll_up_attributes(latest_snapshot(months)),
+    )
+    return {"pos": monthly, "pos_filter": latest}
 
 
 def candidates(pos: DataFrame) -> DataFrame:

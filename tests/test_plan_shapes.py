@@ -29,7 +29,7 @@ def operators(plan):
         (histories.previous_ratios, 0),
         (histories.card_month_features, 1),
         (histories.installment_loan_statistics, 1),
-        (histories.previous_rollup, 2),
+        (histories.previous_rollup, 1),
         (histories.card_rollup, 3),
         (applications.assemble_features, 6),
     ],
