@@ -26,7 +26,7 @@ _COST_PER_BIN = 1e-12
 # The arrays after `cuts` have an element for the nulls first, and then one per bin.
 FEATURE_SCHEMA = """feature string, cuts array<double>, n array<long>, events array<long>, woe array<double>,
     iv array<double>, encoded_iv double, varies boolean"""
-FEATURE_WITHOUT_ROWS = dict(cuts=[], n=[0], events=[0], woe=[0.0], iv=[0.0], encoded_iv=0.0, varies=False)
+FEATURE_WITHOUT_ROWS = dict(cuts=[], n=[0, 0], events=[0, 0], woe=[0, 0], iv=[0.0, 0.0], encoded_iv=0.0, varies=False)
 
 
 def fit_feature(histogram: pd.DataFrame, min_share: float, trend: str, missing_woe: float) -> pd.DataFrame:
@@ -75,7 +75,7 @@ class BinSearch:
         sizes, defaults = _run_totals(n), _run_totals(events)
         allowed = sizes >= min_rows
         if not (allowed[0] & allowed[:, -1]).any():
-            return [0][: len(n)]
+            return [0]
 
         gains = np.where(allowed, self.evidence(sizes, defaults)[1] - _COST_PER_BIN, -np.inf)
         rates = defaults / np.maximum(sizes, 1)
@@ -95,8 +95,8 @@ class BinSearch:
 
 
 def merge(counts: np.ndarray, starts: list[int]) -> np.ndarray:
-    """Counts per bin from counts per pre-bin."""
-    return np.add.reduceat(counts, starts) if starts else counts
+    """Counts per bin from counts per pre-bin. Without pre-bins there is one empty bin."""
+    return np.add.reduceat(np.append(counts, 0), starts)
 
 
 def _cut_between(below: float, above: float) -> float:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import constant, count_below
 from riskloom.learning import bin_search, prebins
-from riskloom.operators.categories import MAX_INLINE_CATEGORIES, with_category_values
 from riskloom.learning.stages import FeatureSubset, Fitted, Learner
 from riskloom.operators import matrix
+from riskloom.operators.categories import MAX_INLINE_CATEGORIES, with_category_values
 from riskloom.runtime import local_table, settle, ship_with_tasks
 
 ENCODED_SUFFIX = "_binned"
@@ -121,7 +121,8 @@ class BinningModel(Fitted):
         """A row per column and bin that lists its `categories`: a report for vocabularies one can read."""
         members = self.category_table().groupBy("feature", "bin").agg(F.collect_list("category").alias("members"))
         listed = F.coalesce(F.sort_array("members"), constant([], "array<string>")).alias("categories")
-        table = self._table(spark, self.categorical).join(members, ["feature", "bin"], "left")
+        table = self._table(spark, self.categorical).where(f"bin = {NULL_BIN} OR n > 0")
+        table = table.join(members, ["feature", "bin"], "left")
         return table.select("feature", "bin", listed, "n", "events", "woe", "iv")
 
     def encode(self, features: DataFrame, keep_raw: Sequence[str] = ()) -> DataFrame:

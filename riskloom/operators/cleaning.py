@@ -88,6 +88,12 @@ def narrowest_integer_types(frame: DataFrame) -> DataFrame:
     return ranges.withColumn("narrow_type", F.coalesce(*fitting, declared[F.col("feature")]))
 
 
+def narrow_integers(frame: DataFrame, report: DataFrame | None = None) -> DataFrame:
+    """Cast the integer columns to their `narrowest_integer_types`, which may be passed as `report`."""
+    report = narrowest_integer_types(frame) if report is None else report
+    return cast_columns(frame, dict(report.select("feature", "narrow_type").collect()))
+
+
 def narrow_doubles(frame: DataFrame) -> DataFrame:
     """Store doubles as floats wherever their range allows. This keeps about seven significant digits."""
     peaks = column_statistics(null_nans(frame), columns_of_type(frame, DoubleType), {"peak": "max(abs({x}))"})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from riskloom.functions import scalar
+from riskloom.functions.names import as_column
 from riskloom.functions.scalar import ratio
 from riskloom.operators import matrix
 from riskloom.operators.cleaning import null_future_days, null_non_finite, null_placeholders
@@ -25,8 +26,13 @@ PEER_GROUP = ["organization_type", "name_education_type"]
 
 
 def stack_applications(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Both tables in one, told apart by `is_train`. Test rows have a null label."""
-    stacked = stack_tagged({1: train, 0: test.drop(LABEL)}, IS_TRAIN)
+    """Both tables in one, told apart by `is_train`. Test rows have a null label, and the types of train rows.
+
+    The types can differ where they were inferred from CSV, as for a text column that is empty in the test file.
+    """
+    types = dict(train.dtypes)
+    retyped = {name: as_column(name).try_cast(types[name]) for name, own in test.dtypes if types.get(name, own) != own}
+    stacked = stack_tagged({1: train, 0: test.withColumns(retyped).drop(LABEL)}, IS_TRAIN)
     return keep_columns(stacked, [APPLICANT, IS_TRAIN, LABEL, *attributes(stacked)])
 
 

@@ -24,7 +24,7 @@ from riskloom.queries.inputs import (
     history_summaries,
     train_matrix,
 )
-from riskloom.runtime import materialize, run_concurrently, scratch_folder
+from riskloom.runtime import materialize, run_concurrently, scratch_folder, settle
 from riskloom.sources.extracts import read_extract, read_labels
 from riskloom.sources.schemas import APPLICANT, LABEL, attributes, numeric_attributes, string_attributes
 from riskloom.sources.tables import Table
@@ -54,7 +54,7 @@ def drop_missing(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     def thin(name: str) -> DataFrame:
         table = read_extract(spark, data_dir, name)
-        report = materialize(filters.missing_filter(table, attributes(table), MAX_MISSING_SHARE))
+        report = settle(filters.missing_filter(table, attributes(table), MAX_MISSING_SHARE), len(table.columns))
         Table(spark, folder, f"{name}_thinned").write(filters.drop_rejected(table, report))
         return report
 

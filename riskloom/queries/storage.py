@@ -13,13 +13,13 @@ from riskloom.functions.scalar import finite
 from riskloom.jobs.ingest import ingest_applications
 from riskloom.operators import matrix
 from riskloom.operators.categories import category_cells
-from riskloom.operators.cleaning import narrowest_integer_types
-from riskloom.operators.columns import affix_columns, cast_columns
+from riskloom.operators.cleaning import narrow_integers, narrowest_integer_types
+from riskloom.operators.columns import affix_columns
 from riskloom.operators.combining import stack, stack_tagged
 from riskloom.plans import installments, previous
 from riskloom.plans.screening import HISTORY_PREFIXES
 from riskloom.queries.inputs import BUREAU, CARD, PAYMENTS, POS, PREVIOUS, TRAIN
-from riskloom.runtime import materialize, run_concurrently, scratch_folder
+from riskloom.runtime import materialize, run_concurrently, scratch_folder, settle
 from riskloom.sources.csv_lines import infer_column_types
 from riskloom.sources.extracts import read_extract, read_extracts
 from riskloom.sources.schemas import APPLICANT, LOAN, ROW_ORDER, string_attributes
@@ -66,9 +66,8 @@ def narrow_types(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     def narrow(name: str) -> DataFrame:
         table = read_extract(spark, data_dir, name)
-        report = materialize(narrowest_integer_types(table))
-        types = dict(report.select("feature", "narrow_type").collect())
-        Table(spark, folder, f"{name}_narrow").write(cast_columns(table, types))
+        report = settle(narrowest_integer_types(table), len(table.columns))
+        Table(spark, folder, f"{name}_narrow").write(narrow_integers(table, report))
         return report.withColumnRenamed("feature", "column_name")
 
     return stack_tagged(dict(zip(names, run_concurrently(spark, narrow, names))), "table_name")

@@ -41,6 +41,8 @@ def test_a_narrow_type_contains_the_range_strictly(spark):
     frame = table(spark, schema, (0, 0, None, -(2**31), 2**63 - 1, 1.0), (126, 127, None, 0, 0, 2.0))
     found = by_feature(cleaning.narrowest_integer_types(frame), "narrow_type")
     assert found == {"a": "tinyint", "b": "smallint", "c": "int", "d": "bigint", "e": "bigint"}
+    narrow = cleaning.narrow_integers(frame)
+    assert (dict(narrow.dtypes), rows_of(narrow)) == (found | {"f": "double"}, rows_of(frame))
 
 
 def test_doubles_narrow_only_within_the_range_of_floats(spark):

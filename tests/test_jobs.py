@@ -13,7 +13,7 @@ from riskloom.jobs.features import FEATURE_JOBS
 from riskloom.learning.binning import ENCODED_SUFFIX
 from riskloom.learning.trees import BoostSplitSelector
 from riskloom.operators import matrix
-from riskloom.plans import scoring
+from riskloom.plans import application, scoring
 from riskloom.queries import applications_sql, histories_sql, loans, loans_sql, whole_jobs
 from riskloom.queries.models_sql import AUC_GINI
 from riskloom.sources.extracts import read_extract
@@ -92,6 +92,12 @@ def test_application_features_are_filled_or_encoded(spark, rough_dir, rough_db):
             np.testing.assert_allclose(found[name], raw.astype(float).fillna(raw[1].mean()), rtol=1e-9, err_msg=name)
 
 
+def test_test_applications_take_the_types_of_train_applications(spark):
+    train = table(spark, "sk_id_curr int, target int, kind string", (1, 0, "a"))
+    test = table(spark, "sk_id_curr int, kind double", (2, None))
+    assert rows_of(application.stack_applications(train, test)) == [(1, 1, 0, "a"), (2, 0, None, None)]
+
+
 def test_feature_tables_are_joined_with_clean_and_distinct_names(spark):
     def features(names, *values):
         row = table(spark, "sk_id_curr int, a double, b double", (1, *values)).toDF("sk_id_curr", *names)
