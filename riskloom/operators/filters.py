@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import aggregates
@@ -28,9 +28,10 @@ def drop_rejected(frame: DataFrame, report: DataFrame) -> DataFrame:
 
 def top_features(report: DataFrame, score: Column, count: int, rank_name: str = "rank") -> DataFrame:
     """The `count` features of highest score, ties going by name, with their rank from 1."""
-    order = [score.desc(), F.col("feature")]
-    best = report.orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank_name), "*")
+    line = F.struct((-score).alias("_order"), "feature", *report.drop("feature").columns)
+    best = report.where(score.isNotNull()).select(line.alias("line")).orderBy("line").limit(count)
+    ranked = best.agg(F.sort_array(F.collect_list("line")).alias("lines")).select(F.posexplode("lines"))
+    return ranked.select((F.col("pos") + 1).alias(rank_name), "col.*").drop("_order")
 
 
 def constant_filter(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

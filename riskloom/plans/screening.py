@@ -13,6 +13,7 @@ from riskloom.operators.cleaning import null_non_finite
 from riskloom.operators.combining import align_by_key
 from riskloom.plans.application import role_columns
 from riskloom.plans.selection import APPLICATION_PREFIX
+from riskloom.runtime import run_concurrently
 from riskloom.sources.schemas import APPLICANT, LABEL, attributes, numeric_attributes
 
 # The extracts that link to an applicant, with the prefix of their features.
@@ -27,13 +28,15 @@ HISTORY_PREFIXES = {
 
 def history_summaries(histories: Mapping[str, DataFrame], statistics: Sequence[str] = ("mean",)) -> list[DataFrame]:
     """For each history, a matrix of `{prefix}count` and `{prefix}{attribute}_{statistic}` per applicant."""
-    summaries = []
-    for name, prefix in HISTORY_PREFIXES.items():
-        spec = {APPLICANT: ["size"], **dict.fromkeys(numeric_attributes(histories[name]), statistics)}
-        summary = aggregate_by_spec(null_non_finite(histories[name]), [APPLICANT], spec, prefix)
+
+    def summarize(name: str) -> DataFrame:
+        history, prefix = histories[name], HISTORY_PREFIXES[name]
+        spec = {APPLICANT: ["size"], **dict.fromkeys(numeric_attributes(history), statistics)}
+        summary = aggregate_by_spec(null_non_finite(history), [APPLICANT], spec, prefix)
         summary = summary.withColumnRenamed(f"{prefix}{APPLICANT}_size", f"{prefix}count")
-        summaries.append(matrix.pack(summary, attributes(summary)))
-    return summaries
+        return matrix.pack(summary, attributes(summary))
+
+    return run_concurrently(histories["bureau"].sparkSession, summarize, HISTORY_PREFIXES)
 
 
 def assemble(applications: DataFrame, summaries: Sequence[DataFrame]) -> DataFrame:

@@ -36,13 +36,12 @@ class Selection:
     candidates: int
 
 
-def select_history_features(candidates: DataFrame, labels: DataFrame, keep: Keep, missing_woe: float) -> Selection:
-    """Only labelled applicants shape bins and selection, but every applicant gets the features.
+def select_history_features(candidates: DataFrame, keep: Keep, missing_woe: float) -> Selection:
+    """Only applicants whose label is known shape bins and selection, but every applicant gets the features.
 
     When both forms compete, candidates with a single value among the labelled applicants are dropped first.
     """
-    candidates = candidates.select(APPLICANT, matrix.FEATURES)
-    model = OptimalBinning(LABEL, missing_woe=missing_woe).fit(candidates.join(labels, APPLICANT))
+    model = OptimalBinning(LABEL, missing_woe=missing_woe).fit(candidates)
     if keep is Keep.RAW_AND_ENCODED:
         names = list(filter(model.varies, model.numeric))
         raw, encoded = {name: model.iv(name) for name in names}, _encoded_ivs(model, names)
@@ -53,7 +52,8 @@ def select_history_features(candidates: DataFrame, labels: DataFrame, keep: Keep
 
     kept_raw, kept_encoded = _predictive(raw), _predictive(encoded)
     features = model.only(list(kept_encoded)).encode(candidates, keep_raw=list(kept_raw))
-    return Selection(features, kept_raw | _with_suffix(kept_encoded), len(raw) + len(encoded))
+    iv = kept_raw | _with_suffix(kept_encoded)
+    return Selection(features.select(APPLICANT, matrix.FEATURES), iv, len(raw) + len(encoded))
 
 
 def select_application_features(candidates: DataFrame) -> Selection:

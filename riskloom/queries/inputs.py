@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.combining import stack_tagged
 from riskloom.plans import screening
 from riskloom.plans.application import stack_applications
-from riskloom.runtime import materialize, run_concurrently
+from riskloom.runtime import materialize, run_concurrently, spread
 from riskloom.sources.extracts import read_extract, read_extracts
 
 TRAIN, TEST = "application_train", "application_test"
@@ -29,7 +29,8 @@ def history_summaries(spark: SparkSession, data_dir: str, statistics: Sequence[s
 
 def train_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows of the screening matrix, stored for learners that pass over them more than once."""
-    return materialize(screening.assemble(read_extract(spark, data_dir, TRAIN), history_summaries(spark, data_dir)))
+    train = spread(read_extract(spark, data_dir, TRAIN))
+    return materialize(screening.assemble(train, history_summaries(spark, data_dir)))
 
 
 def for_each_extract(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.combining import stack_tagged
+from riskloom.operators.skew import HeavyGroups
 from riskloom.sources import files
 
 _FOLDER_NAME = re.compile(r"(?P<number>[0-9]{10})-(?P<kind>snapshot|changes)-(?P<label>[\w.-]+)", re.ASCII)
@@ -50,12 +51,14 @@ class UpsertTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or `only` those that match a row of the given frame, which has some of the keys."""
-        versions = [self.spark.read.parquet(write.path) for write in self._current()]
-        if not versions:
+        current = self._current()
+        if not current:
             raise FileNotFoundError(f"No table has been written to {self.folder}")
-        if only is not None:
-            versions = [rows.join(only, only.columns, "left_semi") for rows in versions]
-        return self._overlay(*versions)
+        snapshot = self.spark.read.parquet(current[0].path)
+        versions = [snapshot, *[self.spark.read.schema(snapshot.schema).parquet(write.path) for write in current[1:]]]
+        if len(versions) == 1:
+            return self._matching(snapshot, only)
+        return self._latest(self._matching(_numbered(versions), only))
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Store `rows`, one per key, unless a batch with this label is stored already."""
@@ -68,15 +71,21 @@ class UpsertTable:
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, dots, dashes and underscores: {label!r}")
         if current and is_snapshot:
-            rows = self._overlay(self.read(), rows)
+            rows = self._latest(_numbered([self.read(), rows]))
         rows.write.parquet(files.join(self.folder, name))
 
-    def _overlay(self, snapshot: DataFrame, *changes: DataFrame) -> DataFrame:
-        if not changes:
-            return snapshot
-        versions = stack_tagged(dict(enumerate([snapshot, *changes])), "_version")
-        values = F.struct(*[name for name in snapshot.columns if name not in self.keys])
-        return versions.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("_row")).select(*self.keys, "_row.*")
+    def _matching(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
+        if only is None:
+            return rows
+        other_keys = [key for key in self.keys if key not in only.columns]
+        if not other_keys:
+            return rows.join(only, only.columns, "left_semi")
+        # A part of the key, such as the applicant of a credit, may be shared by any number of rows.
+        return HeavyGroups.find(rows, only.columns, other_keys).join(rows, only.distinct(), "left_semi")
+
+    def _latest(self, numbered: DataFrame) -> DataFrame:
+        values = F.struct(*numbered.drop("_version", *self.keys).columns)
+        return numbered.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("_row")).select(*self.keys, "_row.*")
 
     def _paths_of(self, label: str) -> list[str]:
         attempts = [write.path for write in self._writes() if write.label == label]
@@ -98,3 +107,7 @@ class UpsertTable:
             _Write(files.join(self.folder, match[0]), int(match["number"]), match["kind"] == "snapshot", match["label"])
             for match in matches
         ]
+
+
+def _numbered(versions: Sequence[DataFrame]) -> DataFrame:
+    return stack_tagged(dict(enumerate(versions)), "_version")

@@ -158,6 +158,14 @@ def test_upserts_replace_insert_and_keep_across_snapshots(spark, tmp_path):
     assert rows_of(stored.read(only=table(spark, "key int", (3,), (3,), (4,)))) == [(3, "c")]
 
 
+def test_rows_can_be_looked_up_by_a_frequent_part_of_their_key(spark, tmp_path, any_block_size):
+    stored = UpsertTable(spark, str(tmp_path), ["owner", "id"])
+    stored.upsert(spark.range(40).selectExpr("int(id < 30) AS owner", "id", "1 AS value"), "first")
+    stored.upsert(table(spark, "owner int, id long, value int", (1, 0, 2), (0, 39, 2)), "second")
+    found = rows_of(stored.read(only=table(spark, "owner int", (1,), (1,))), "id")
+    assert found == [(1, number, 1 if number else 2) for number in range(30)]
+
+
 def test_a_failed_or_uncommitted_upsert_leaves_the_table_readable(spark, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), ["id"])
     stored.upsert(spark.range(2).withColumn("value", F.lit(1)), "first")
