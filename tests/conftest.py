@@ -8,7 +8,7 @@ import pytest
 from riskloom.operators.skew import BLOCK_ROWS_SETTING
 from riskloom.runtime import build_session
 from tests.rough_data import write_rough_copy
-from tests.support import connect, session_settings
+from tests.support import LIKE_A_CLUSTER, connect, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -74,11 +74,5 @@ def rough_db(rough_dir):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Makes small tables take the paths of large ones: split groups, shuffled joins and many partitions."""
-    settings = {
-        BLOCK_ROWS_SETTING: 20,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LIKE_A_CLUSTER):
         yield

@@ -9,11 +9,19 @@ import pandas as pd
 import pyarrow as pa
 
 from riskloom.operators import matrix
+from riskloom.operators.skew import BLOCK_ROWS_SETTING
 from riskloom.runtime import local_table
 from riskloom.sources.schemas import EXTRACTS
 
 NAN, INF = float("nan"), float("inf")
 
+# Makes small tables take the paths of large ones: split groups, shuffled joins and many partitions.
+LIKE_A_CLUSTER = {
+    BLOCK_ROWS_SETTING: 20,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def connect(data_dir):
     """DuckDB with a view for every extract in the folder."""
