@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from riskloom.jobs import features
 from riskloom.queries import applications, histories, loans, profiles, summaries
+from riskloom.sources.extracts import read_extracts, read_labels
 from tests.support import session_settings
 
 
@@ -38,6 +40,17 @@ def test_number_of_shuffles(plan_of, query, shuffles):
     assert operators(plan_of(query)).count("Exchange") == shuffles
 
 
+@pytest.mark.parametrize("job", [features.CARD, features.PREVIOUS], ids=lambda job: job.name)
+def test_labels_join_a_rollup_without_shuffling_it_again(plan_of, any_block_size, job):
+    def rolled_up(spark, folder):
+        return job.candidates(*read_extracts(spark, folder, *job.extracts).values())
+
+    def labelled(spark, folder):
+        return rolled_up(spark, folder).join(read_labels(spark, folder), "sk_id_curr", "left")
+
+    assert operators(plan_of(labelled)).count("Exchange") == operators(plan_of(rolled_up)).count("Exchange") + 1
+
+
 def test_all_features_of_a_loan_share_one_sort_and_window(plan_of):
     found = operators(plan_of(histories.installment_rollup))
     assert (found.count("Sort"), found.count("Window")) == (1, 1)
