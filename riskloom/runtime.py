@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from types import ModuleType
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -31,6 +32,7 @@ MAX_CONCURRENT_JOBS = 8
 BYTES_WORTH_SPREADING = range(1 << 20, 32 << 20)
 
 _shared_folder_lock = threading.Lock()
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -83,9 +85,17 @@ def spread(extract: DataFrame) -> DataFrame:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a scratch table, which outlives any executor and cuts the lineage."""
     spark = frame.sparkSession
-    path = files.join(scratch_folder(spark, "step"), "rows")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    frame.write.parquet(files.join(folder, "rows"))
+    table = spark.read.schema(frame.schema).parquet(files.join(folder, "rows"))
+    _own_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Give back the space of tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        files.remove(table.sparkSession, _own_folders.pop(table))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -54,6 +54,13 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this application has made."""
+    system, location = _locate(spark, own_folder)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
