@@ -50,6 +50,16 @@ def list_lengths(lists: pa.ListArray) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+def byte_lengths(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy()
+
+
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and how many each has. A null text has none."""
+    joined = pc.binary_join(lists_of(texts.cast(pa.binary()).fill_null(b""), [len(texts)]), b"")
+    return np.frombuffer(joined[0].as_buffer(), np.uint8), byte_lengths(texts)
+
+
 def slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices that each cost at most `budget`, or hold a single row that costs more."""
     spent, start = offsets_of(costs), 0
@@ -61,7 +71,7 @@ def slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, budget: int = CHUNK_BYTES, row_bytes: int = 0) -> Iterator[slice]:
     """Slices of about `budget` bytes of whole texts, counting `row_bytes` more for each."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + row_bytes, budget)
+    return slices(byte_lengths(texts) + row_bytes, budget)
 
 
 def text_chunks(arrays: Iterable[pa.Array], budget: int = CHUNK_BYTES, row_bytes: int = 0) -> Iterator[pa.Array]:

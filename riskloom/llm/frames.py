@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import as_column
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def row_key(id_column: str, text_column: str) -> Column:
     """Tells documents apart even if their ids repeat or are null. Only repeated rows share it, and it is never null."""
@@ -53,3 +56,23 @@ def map_arrays(kernel: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], value
         return kernel(arrays)
 
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
+
+
+def top_per_query(hits: DataFrame, k: int) -> DataFrame:
+    """The `k` highest of each `query_id`'s `score`s with their `rank`; ties go to the smaller `id`.
+
+    Spark cuts each task's hits down to `k` per query before it shuffles them.
+    """
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each step free its shuffle files when its table is written, and not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)

@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm import line_dedup, mixing, simhash, url_filter
+from riskloom.llm import (
+    bm25,
+    bpe,
+    html_text,
+    line_dedup,
+    mixing,
+    neighbours,
+    quality,
+    simhash,
+    substring_dedup,
+    url_filter,
+)
 from riskloom.llm.frames import with_fields
 from riskloom.runtime import local_table, materialize
 from riskloom.sources import files
 
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# A search takes as its queries the rows whose id is a multiple of this.
+QUERY_EVERY = 20
 # The crawl's URL policy, as (host, path, verdict).
 URL_RULES = [
     ("com", "/", "allow"),
@@ -24,18 +41,62 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
 
+def is_held_out() -> Column:
+    """The third of the documents whose labels the quality model never sees."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def quality_model(docs: DataFrame, folder: str) -> quality.QualityModel:
+    return quality.fit_quality(docs, read_table(docs.sparkSession, folder, "labels").where(~is_held_out()))
+
+
+def multilingual_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabulary:
+    """The folder defaults to the one that the environment variable TOKENIZER_DIR names."""
+    return bpe.Vocabulary.read(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """The sources in order of code points, null last, with the weights 1, 2, 3, 1 and so on."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     return docs.select("source").distinct().withColumn("weight", (place - 1) % 3 + 1)
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, and whether its label was held out of the fit."""
+    docs = read_table(spark, folder, "documents")
+    scored = quality.score_quality(docs, quality_model(docs, folder))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses if every run of twenty words may occur only once, and a digest of what it keeps."""
+    cut = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "removed_spans")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches by BM25, itself included, for the whole text of every twentieth document."""
+    docs = read_table(spark, folder, "documents")
+    return bm25.search(bm25.build_index(docs), docs.where(F.col("doc_id") % QUERY_EVERY == 0), id_column="doc_id")
+
+
 def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that ten or more sources share."""
     cleaned = line_dedup.remove_boilerplate(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_removed_lines")
 
 
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, with digests of their ids and of the bytes that they decode to."""
+    coded = bpe.round_trip(read_table(spark, folder, "documents"), multilingual_vocabulary())
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the crawl's policy allows each page, and by which rule."""
     rules = local_table(spark, URL_RULES, url_filter.RULE_SCHEMA)
@@ -52,7 +113,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest other embeddings found for every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash in hex, and the smallest id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article on every page, without the menus, adverts and other furniture around it."""
+    tree = html_text.fit_block_tree(html_text.example_pages(spark))
+    extracted = html_text.extract_main_text(read_table(spark, folder, "pages"), tree)
+    return extracted.select("page_id", "url", "text", "n_chars")

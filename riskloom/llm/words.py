@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from riskloom.llm.arrays import list_lengths, lists_of, ranges
+from riskloom.llm.arrays import list_lengths, lists_of, offsets_of, ranges
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -49,9 +49,21 @@ class Words(NamedTuple):
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
-    def spellings(self) -> list[bytes]:
-        return self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    def tally(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each distinct code with each text that has it, in that order, and how often the text has it."""
+        pairs, counts = np.unique(self.codes.astype(np.int64) << 32 | self.owners(), return_counts=True)
+        return pairs >> 32, pairs.astype(np.uint32), counts
 
     def vocabulary_hashes(self) -> np.ndarray:
         """Unlike codes, these are the same in every task."""
-        return np.fromiter(map(xxh64_intdigest, self.spellings()), np.uint64, len(self.vocabulary))
+        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(spellings))
+
+
+def search_terms(texts: pa.Array) -> Words:
+    """The runs of letters, marks and digits in each text, in lower case. Only distinct words have to be taken apart."""
+    words = Words.of(texts)
+    parts = Words.of(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", " "))
+    terms = lists_of(parts.codes, parts.lengths).take(words.codes)
+    lengths = np.diff(terms.offsets.to_numpy()[offsets_of(words.lengths)])
+    return Words(terms.flatten().to_numpy(), parts.vocabulary, lengths)
