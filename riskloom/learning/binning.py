@@ -57,7 +57,8 @@ class OptimalBinning(Learner):
         histograms = prebins.numeric_histograms(labelled, self.label, self.max_prebins)
         categories = None
         if self.categorical:
-            categories = settle(prebins.category_prebins(labelled, self.categorical, self.label), MAX_INLINE_CATEGORIES)
+            categories = prebins.category_prebins(labelled, self.categorical, self.label, self.min_share)
+            categories = settle(categories, MAX_INLINE_CATEGORIES)
             histograms = histograms.unionByName(prebins.category_histograms(categories))
 
         names = [*numeric, *self.categorical]

@@ -1,64 +1,86 @@
 """The Spark side of supervised binning: reducing every feature to a short, exactly counted histogram.
 
 A histogram has a row per `feature` and `prebin`, null for missing values, with its `n` rows, the `events` among
-them, and its `lowest` and `highest` value.
+them, and its `lowest` and `highest` value. Pre-bins follow from exact counts alone, so they are the same however the
+rows are stored, ordered or partitioned.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import matrix
 from riskloom.operators.categories import MAX_INLINE_CATEGORIES, category_outcomes
-from riskloom.operators.quantiles import SKETCH_ACCURACY
-from riskloom.operators.search import with_count_below
 from riskloom.operators.windows import RunningSum, WholeGroup, with_window_features
 from riskloom.runtime import settle
 
-# Up to this many categories are each their own pre-bin. Beyond it, small ones with similar rates share one.
-CATEGORY_PREBINS = 200
-
+# Values are first counted in buckets on a logarithmic scale, of this many per power of e.
+BUCKETS_PER_POWER = 64
+# A bucket that holds a quantile is cut into so many, until it has at most one in `RANK_ACCURACY` of the values.
+REFINEMENT = 1024
+RANK_ACCURACY = 2000
+# Keeps the edges of buckets off round numbers, around which float noise gathers.
+EDGE_SHIFT = math.sqrt(2) - 1
 FLOAT_NOISE = 1e-9
 MAX_NOISE_PER_SPREAD = 1e-6
 
+# How finely the ordered categories are cut: by rows, by their number, by powers of a class's count, and by log odds.
+ROW_SLICES, CATEGORY_SLICES, COUNT_FACTOR, STEPS_PER_LOG_ODDS = 150, 100, 1.25, 8
+
 
 def numeric_histograms(features: DataFrame, label: str, parts: int) -> DataFrame:
-    """Histograms of a matrix, cut at the sketched quantiles that divide each feature into `parts`.
+    """Histograms of a matrix, cut at the quantiles that divide each feature into `parts`.
 
-    Every quantile is also a pre-bin by itself, so a frequent value such as 0 can be cut off on either side.
+    Every quantile is also a pre-bin by itself, so a frequent value such as 0 can be cut off on either side. It is
+    narrowed down over at most four passes, but never so far that a cut could fall inside float noise. Only the
+    histograms are collected, which have fewer than `2 * parts` pre-bins each.
+    """
+    cells, value = matrix.cells(features, label), F.col("value")
+    histograms = _pool(_count(cells, _bucket(value), label), parts)
+    while not (wide := histograms.where("too_wide")).isEmpty():
+        ranges = F.broadcast(wide.select("position", _bucket(F.col("lowest")).alias("bucket"), "lowest", "highest"))
+        inside = cells.withColumn("bucket", _bucket(value)).join(ranges, ["position", "bucket"])
+        low, high = F.col("lowest"), F.col("highest")
+        finer = F.struct(low, F.floor((value - low) / (high - low) * REFINEMENT + EDGE_SHIFT))
+        counts = _count(inside.where(value.between(low, high)), finer, label)
+        histograms = _pool(counts.union(histograms.where("NOT too_wide").select(*counts.columns)), parts)
+    return histograms.withColumn("feature", matrix.name_at(matrix.feature_names(features))).drop("position", "too_wide")
+
+
+def category_prebins(rows: DataFrame, columns: Sequence[str], label: str, min_share: float) -> DataFrame:
+    """Each category's `n`, `events` and `prebin`. Pre-bins rise with the default rate, ties going by code point.
+
+    Neighbours share a pre-bin only where no cut between them could matter much. A cut is offered at every step in the
+    rate, where the first and the last bin reach `min_share`, and densely where one class is rare, because a weight
+    of evidence there turns on single rows. However many categories there are, that makes a few hundred pre-bins.
     """
-    cells = matrix.cells(features, label)
-    # The grids are one short row per feature, whatever the number of rows.
-    gridded = cells.join(F.broadcast(_quantile_grids(cells, parts)), "position", "left")
-    placed = with_count_below(gridded, F.col("ends"), "value", "below", parts - 1)
-    prebin = F.expr("if(value IS NULL, NULL, 2 * below + if(value >= get(starts, below), 1, 0)) AS prebin")
-    counts = placed.groupBy("position", prebin).agg(
-        F.count("*").alias("n"),
-        F.count_if(F.col(label) == 1).alias("events"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-    )
-    return counts.withColumn("feature", matrix.name_at(matrix.feature_names(features))).drop("position")
-
-
-def category_prebins(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Each category's `n`, `events` and `prebin`. Pre-bins rise with the default rate, ties going by code point."""
     outcomes = settle(category_outcomes(rows, columns, label), MAX_INLINE_CATEGORIES)
+    known = F.col("category").isNotNull().cast("int")
     places = {
-        "rank": RunningSum(F.lit(1)),
-        "through": RunningSum(F.col("n")),
-        "categories": WholeGroup(F.count("*")),
-        "rows": WholeGroup(F.sum("n")),
+        "rank": RunningSum(known),
+        "through": RunningSum(known * F.col("n")),
+        "events_through": RunningSum(known * F.col("events")),
+        "categories": WholeGroup(F.sum(known)),
+        "all_rows": WholeGroup(F.sum("n")),
+        "known_rows": WholeGroup(F.sum(known * F.col("n"))),
+        "known_events": WholeGroup(F.sum(known * F.col("events"))),
     }
     rated = outcomes.withColumn("rate", F.col("events") / F.col("n"))
     ranked = with_window_features(rated, ["feature"], ["rate", "category"], places)
-    # Adding the slices in which a category starts and ends sets apart every category that crosses a slice's edge.
-    shared = f"(through - n) * {CATEGORY_PREBINS} div rows + through * {CATEGORY_PREBINS} div rows"
-    prebin = F.expr(f"int(if(categories <= {CATEGORY_PREBINS}, rank, {shared}))")
-    return ranked.select(*outcomes.columns, F.when(F.col("category").isNotNull(), prebin).alias("prebin"))
+    # No term ever falls along the order, so their sum changes wherever one of them does. Taking the marks both before
+    # and after a category sets apart every category that crosses one.
+    terms = [
+        f"rank * {CATEGORY_SLICES} div categories",
+        f"floor({STEPS_PER_LOG_ODDS} * ln((rate + 1 / all_rows) / (1 - rate + 1 / all_rows)))",
+        _marks_passed("(through - n)", "(events_through - events)", min_share),
+        _marks_passed("through", "events_through", min_share),
+    ]
+    return ranked.select(*outcomes.columns, F.when(known == 1, F.expr(f"int({' + '.join(terms)})")).alias("prebin"))
 
 
 def category_histograms(categories: DataFrame) -> DataFrame:
@@ -67,16 +89,43 @@ def category_histograms(categories: DataFrame) -> DataFrame:
     return counts.withColumns(dict.fromkeys(["lowest", "highest"], F.col("prebin").cast("double")))
 
 
-def _quantile_grids(cells: DataFrame, parts: int) -> DataFrame:
-    """Per feature, where the narrow range around each quantile `starts` and `ends`.
-
-    Statistics that are equal on paper differ in their last digits. The range takes in that noise, so that no cut
-    falls inside it, but stays tiny against the spread of the feature.
-    """
-    sketch = F.percentile_approx("value", [step / parts for step in range(1, parts)], SKETCH_ACCURACY)
-    known = cells.dropna(subset="value")
-    grids = known.groupBy("position").agg(sketch.alias("grid"), (F.max("value") - F.min("value")).alias("spread"))
-    noise = f"least({FLOAT_NOISE} * greatest(abs(q), 1), {MAX_NOISE_PER_SPREAD} * spread)"
-    return grids.selectExpr(
-        "position", f"transform(grid, q -> q - {noise}) AS starts", f"transform(grid, q -> q + {noise}) AS ends"
+def _bucket(value: Column) -> Column:
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_POWER + EDGE_SHIFT)
+
+
+def _count(cells: DataFrame, bucket: Column, label: str) -> DataFrame:
+    counts = F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("events")
+    extremes = F.min("value").alias("lowest"), F.max("value").alias("highest")
+    return cells.groupBy("position", bucket.alias("bucket")).agg(*counts, *extremes).drop("bucket")
+
+
+def _pool(buckets: DataFrame, parts: int) -> DataFrame:
+    """Merge the buckets between two quantiles, and say which of those that hold a quantile are still `too_wide`."""
+    feature, known = Window.partitionBy("position"), F.when(F.col("lowest").isNotNull(), F.col("n"))
+    through, total = F.sum(known).over(feature.orderBy("lowest")), F.sum(known).over(feature)
+    spread = F.max("highest").over(feature) - F.min("lowest").over(feature)
+    before, after = (f"least({rank} * {parts} div total, {parts - 1})" for rank in ("(through - n)", "through"))
+    noise = f"least({FLOAT_NOISE} * greatest(abs(lowest), 1), {MAX_NOISE_PER_SPREAD} * spread)"
+    pooled = (
+        buckets.withColumns({"through": through, "total": total, "spread": spread})
+        .groupBy("position", F.expr(f"if(lowest IS NULL, NULL, int({before} + {after})) AS prebin"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("events").alias("events"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+            F.expr(
+                f"count_if({before} < {after} AND n * {RANK_ACCURACY} > total AND highest - lowest > {noise}) > 0"
+            ).alias("too_wide"),
+        )
     )
+    return buckets.sparkSession.createDataFrame(pooled.toArrow(), pooled.schema)
+
+
+def _marks_passed(rows: str, events: str, min_share: float) -> str:
+    """SQL for a number that rises whenever the `rows` and `events` so far pass a place that is worth a cut."""
+    part, whole = Fraction(str(min_share)).limit_denominator(10**6).as_integer_ratio()
+    repaid_later = f"(known_rows - known_events - {rows} + {events})"
+    return f"""{rows} * {ROW_SLICES} div known_rows
+        + int({rows} * {whole} >= all_rows * {part}) + int((known_rows - {rows}) * {whole} < all_rows * {part})
+        + ceil(log({COUNT_FACTOR}, 1 + {events})) - ceil(log({COUNT_FACTOR}, 1 + {repaid_later}))"""

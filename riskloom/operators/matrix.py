@@ -77,9 +77,9 @@ def explode_names(names: Sequence[str]) -> Column:
     return F.posexplode(constant(list(names), "array<string>")).alias("position", "feature")
 
 
-def per_feature(matrix: DataFrame, **aggregates: Column) -> dict[str, Row]:
-    """Aggregates of `value` for every feature, in the order of the features, from one pass over the rows."""
-    summary = cells(matrix).groupBy("position").agg(*[value.alias(name) for name, value in aggregates.items()])
+def per_feature(matrix: DataFrame, *keep: str, **aggregates: Column) -> dict[str, Row]:
+    """Aggregates of `value` and the columns in `keep` for every feature in order, from one pass over the rows."""
+    summary = cells(matrix, *keep).groupBy("position").agg(*[value.alias(name) for name, value in aggregates.items()])
     names = feature_names(matrix)
     return {names[row.position]: row for row in sorted(summary.collect())}
 

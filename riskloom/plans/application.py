@@ -12,7 +12,6 @@ from riskloom.operators.cleaning import null_future_days, null_non_finite, null_
 from riskloom.operators.columns import keep_columns
 from riskloom.operators.combining import stack_tagged
 from riskloom.operators.quantiles import with_ratio_to_peer_median
-from riskloom.runtime import spread
 from riskloom.sources.schemas import APPLICANT, IS_TRAIN, LABEL, attributes, numeric_attributes, string_attributes
 
 # What the application form holds in place of an answer.
@@ -97,7 +96,7 @@ def role_columns(applications: DataFrame) -> list[str]:
 def attribute_matrix(applications: DataFrame) -> DataFrame:
     """The numeric attributes as a matrix, beside the id, label and categories."""
     kept = role_columns(applications) + string_attributes(applications)
-    return matrix.pack(spread(applications), numeric_attributes(applications), keep=kept)
+    return matrix.pack(applications, numeric_attributes(applications), keep=kept)
 
 
 def model_inputs(applications: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from types import ModuleType
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -29,7 +30,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
-BYTES_WORTH_SPREADING = range(1 << 20, 32 << 20)
 
 _shared_folder_lock = threading.Lock()
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -41,6 +41,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Naming this number in a repartition keeps Spark from merging partitions that are small but hard work."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -71,17 +87,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def spread(extract: DataFrame) -> DataFrame:
-    """Deal a table of a few smallish files out to all cores, ahead of work that is heavy per row.
-
-    Such a file is read by a single task however many cores are idle. Any other table is returned as it is.
-    """
-    spark, paths = extract.sparkSession, extract.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    size = sum(files.size_of(spark, path) for path in paths) if len(paths) < cores else 0
-    return extract.repartition(cores) if size in BYTES_WORTH_SPREADING else extract
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a scratch table, which outlives any executor and cuts the lineage."""
     spark = frame.sparkSession
@@ -98,12 +103,20 @@ def release(*tables: DataFrame) -> None:
         files.remove(table.sparkSession, _own_folders.pop(table))
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, but every row keeps its partition and its place in it."""
-    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib's iterative learners cut their lineage in the shared folder. They remove those files themselves."""
+    context, folder = spark.sparkContext, shared_folder(spark)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors for a while. What a lost one held is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
 
 
 def settle(frame: DataFrame, max_local_rows: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -26,10 +26,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_of(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file that is named by an escaped URI, as in `DataFrame.inputFiles`."""
-    system, location = _locate(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
