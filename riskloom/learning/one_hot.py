@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import as_column, distinct_names
-from riskloom.functions.scalar import constant, flag
+from riskloom.functions.scalar import flag
 from riskloom.learning.stages import Fitted, Learner
 from riskloom.operators import matrix
-from riskloom.operators.categories import category_cells
+from riskloom.operators.categories import category_cells, with_category_values
 from riskloom.operators.columns import by_position, string_columns
+from riskloom.runtime import local_table
 
 # The level that stands for null; the same text in the data counts as null too.
 NULL_LEVEL = "nan"
@@ -23,26 +24,18 @@ NULL_LEVEL = "nan"
 class OneHot(Learner):
     """Finds the values of `columns`, by default all string columns.
 
-    Every value becomes a feature, so more than `max_flags` of them is an error: such a column wants
-    `OptimalBinning` or `RiskGroups`, which take any number of categories.
+    Every value becomes a feature with a name of its own, however many there are. For a column of free text,
+    `OptimalBinning` or `RiskGroups` give a far narrower table.
     """
 
     columns: Sequence[str] | None = None
     null_flag: bool = True
-    max_flags: int = 10_000
 
     def _fit(self, rows: DataFrame) -> OneHotModel:
-        columns = string_columns(rows) if self.columns is None else self.columns
-        values = category_cells(rows, columns).dropna().distinct()
-        found = values.limit(self.max_flags + 1).collect() if columns else []
-        if len(found) > self.max_flags:
-            raise ValueError(f"The columns {list(columns)} hold more than {self.max_flags} values")
-        levels: dict[str, list[str]] = {column: [] for column in columns}
-        for column, value in sorted(found):
-            if not (self.null_flag and value == NULL_LEVEL):
-                levels[column].append(value)
-        last = [NULL_LEVEL] if self.null_flag else []
-        return OneHotModel({column: own + last for column, own in levels.items()}, self.null_flag)
+        values = {column: [] for column in (string_columns(rows) if self.columns is None else self.columns)}
+        for column, value in category_cells(rows, list(values)).dropna().distinct().collect() if values else []:
+            values[column].append(value)
+        return OneHotModel.from_values(values, self.null_flag)
 
 
 @dataclass(eq=False)
@@ -52,31 +45,49 @@ class OneHotModel(Fitted):
     levels: dict[str, list[str]]
     null_flag: bool = True
 
+    @classmethod
+    def from_values(cls, values: Mapping[str, Iterable[str]], null_flag: bool = True) -> OneHotModel:
+        last = [NULL_LEVEL] if null_flag else []
+        return cls({column: sorted(set(own).difference(last)) + last for column, own in values.items()}, null_flag)
+
     @property
     def flag_names(self) -> list[str]:
         return [f"{column}_{value}" for column, values in self.levels.items() for value in values]
 
-    def flags_set(self) -> list[Column]:
-        """For each column, the position in `flag_names` of the flag that a row sets."""
-        positions, offset = [], 0
-        for column, values in self.levels.items():
-            level = F.coalesce(as_column(column), F.lit(NULL_LEVEL)) if self.null_flag else as_column(column)
-            lookup = constant({value: offset + index for index, value in enumerate(values)}, "map<string,int>")
-            positions.append(F.try_element_at(lookup, level))
-            offset += len(values)
-        return positions
+    def stored_names(self, rows: DataFrame) -> list[str]:
+        """The column that `transform` gives each of the `flag_names`. It differs where names clash, case aside."""
+        kept = self._kept(rows)
+        return distinct_names(kept + self.flag_names)[len(kept) :]
+
+    def locate(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The rows with some helper columns, and for each category column the position of the flag that a row sets."""
+        if not self.levels:
+            return rows, []
+        helpers = {column: f"_level{index}" for index, column in enumerate(self.levels)}
+        levels = ((helpers[column], value) for column, values in self.levels.items() for value in values)
+        entries = [(*level, position) for position, level in enumerate(levels)]
+        table = local_table(rows.sparkSession, entries, "feature string, category string, position int")
+        for_null = F.lit(NULL_LEVEL if self.null_flag else None)
+        keyed = rows.withColumns({name: F.coalesce(as_column(column), for_null) for column, name in helpers.items()})
+        outputs = {name: f"{name}_flag" for name in helpers.values()}
+        located = with_category_values(keyed, table, "position", outputs)
+        return located, [F.col(name).cast("int") for name in outputs.values()]
 
     def melt(self, rows: DataFrame, *keep: str) -> DataFrame:
         """One row per row and flag: `keep`, the flag's exact name in `feature`, and its `value`."""
-        flags = rows.select(*keep, self._positions().alias("ones")).select("*", matrix.explode_names(self.flag_names))
-        return flags.select(*keep, "feature", flag(F.array_contains("ones", F.col("position"))).alias("value"))
+        flags = self._with_ones(rows, keep).select("*", matrix.explode_names(self.flag_names))
+        return flags.select(*keep, "feature", flag(F.array_contains("_ones", F.col("position"))).alias("value"))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        kept = [name for name in rows.columns if name not in self.levels]
-        renamed, handles = by_position(rows.select(*map(as_column, kept), self._positions().alias("_ones")))
-        flags = [f"if(array_contains({handles['_ones']}, {index}), 1, 0)" for index in range(len(self.flag_names))]
+        kept = self._kept(rows)
+        renamed, handles = by_position(self._with_ones(rows, kept))
+        flags = [f"if(array_contains({handles['_ones']}, {at}), 1, 0) AS f{at}" for at in range(len(self.flag_names))]
         wide = renamed.selectExpr(*[handles[name] for name in kept], *flags)
         return wide.toDF(*distinct_names(kept + self.flag_names))
 
-    def _positions(self) -> Column:
-        return F.array(*self.flags_set()).cast("array<int>")
+    def _kept(self, rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name not in self.levels]
+
+    def _with_ones(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        located, positions = self.locate(rows)
+        return located.select(*map(as_column, keep), F.array(*positions).cast("array<int>").alias("_ones"))

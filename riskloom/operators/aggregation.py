@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import aggregates
 from riskloom.functions.names import as_column
-from riskloom.operators.columns import cast_columns, columns_by_type, numeric_columns, string_columns
-from riskloom.operators.quantiles import group_medians
+from riskloom.functions.scalar import finite, number
+from riskloom.operators.columns import cast_columns, numeric_columns, string_columns
+from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.skew import HeavyGroups
+from riskloom.runtime import materialize
 
 Aggregator = Callable[[Column], Column]
 Specification = Mapping[str, Sequence[str | Aggregator]]
@@ -27,7 +29,7 @@ ONE_PASS_STATISTICS: dict[str, Aggregator] = {
     "std": aggregates.deviation,
 }
 ORDERED_STATISTICS = {"first": aggregates.first_known, "last": aggregates.last_known}
-FREQUENCY_STATISTICS = ("mode", "nunique")
+FREQUENCY_STATISTICS = ("mode", "nunique", "median")
 
 NUMBER_SUMMARY = ("min", "max", "mean", "sum")
 TEXT_SUMMARY = ("mode", "nunique", "count")
@@ -40,26 +42,23 @@ def aggregate_by_spec(
 
     A statistic is `size`, `count`, `sum`, `min`, `max`, `mean`, `var`, `std`, `median`, `nunique`, `mode` (ties go
     to the lowest value), `first` or `last` (in `order_by`), or a named function from a column to an aggregate.
-    Rows with a null key belong to no group. Medians, modes and distinct counts are exact and come from value
-    counts, so a group's values are never gathered in one place.
+    Rows with a null key belong to no group. Medians, modes and distinct counts are exact. They all come from one
+    count of the values, so a group's values are never gathered in one place.
     """
     rows = rows.dropna(subset=list(keys))
-    one_pass, outputs, counted, side_tables = [F.count("*").alias("_rows")], [], {}, []
-    for index, (column, statistics) in enumerate(spec.items()):
+    one_pass, from_counts, outputs = [F.count("*").alias("_rows")], {}, []
+    for column, statistics in spec.items():
         for statistic in statistics:
             name = f"{prefix}{column}_{getattr(statistic, '__name__', statistic)}"
             if statistic in FREQUENCY_STATISTICS:
-                value = F.col(counted.setdefault(column, f"_counted{index}"))[statistic]
-                outputs.append((F.coalesce(value, F.lit(0)) if statistic == "nunique" else value).alias(name))
-                continue
-            if statistic == "median":
-                side_tables.append(group_medians(rows, keys, column).select(*keys, F.col("median").alias(name)))
+                from_counts[name] = column, statistic
             else:
                 one_pass.append(_one_pass_aggregate(statistic, column, order_by).alias(name))
-            outputs.append(as_column(name))
+            value = as_column(name)
+            outputs.append(F.coalesce(value, F.lit(0)).alias(name) if statistic == "nunique" else value)
 
     result = rows.groupBy(*keys).agg(*one_pass)
-    for table in side_tables + _frequency_summaries(rows, keys, counted):
+    for table in _frequency_summaries(rows, keys, from_counts) if from_counts else []:
         result = result.join(table, list(keys), "left")
     return result.select(*keys, *outputs)
 
@@ -85,9 +84,19 @@ def summarize_by_type(
     return summary.withColumnsRenamed({f"{name}_first": name for name in carry})
 
 
-def latest_state(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Per group, the last non-null value of each column, so a state may mix several rows. Works on streams."""
-    return rows.groupBy(*keys).agg(*[aggregates.last_known(name, order_by).alias(name) for name in columns])
+def latest_state(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    order_by: Sequence[str],
+    also: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Per group, the last non-null value of each column, so a state may mix several rows. Works on streams.
+
+    Further aggregates in `also` share the same scan.
+    """
+    wanted = {name: aggregates.last_known(name, order_by) for name in columns} | dict(also or {})
+    return rows.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in wanted.items()])
 
 
 def with_group_totals(rows: DataFrame, value: str, groups: Mapping[str, Sequence[str]], row_id: str) -> DataFrame:
@@ -111,18 +120,29 @@ def _one_pass_aggregate(statistic: str | Aggregator, column: str, order_by: Sequ
     return ORDERED_STATISTICS[statistic](column, order_by)
 
 
-def _frequency_summaries(rows: DataFrame, keys: Sequence[str], outputs: Mapping[str, str]) -> list[DataFrame]:
-    """Per group and column, a struct of its mode and distinct count. Columns of one type share a table."""
-    tables = []
-    for columns in columns_by_type(rows, outputs):
-        values = rows.select(*keys, F.posexplode(F.array(*map(as_column, columns))).alias("_column", "_value"))
-        counts = values.dropna(subset="_value").groupBy(*keys, "_column", "_value").agg(F.count("*").alias("_n"))
-        summaries = [
-            F.expr(
-                f"struct(min_by(_value, if(_column = {index}, struct(-_n, _value), NULL)) AS mode,"
-                f" count_if(_column = {index}) AS nunique) AS {outputs[column]}"
-            )
-            for index, column in enumerate(columns)
-        ]
-        tables.append(counts.groupBy(*keys).agg(*summaries))
-    return tables
+def _frequency_summaries(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, tuple]) -> list[DataFrame]:
+    """Tables by group that together have each name in `wanted`, which maps it to a column and a statistic."""
+    # Each column is counted under a handle of its own, which is null in the counts of all the others.
+    handles = {column: f"_value{index}" for index, (column, _) in enumerate(wanted.values())}
+    one_each = [
+        F.struct(*[F.when(F.lit(column == own), as_column(column)).alias(handle) for column, handle in handles.items()])
+        for own in handles
+    ]
+    cells = rows.select(*keys, F.inline(F.array(*one_each))).dropna("all", subset=list(handles.values()))
+    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("frequency"))
+    if any(statistic == "median" for _, statistic in wanted.values()):
+        counts = materialize(counts)
+
+    tables, summaries = [], []
+    for name, (column, statistic) in wanted.items():
+        value = F.col(handles[column])
+        if statistic == "median":
+            own = counts.where(value.isNotNull()).select(*keys, finite(number(value)).alias("value"), "frequency")
+            middles = exact_quantiles(own.dropna(subset="value"), keys, [0.5])
+            tables.append(middles.select(*keys, F.col("quantiles")[0].alias(name)))
+        elif statistic == "mode":
+            commonest = F.when(value.isNotNull(), F.struct(-F.col("frequency"), value))
+            summaries.append(F.min_by(value, commonest).alias(name))
+        else:
+            summaries.append(F.count(value).alias(name))
+    return [*tables, counts.groupBy(*keys).agg(*summaries)] if summaries else tables

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType
 
 from riskloom.functions.names import as_column
-from riskloom.functions.scalar import constant, finite
+from riskloom.functions.scalar import FINITE_SQL, constant, finite
 from riskloom.operators import matrix
 from riskloom.operators.columns import (
     cast_columns,
@@ -54,19 +54,25 @@ def fill_missing(frame: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return frame.withColumns({name: F.coalesce(as_column(name), F.lit(fill)) for name, fill in values.items()})
 
 
-def cap_infinities(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Infinities become the column's highest or lowest finite value, or null if it has none."""
-    extremes = {
-        f"_extremes{index}": F.struct(F.min(finite(name)).alias("low"), F.max(finite(name)).alias("high"))
-        for index, name in enumerate(columns)
-    }
+def finite_range(name: str) -> Column:
+    """An aggregate: the array of a column's lowest and highest finite value."""
+    return F.array(F.min(finite(name)), F.max(finite(name)))
+
+
+def cap_infinities(frame: DataFrame, columns: Sequence[str], ranges: Mapping[str, list] | None = None) -> DataFrame:
+    """Infinities become the ends of the column's `finite_range`, or of the one given. Without any, they become null."""
+    handles = {name: f"_range{index}" for index, name in enumerate(columns)}
+    if ranges is None:
+        frame = with_table_aggregates(frame, frame, {own: finite_range(name) for name, own in handles.items()})
+    else:
+        frame = frame.withColumns({own: constant(ranges[name], "array<double>") for name, own in handles.items()})
     capped = {
-        name: F.when(as_column(name) == math.inf, F.col(limits)["high"])
-        .when(as_column(name) == -math.inf, F.col(limits)["low"])
+        name: F.when(as_column(name) == -math.inf, F.col(own)[0])
+        .when(as_column(name) == math.inf, F.col(own)[1])
         .otherwise(as_column(name))
-        for name, limits in zip(columns, extremes)
+        for name, own in handles.items()
     }
-    return with_table_aggregates(frame, frame, extremes).withColumns(capped).drop(*extremes)
+    return frame.withColumns(capped).drop(*handles.values())
 
 
 def winsorize(frame: DataFrame, columns: Sequence[str], lower: float = 0.01, upper: float = 0.99) -> DataFrame:
@@ -94,10 +100,32 @@ def narrow_integers(frame: DataFrame, report: DataFrame | None = None) -> DataFr
     return cast_columns(frame, dict(report.select("feature", "narrow_type").collect()))
 
 
-def narrow_doubles(frame: DataFrame) -> DataFrame:
-    """Store doubles as floats wherever their range allows. This keeps about seven significant digits."""
-    peaks = column_statistics(null_nans(frame), columns_of_type(frame, DoubleType), {"peak": "max(abs({x}))"})
-    return cast_columns(frame, {row.feature: "float" for row in peaks.where(F.col("peak") < LARGEST_FLOAT).collect()})
+def narrowest_float_types(frame: DataFrame) -> DataFrame:
+    """Per double column, its finite extremes, whether their range fits a float, and what storing it so would change."""
+    known = FINITE_SQL
+    statistics = {
+        "min_value": f"min({known})",
+        "max_value": f"max({known})",
+        "n_infinite": "count_if(abs({x}) = double('inf'))",
+        "changed": f"count_if(double(float({known})) != {known})",
+        "error": f"max(abs(double(float({known})) - {known}))",
+    }
+    fits = f"n_infinite = 0 AND greatest(-min_value, max_value) < {LARGEST_FLOAT}D"
+    return column_statistics(frame, columns_of_type(frame, DoubleType), statistics).selectExpr(
+        "feature",
+        "min_value",
+        "max_value",
+        "n_infinite",
+        f"if({fits}, 'float', 'double') AS narrow_type",
+        f"if({fits}, changed, 0) AS n_changed",
+        f"if({fits}, error, 0) AS max_error",
+    )
+
+
+def narrow_doubles(frame: DataFrame, report: DataFrame | None = None) -> DataFrame:
+    """Cast doubles to their `narrowest_float_types`, which may be passed as `report`. A float has some seven digits."""
+    report = narrowest_float_types(frame) if report is None else report
+    return cast_columns(frame, dict(report.select("feature", "narrow_type").collect()))
 
 
 def _clip(value: Column, low: float, high: float) -> Column:

@@ -7,7 +7,7 @@ decides where rows are processed: every row is processed, and results are the sa
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import sort_key
 from riskloom.functions.names import as_column
+from riskloom.functions.scalar import constant
 from riskloom.operators.search import with_count_below
 from riskloom.runtime import local_table, settle, shuffle_partitions
 
@@ -45,12 +46,13 @@ class HeavyGroups:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str] | None = None) -> HeavyGroups:
         """Without a `row_id`, rows are told apart by all their columns."""
-        row_id, block_rows = row_id or rows.columns, _block_rows(rows)
-        probes, rate = _probe(rows, [*keys, *row_id], block_rows)
-        counts = probes.groupBy(_hash(keys)).count().where(F.col("count") > block_rows * rate)
-        largest = counts.orderBy(F.desc("count")).limit(MAX_HEAVY_GROUPS).collect()
-        sizes = {group: count / rate for group, count in largest}
-        return cls(keys, row_id, sizes, max(block_rows, sum(sizes.values()) / MAX_BLOCKS))
+        probe = Probe.of(rows, keys, row_id or rows.columns)
+        return probe.largest(rows.where(probe.picks_row()), F.count("*"))
+
+    @classmethod
+    def from_sizes(cls, summary: DataFrame, size: str, keys: Sequence[str], row_id: Sequence[str]) -> HeavyGroups:
+        """Spares the probe where a `summary` is at hand, each of whose rows stands for `size` rows of the table."""
+        return Probe(keys, row_id, _block_rows(summary), rate=1.0).largest(summary, F.sum(size))
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -61,9 +63,10 @@ class HeavyGroups:
     def with_blocks(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a number that rises about every `block_rows` rows along each heavy group, in the order of `row_id`."""
         placed = rows.withColumn("_place", F.struct(_hash(self.keys).alias("group"), sort_key(self.row_id).alias("at")))
-        probes, rate = _probe(placed.where(self.holds_row()), [*self.keys, *self.row_id], self.block_rows)
+        probe = Probe.for_blocks(self.keys, self.row_id, self.block_rows)
         rank = F.row_number().over(Window.partitionBy("_place.group").orderBy("_place.at"))
-        ranked = probes.select("_place", F.floor(rank / (self.block_rows * rate)).alias("block"))
+        block = F.floor(rank / (self.block_rows * probe.rate))
+        ranked = placed.where(self.holds_row() & probe.picks_row()).select("_place", block.alias("block"))
         ends = ranked.groupBy("_place.group", "block").agg(F.max("_place").alias("end"))
 
         # There are about `MAX_BLOCKS` ends at most. As a subquery they reach the tasks without bloating the plan.
@@ -75,7 +78,9 @@ class HeavyGroups:
         """A left, semi or anti join in which the rows of heavy groups are salted, and meet copies of their match."""
         if not self:
             return rows.join(table, list(self.keys), how)
-        salts = F.when(self.holds_row(), math.ceil(max(self.sizes.values()) / self.block_rows)).otherwise(1)
+        blocks = {str(group): math.ceil(size / self.block_rows) for group, size in self.sizes.items()}
+        own_blocks = constant(blocks, "map<string,int>")[_hash(self.keys).cast("string")]
+        salts = F.when(self.holds_row(), own_blocks).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*map(as_column, self.row_id)), salts))
         same_types = table.withColumns({key: as_column(key).try_cast(rows.schema[key].dataType) for key in self.keys})
         copies = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -92,6 +97,45 @@ class HeavyGroups:
         return [together, rows.where(self.holds_row())] if self else [together]
 
 
+@dataclass(frozen=True)
+class Probe:
+    """Picks the share `rate` of all rows.
+
+    They are picked by hash and not by chance, so that Spark can pick them before an aggregation that makes the rows.
+    """
+
+    keys: Sequence[str]
+    row_id: Sequence[str]
+    block_rows: float
+    rate: float
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> Probe:
+        return cls.for_blocks(keys, row_id, _block_rows(rows))
+
+    @classmethod
+    def for_blocks(cls, keys: Sequence[str], row_id: Sequence[str], block_rows: float) -> Probe:
+        return cls(keys, row_id, block_rows, min(1.0, PROBES_PER_BLOCK / block_rows))
+
+    def picks_row(self) -> Column:
+        return _hash([*self.keys, *self.row_id]) / 2.0**64 + 0.5 <= self.rate
+
+    def group(self) -> Column:
+        return _hash(self.keys)
+
+    def is_heavy(self, picked: Column) -> Column:
+        return picked > self.block_rows * self.rate
+
+    def largest(self, rows: DataFrame, picked: Column) -> HeavyGroups:
+        counts = rows.groupBy(self.group().alias("group")).agg(picked.alias("picked"))
+        heavy = counts.where(self.is_heavy(F.col("picked"))).orderBy(F.desc("picked"), "group")
+        return self.heavy_groups(heavy.limit(MAX_HEAVY_GROUPS).collect())
+
+    def heavy_groups(self, picked: Iterable[tuple[int, int]]) -> HeavyGroups:
+        sizes = {group: count / self.rate for group, count in picked}
+        return HeavyGroups(self.keys, self.row_id, sizes, max(self.block_rows, sum(sizes.values()) / MAX_BLOCKS))
+
+
 def join_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str] | None = None
 ) -> DataFrame:
@@ -115,12 +159,3 @@ def _block_rows(rows: DataFrame) -> int:
 
 def _hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *map(as_column, columns))
-
-
-def _probe(rows: DataFrame, identity: Sequence[str], block_rows: float) -> tuple[DataFrame, float]:
-    """About `PROBES_PER_BLOCK` rows per block, and their share of all rows.
-
-    They are picked by hash and not by chance, so that Spark can pick them before an aggregation that makes `rows`.
-    """
-    rate = min(1.0, PROBES_PER_BLOCK / block_rows)
-    return rows.where(_hash(identity) / 2.0**64 + 0.5 <= rate), rate

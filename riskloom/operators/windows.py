@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.names import as_column
 from riskloom.functions.scalar import difference, flag
-from riskloom.operators.skew import LIGHT, HeavyGroups
+from riskloom.operators.combining import stack
+from riskloom.operators.skew import HeavyGroups
+from riskloom.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -95,15 +97,21 @@ def with_window_features(
 
     `order_by` sorts ascending with nulls last, and must tell apart the rows of a group.
     """
-    heavy = HeavyGroups.find(rows, keys, order_by)
+    return stack(window_parts(rows, HeavyGroups.find(rows, keys, order_by), features))
+
+
+def window_parts(rows: DataFrame, heavy: HeavyGroups, features: Mapping[str, WindowFeature]) -> list[DataFrame]:
+    """`with_window_features` along the keys and `row_id` of `heavy`: the light groups, then any heavy ones.
+
+    Blocks take several passes. The heavy rows are stored for those, so that the light ones do not pay for them.
+    """
+    window = _window(heavy.keys, heavy.row_id)
+    light = rows.where(~heavy.holds_row()) if heavy else rows
+    parts = [light.withColumns({name: feature.over(window) for name, feature in features.items()})]
     if heavy:
-        windowed = _over_blocks(rows, heavy, features)
-    else:
-        window = _window(keys, order_by)
-        windowed = rows.withColumns({name: feature.over(window) for name, feature in features.items()})
-    return windowed.withColumns(
-        {name: feature.finish(as_column(name)) for name, feature in features.items() if feature.finish}
-    )
+        parts.append(_over_blocks(materialize(rows.where(heavy.holds_row())), heavy, features))
+    finished = {name: feature.finish(as_column(name)) for name, feature in features.items() if feature.finish}
+    return [part.withColumns(finished) for part in parts]
 
 
 def with_table_aggregates(rows: DataFrame, source: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
@@ -123,13 +131,13 @@ def _over_blocks(rows: DataFrame, heavy: HeavyGroups, features: Mapping[str, Win
     wholes = {name: feature.aggregate for name, feature in features.items() if isinstance(feature, WholeGroup)}
     lookback = max((feature.lookback for feature in features.values() if isinstance(feature, Trailing)), default=0)
 
-    blocks = heavy.with_blocks(rows, "_block").withColumn("_own", F.lit(True))
-    heavy_rows = blocks.where(heavy.holds_row())
+    blocks = heavy_rows = heavy.with_blocks(rows, "_block").withColumn("_own", F.lit(True))
     if lookback:
         blocks = blocks.unionByName(_borrowed_rows(heavy_rows, keys, order_by, lookback))
 
     window = _window([*keys, "_block"], order_by)
-    in_block = {**features, **{name: RunningSum(F.when(F.col("_own"), value)) for name, value in sums.items()}}
+    in_block = {name: feature for name, feature in features.items() if isinstance(feature, Trailing)}
+    in_block |= {name: RunningSum(F.when(F.col("_own"), value)) for name, value in sums.items()}
     result = blocks.withColumns({name: feature.over(window) for name, feature in in_block.items()}).where("_own")
 
     # Structs are equal even where their fields are null, so groups with null keys find their match.
@@ -143,10 +151,8 @@ def _over_blocks(rows: DataFrame, heavy: HeavyGroups, features: Mapping[str, Win
     if wholes:
         record = F.struct(*[aggregate.alias(name) for name, aggregate in wholes.items()]).alias("_whole")
         totals = heavy_rows.groupBy(*map(as_column, keys)).agg(record).select(group, "_whole")
-        is_light = F.col("_block") == LIGHT
-        result = result.join(F.broadcast(totals), "_group", "left").withColumns(
-            {name: F.when(is_light, as_column(name)).otherwise(F.col("_whole")[name]) for name in wholes}
-        )
+        result = result.join(F.broadcast(totals), "_group", "left")
+        result = result.withColumns({name: F.col("_whole")[name] for name in wholes})
     return result.select(*map(as_column, [*rows.columns, *features]))
 
 

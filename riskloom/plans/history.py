@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from riskloom.learning.one_hot import OneHot
+from pyspark.sql import Column, DataFrame
+
+from riskloom.learning.one_hot import OneHotModel
 from riskloom.operators.cleaning import null_non_finite
 from riskloom.operators.combining import stack
+from riskloom.operators.first_pass import first_pass
 from riskloom.operators.rollup import roll_up
 from riskloom.operators.skew import HeavyGroups
 from riskloom.sources.schemas import APPLICANT, ROW_ORDER, numeric_attributes, string_attributes
@@ -14,17 +18,47 @@ from riskloom.sources.schemas import APPLICANT, ROW_ORDER, numeric_attributes, s
 # The order of a loan's monthly reports: within a month, a later arrival restates an earlier one.
 MONTH_ORDER = ["months_balance", ROW_ORDER]
 
+ALL_ROWS = "all rows"
+
+
+@dataclass(frozen=True)
+class HistoryMemory:
+    """What a rollup learns from its whole table: the `categories` of each scope, and whole-table `values`.
+
+    A rollup fills an empty memory and replays a full one. In a replay, an applicant's features therefore depend on
+    nothing but their own history.
+    """
+
+    categories: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    values: dict[str, object] = field(default_factory=dict)
+
+    def study(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        row_id: Sequence[str],
+        counts: Mapping[str, Column] | None = None,
+        scope: str = ALL_ROWS,
+    ) -> HeavyGroups:
+        """Find the heavy groups. Unless this is a replay, the same scan notes the categories and the `counts`."""
+        if scope in self.categories:
+            return HeavyGroups.find(rows, keys, row_id)
+        found = first_pass(rows, string_attributes(rows), counts or {}, keys, row_id)
+        self.categories[scope] = found.values
+        self.values.update(found.counts)
+        return found.heavy
+
 
-def roll_up_attributes(records: DataFrame, source: DataFrame | None = None, row_id: str | None = None) -> DataFrame:
-    """Roll every numeric attribute, and a flag for every value of every category, up to the applicant.
+def roll_up_attributes(parts: Sequence[DataFrame], memory: HistoryMemory, scope: str = ALL_ROWS) -> DataFrame:
+    """Roll every numeric attribute, and a flag for every remembered category, up to the applicant.
 
-    `source` is a table with the same ids and categories that is cheaper to scan than `records`. Give a `row_id` if
-    an applicant's records may lie scattered, to have them gathered first. Records that a window has just grouped
-    by loan combine well as they are.
+    No applicant may be in two `parts`. Records that lie scattered should come through `HeavyGroups.gather`; those
+    that a window has just grouped by loan combine well as they are.
     """
-    source = records if source is None else source
-    flags = OneHot(string_attributes(records)).fit(source)
-    finite_records = null_non_finite(records)
-    parts = HeavyGroups.find(source, [APPLICANT], [row_id]).gather(finite_records) if row_id else [finite_records]
-    numbers = numeric_attributes(records)
-    return stack(roll_up(part, APPLICANT, numbers, flags.flag_names, flags.flags_set()) for part in parts)
+    flags = OneHotModel.from_values(memory.categories[scope])
+
+    def roll_up_part(records: DataFrame) -> DataFrame:
+        flagged, flags_set = flags.locate(null_non_finite(records))
+        return roll_up(flagged, APPLICANT, numeric_attributes(records), flags.flag_names, flags_set)
+
+    return stack(map(roll_up_part, parts))

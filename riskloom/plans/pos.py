@@ -7,20 +7,32 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.names import as_column
 from riskloom.functions.scalar import difference, finite, flag, ratio, unbounded_ratio
 from riskloom.operators import matrix
 from riskloom.operators.aggregation import aggregate_by_spec, latest_state
-from riskloom.operators.cleaning import cap_infinities, null_non_finite, winsorize
-from riskloom.operators.columns import cast_columns
+from riskloom.operators.cleaning import cap_infinities, finite_range, null_nans, null_non_finite, winsorize
+from riskloom.operators.columns import cast_columns, keep_columns
+from riskloom.operators.combining import stack
 from riskloom.operators.filters import varying_columns
 from riskloom.operators.quantiles import feature_frequencies
 from riskloom.operators.rollup import to_candidates
-from riskloom.operators.windows import group_sum, with_window_features
-from riskloom.plans.history import MONTH_ORDER, roll_up_attributes
+from riskloom.operators.skew import HeavyGroups
+from riskloom.operators.windows import group_sum, window_parts
+from riskloom.plans.history import ALL_ROWS, MONTH_ORDER, HistoryMemory, roll_up_attributes
 from riskloom.runtime import materialize, run_together
-from riskloom.sources.schemas import APPLICANT, LABEL, LOAN, ROW_ORDER, attributes, numeric_attributes
+from riskloom.sources.schemas import (
+    APPLICANT,
+    LABEL,
+    LOAN,
+    ROW_ORDER,
+    attributes,
+    numeric_attributes,
+    string_attributes,
+)
 
 LOAN_KEYS = [APPLICANT, LOAN]
+LATEST_STATES = "latest states"
 OVERDUE_RATIOS = {"overdue_ratio": "sk_dpd", "overdue_def_ratio": "sk_dpd_def"}
 
 # What an applicant's summary holds: counts of loans, by measure, and statistics of these monthly columns.
@@ -61,24 +73,39 @@ def loan_states(reports: DataFrame) -> DataFrame:
 
 def latest_snapshot(reports: DataFrame) -> DataFrame:
     """`loan_states`, with whether the loan is completed or overdue and how many of the applicant's loans are."""
-    flags = {f"{measure}_flag": flag(condition) for measure, condition in _state_conditions().items()}
-    counts = {f"{measure}_count": group_sum(f"{measure}_flag") for measure in _state_conditions()}
-    return with_window_features(materialize(loan_states(reports)).withColumns(flags), [APPLICANT], [LOAN], counts)
+    states = materialize(loan_states(reports))
+    return stack(_snapshot_parts(states, HeavyGroups.find(states, [APPLICANT], [LOAN])))
+
 
+def rollups(pos: DataFrame, memory: HistoryMemory | None = None) -> dict[str, DataFrame]:
+    """The rollup of all monthly reports, `pos`, and that of each loan's latest state, `pos_filter`.
 
-def rollups(pos: DataFrame) -> dict[str, DataFrame]:
-    """The rollup of all monthly reports, `pos`, and that of each loan's latest state, `pos_filter`."""
-    months = with_month_features(pos)
-    monthly, latest = run_together(
+    The scan that finds the latest states also notes, loan by loan, all that has to be known about the whole table.
+    """
+    memory = memory or HistoryMemory()
+    months = null_nans(null_non_finite(pos).withColumns(_month_formulas(unbounded_ratio)))
+    notes = {
+        "_reports": F.count("*"),
+        "_ranges": F.array(*map(finite_range, OVERDUE_RATIOS)),
+        "_seen": F.array(*[F.collect_set(as_column(name)) for name in string_attributes(pos)]),
+    }
+    loans = materialize(latest_state(months, LOAN_KEYS, attributes(months), MONTH_ORDER, also=notes))
+    states = keep_columns(loans, [*LOAN_KEYS, *attributes(months)])
+    many_reports, many_loans, _ = run_together(
         pos.sparkSession,
-        lambda: roll_up_attributes(months, source=pos, row_id=ROW_ORDER),
-        lambda: roll_up_attributes(latest_snapshot(months)),
+        lambda: HeavyGroups.from_sizes(loans, "_reports", [APPLICANT], [ROW_ORDER]),
+        lambda: memory.study(states, [APPLICANT], [LOAN], scope=LATEST_STATES),
+        lambda: _remember_notes(loans, string_attributes(pos), memory),
     )
-    return {"pos": monthly, "pos_filter": latest}
+    months, states = (cap_infinities(rows, list(OVERDUE_RATIOS), memory.values) for rows in (months, states))
+    return {
+        "pos": roll_up_attributes(many_reports.gather(months), memory),
+        "pos_filter": roll_up_attributes(_snapshot_parts(states, many_loans), memory, LATEST_STATES),
+    }
 
 
-def candidates(pos: DataFrame) -> DataFrame:
-    monthly, latest = (to_candidates(rollup, f"{scope}_") for scope, rollup in rollups(pos).items())
+def candidates(pos: DataFrame, memory: HistoryMemory | None = None) -> DataFrame:
+    monthly, latest = (to_candidates(rollup, f"{scope}_") for scope, rollup in rollups(pos, memory).items())
     return matrix.join_features(monthly, [latest], APPLICANT)
 
 
@@ -126,6 +153,25 @@ def frequencies_by_label(states: DataFrame) -> DataFrame:
     return feature_frequencies(matrix.pack(states, varying, keep=[LABEL]), LABEL)
 
 
+def _snapshot_parts(states: DataFrame, heavy: HeavyGroups) -> list[DataFrame]:
+    flags = {f"{measure}_flag": flag(condition) for measure, condition in _state_conditions().items()}
+    counts = {f"{measure}_count": group_sum(f"{measure}_flag") for measure in _state_conditions()}
+    return window_parts(states.withColumns(flags), heavy, counts)
+
+
+def _remember_notes(loans: DataFrame, categories: list[str], memory: HistoryMemory) -> None:
+    """Unless this is a replay, merge the loans' notes into the table's categories and its range of each ratio."""
+    if ALL_ROWS in memory.categories:
+        return
+    seen = loans.select(F.posexplode("_seen")).select("pos", F.explode("col")).distinct().collect()
+    memory.categories[ALL_ROWS] = {
+        name: sorted(value for position, value in seen if position == index) for index, name in enumerate(categories)
+    }
+    ranges = (F.col("_ranges")[index] for index in range(len(OVERDUE_RATIOS)))
+    merged = loans.agg(*[F.array(F.min(own[0]), F.max(own[1])) for own in ranges]).first()
+    memory.values.update(zip(OVERDUE_RATIOS, merged))
+
+
 def _month_formulas(divide: Callable[[str, str], Column]) -> dict[str, Column]:
     return {
         "cnt_instalment_diff": finite(difference("cnt_instalment", "cnt_instalment_future")),

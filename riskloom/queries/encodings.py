@@ -18,7 +18,7 @@ from riskloom.operators import matrix
 from riskloom.operators.categories import label_percentages
 from riskloom.plans.application import attribute_matrix, stack_applications
 from riskloom.queries.inputs import PREVIOUS, TEST, TRAIN
-from riskloom.runtime import scratch_folder
+from riskloom.runtime import local_table, scratch_folder
 from riskloom.sources.extracts import read_extract, read_extracts
 from riskloom.sources.schemas import APPLICANT, IS_TRAIN, LABEL, LOAN, attributes, numeric_attributes, string_attributes
 from riskloom.sources.tables import Table
@@ -30,11 +30,17 @@ MEDIUM_RISK_BAND = (6.0, 10.0)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every category flag of every earlier application. The table with a column per flag goes to `output_dir`."""
+    """Every category flag of every earlier application.
+
+    The table with a column per flag goes to `output_dir`, beside one that gives each `feature` its `column_name`.
+    """
     applications, folder = read_extract(spark, data_dir, PREVIOUS), output_dir or scratch_folder(spark, "one-hot")
     model = OneHot().fit(applications)
     Table(spark, folder, f"{PREVIOUS}_flags").write(model.transform(applications))
-    log.info("New flag columns: %s", model.flag_names)
+    stored = model.stored_names(applications)
+    names = local_table(spark, zip(model.flag_names, stored), "feature string, column_name string")
+    Table(spark, folder, f"{PREVIOUS}_flag_names").write(names)
+    log.info("New flag columns: %s", stored)
     return model.melt(applications, LOAN)
 
 
