@@ -49,5 +49,11 @@ def distinct_names(names: Iterable[str]) -> list[str]:
     return stored
 
 
+def model_names(names: Iterable[str]) -> dict[str, str]:
+    """For the first of each repeated name, one that a learner accepts and that stays apart from the others."""
+    unique = list(dict.fromkeys(names))
+    return dict(zip(unique, distinct_names(map(sanitize, unique))))
+
+
 def exact_name(stored: str) -> str:
     return _OCCURRENCE_SUFFIX.sub("", stored)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
-from riskloom.functions.names import as_column, distinct_names, sanitize
+from riskloom.functions.names import as_column
 from riskloom.functions.scalar import constant
 from riskloom.runtime import local_table
 
@@ -51,17 +51,6 @@ def affix_columns(frame: DataFrame, prefix: str = "", suffix: str = "", skip: Se
     return frame.toDF(*[name if name in skip else f"{prefix}{name}{suffix}" for name in frame.columns])
 
 
-def sanitize_columns(frame: DataFrame) -> DataFrame:
-    """Strip the characters that learners reject from all names; names that then repeat get a suffix."""
-    return frame.toDF(*distinct_names(map(sanitize, frame.columns)))
-
-
-def dedupe_columns(frame: DataFrame) -> DataFrame:
-    """Keep the first of several columns with the same name. Their values are not compared."""
-    renamed, handles = by_position(frame)
-    return renamed.select(*handles.values()).toDF(*handles)
-
-
 def cast_columns(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return frame.withColumns({name: as_column(name).cast(data_type) for name, data_type in types.items()})
 
@@ -80,14 +69,17 @@ def feature_list(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     return local_table(frame.sparkSession, [(name,) for name in names], "feature string")
 
 
-def column_statistics(frame: DataFrame, columns: Sequence[str], statistics: Mapping[str, str]) -> DataFrame:
-    """One row per column, named in `feature`, from a single aggregation of the table.
+def column_statistics(
+    frame: DataFrame, columns: Sequence[str], statistics: Mapping[str, str], by: Column | None = None
+) -> DataFrame:
+    """One row per column, named in `feature`, from a single aggregation of the table, or per column and group `by`.
 
     `statistics` maps each output name to an aggregate in SQL, in which `{x}` stands for the column.
     """
     renamed, handles = by_position(frame)
+    groups = renamed if by is None else renamed.withColumn("group", by).groupBy("group")
     record = "struct(" + ", ".join(f"{sql} AS {name}" for name, sql in statistics.items()) + ")"
     records = [record.format(x=handles[name]) for name in columns] or [record.format(x="double(NULL)")]
-    summary = renamed.agg(F.expr(f"slice(array({', '.join(records)}), 1, {len(columns)})").alias("records"))
+    summary = groups.agg(F.expr(f"slice(array({', '.join(records)}), 1, {len(columns)})").alias("records"))
     name = constant(list(columns), "array<string>")[F.col("pos")]
     return summary.select(F.posexplode("records")).select(name.alias("feature"), "col.*")

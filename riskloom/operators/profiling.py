@@ -12,13 +12,17 @@ from riskloom.functions.names import as_column
 from riskloom.functions.scalar import constant
 from riskloom.operators.categories import category_cells
 from riskloom.operators.cleaning import null_nans, null_non_finite
-from riskloom.operators.columns import by_position, column_statistics, float_columns, keep_columns
-from riskloom.operators.quantiles import SKETCH_ACCURACY
+from riskloom.operators.columns import by_position, column_statistics, feature_list, float_columns, keep_columns
+from riskloom.operators.combining import stack
 
 ALL_COLUMNS = "(all)"
 
 # A distinct-count sketch of 2^14 registers has a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
+# A quantile sketch of this size has a standard error of about 0.00015 in rank.
+QUANTILE_SKETCH_SIZE = 8192
+# The sketches of this many tasks are merged in one place, and only the results of that go on to the last merge.
+TASKS_PER_MERGE = 512
 
 
 def cell_profile(frame: DataFrame) -> DataFrame:
@@ -67,23 +71,41 @@ def count_by_label(frame: DataFrame, column: str, label: str, name: str = "n") -
 
 def estimate_distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, an estimate of its number of different values. `n_present` and `is_constant` are exact."""
-    sketch = f"hll_sketch_agg(if({{x}} IS NULL, NULL, xxhash64({{x}})), {DISTINCT_SKETCH_BITS})"
-    statistics = {
-        "n_present": "count({x})",
-        "is_constant": "min({x}) <=> max({x})",
-        "distinct_estimate": f"hll_sketch_estimate({sketch})",
+    partial = {
+        "n": "count({x})",
+        "low": "if(count({x}) > 0, xxhash64(min({x})), NULL)",
+        "varies": "min({x}) < max({x})",
+        "sketch": f"hll_sketch_agg(if({{x}} IS NULL, NULL, xxhash64({{x}})), {DISTINCT_SKETCH_BITS})",
+    }
+    final = {
+        "n_present": "coalesce(sum(n), 0)",
+        "is_constant": "count_if(varies) = 0 AND min(low) <=> max(low)",
+        "distinct_estimate": "hll_sketch_estimate(hll_union_agg(sketch))",
     }
-    return column_statistics(null_non_finite(frame), columns, statistics)
+    return _merge_in_two_levels(null_non_finite(frame), columns, partial, final)
 
 
 def estimate_quantiles(frame: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
     """Per column, its exact count and extremes and an estimate of each named quantile, in one pass."""
-    wanted = ", ".join(f"{probability}D" for probability in probabilities.values())
-    statistics = {
-        "n": "count({x})",
-        "min_value": "double(min({x}))",
-        "max_value": "double(max({x}))",
-        "estimates": f"percentile_approx(double({{x}}), array({wanted}), {SKETCH_ACCURACY})",
+    partial = {
+        "rows": "count({x})",
+        "low": "double(min({x}))",
+        "high": "double(max({x}))",
+        "sketch": f"kll_sketch_agg_double(double({{x}}), {QUANTILE_SKETCH_SIZE})",
     }
-    named = {name: F.col("estimates")[index] for index, name in enumerate(probabilities)}
-    return column_statistics(null_non_finite(frame), columns, statistics).withColumns(named).drop("estimates")
+    merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
+    final = {"n": "coalesce(sum(rows), 0)", "min_value": "min(low)", "max_value": "max(high)", "sketch": merged}
+    estimates = {
+        name: F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(float(probability))))
+        for name, probability in probabilities.items()
+    }
+    return _merge_in_two_levels(null_non_finite(frame), columns, partial, final).withColumns(estimates).drop("sketch")
+
+
+def _merge_in_two_levels(
+    frame: DataFrame, columns: Sequence[str], partial: Mapping[str, str], final: Mapping[str, str]
+) -> DataFrame:
+    """Per column, the `final` aggregates of the `partial` ones of each `TASKS_PER_MERGE` tasks."""
+    merged = column_statistics(frame, columns, partial, by=F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+    every_column = stack([merged, feature_list(frame, columns)])
+    return every_column.groupBy("feature").agg(*[F.expr(sql).alias(name) for name, sql in final.items()])
