@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import as_column
-from riskloom.operators.columns import cast_columns, column_statistics
+from riskloom.operators.columns import cast_columns, column_statistics, keep_columns
 from riskloom.runtime import materialize, run_concurrently
 from riskloom.sources import files
 from riskloom.sources.csv_lines import NULL_MARKS
-from riskloom.sources.schemas import APPLICANT, EXTRACTS, LABEL, ROW_ORDER, Extract
-from riskloom.sources.tables import FORMATS, read_csv
+from riskloom.sources.schemas import EXTRACTS, LABEL_TABLE, LABELS, ROW_ORDER, Extract
+from riskloom.sources.tables import FORMATS, PART, PLACE_IN_PART, Table, number_rows, read_csv
 
 # What the unnamed first column of a CSV file, a saved row index, is called once it has been read.
 SAVED_INDEX_NAMES = ("_c0", "unnamed: 0")
@@ -23,19 +23,31 @@ class ExtractError(ValueError):
     """An extract is absent or lacks a column that is needed."""
 
 
-def read_extract(spark: SparkSession, folder: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Read the extract `name`, with lower-case column names and declared types.
+def read_extract(
+    spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None, extract: Extract | None = None
+) -> DataFrame:
+    """Read the extract `name`, with lower-case column names and the types that it, or else `extract`, declares.
 
     Undeclared columns stay; in CSV they are doubles if all their fields are numbers, else text. CSV is parsed once,
     into a scratch table, and a malformed line or number stops the job there. Where the row order is declared but
-    not delivered, file order stands in.
+    not delivered, rows are numbered through the files in order of their paths.
     """
-    extract = EXTRACTS[name]
-    frame, file_format = _open(spark, folder, name)
-    frame = _parse_numbers(frame, extract) if file_format == "csv" else _cast_to_declared(frame, extract)
-    if ROW_ORDER in extract.optional and ROW_ORDER not in frame.columns:
-        frame = frame.withColumn(ROW_ORDER, F.monotonically_increasing_id())
-    return materialize(frame.select(*columns)) if file_format == "csv" else frame.select(*columns)
+    extract = extract or EXTRACTS[name]
+    frame, file_format = _open(spark, folder, name, extract)
+    is_csv = file_format == "csv"
+    declares_order = [ROW_ORDER] if ROW_ORDER in extract.optional else []
+    columns = columns or list(dict.fromkeys([*frame.columns, *declares_order]))
+    frame = frame.drop(*set(frame.columns).difference(columns))
+    frame = _parse_numbers(frame, extract) if is_csv else _cast_to_declared(frame, extract)
+    if ROW_ORDER in frame.columns or ROW_ORDER not in columns:
+        ordered = frame if frame.columns == columns else keep_columns(frame, columns)
+        return materialize(ordered) if is_csv else ordered
+
+    # Spark takes splits largest first, so a row's id orders it only within its own split.
+    part = F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
+    place = F.monotonically_increasing_id() if is_csv else F.col("_metadata.row_index")
+    located = frame.select("*", part.alias(PART), place.alias(PLACE_IN_PART))
+    return keep_columns(number_rows(materialize(located) if is_csv else located, ROW_ORDER), columns)
 
 
 def read_extracts(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -43,13 +55,20 @@ def read_extracts(spark: SparkSession, folder: str, *names: str) -> dict[str, Da
 
 
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Each train applicant's outcome."""
-    return read_extract(spark, folder, "application_train", [APPLICANT, LABEL])
+    """Each train applicant's outcome, from the folder's `target` table, or else from its train applications."""
+    name = LABEL_TABLE if _matches(spark, folder, LABEL_TABLE) else "application_train"
+    return read_extract(spark, folder, name, list(LABELS.needed), LABELS)
+
+
+def write_labels(spark: SparkSession, input_dir: str, label_dir: str, file_format: str = "parquet") -> None:
+    """Store the labels as a table of their own, which is all that `read_labels` then needs in `label_dir`."""
+    labels = read_extract(spark, input_dir, "application_train", list(LABELS.needed), LABELS)
+    Table(spark, label_dir, LABEL_TABLE, file_format).write(labels)
 
 
 def check_extracts(spark: SparkSession, folder: str, *names: str) -> None:
     """Raise `ExtractError` now, from headers alone, and not hours into a run."""
-    run_concurrently(spark, lambda name: _open(spark, folder, name), names)
+    run_concurrently(spark, lambda name: _open(spark, folder, name, EXTRACTS[name]), names)
 
 
 def stream_extract(spark: SparkSession, inbox: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -58,12 +77,15 @@ def stream_extract(spark: SparkSession, inbox: str, name: str, max_files_per_bat
     return spark.readStream.schema(EXTRACTS[name].schema).options(**options).parquet(inbox)
 
 
-def _open(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, str]:
-    path, file_format = _find(spark, folder, name)
+def _open(spark: SparkSession, folder: str, name: str, extract: Extract) -> tuple[DataFrame, str]:
+    matches = _matches(spark, folder, name)
+    if len(matches) != 1:
+        raise ExtractError(f"Expected one {name}.parquet or {name}.csv in {folder}, found {len(matches)}")
+    [(path, file_format)] = matches
     frame = spark.read.parquet(path) if file_format == "parquet" else _read_csv_text(spark, path)
     lower_case = {column: column.lower() for column in frame.columns if not column.islower()}
     frame = frame.withColumnsRenamed(lower_case).drop(*SAVED_INDEX_NAMES)
-    absent = [column for column in EXTRACTS[name].needed if column not in frame.columns]
+    absent = [column for column in extract.needed if column not in frame.columns]
     if absent:
         raise ExtractError(f"{path} lacks the needed columns {', '.join(absent)}")
     return frame, file_format
@@ -78,21 +100,18 @@ def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, text.schema, multiLine=whole_parts, enforceSchema=trust_headers)
 
 
-def _find(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    """`{name}.parquet` or `{name}.csv`; failing that, the one such file in another case or with a prefix."""
+def _matches(spark: SparkSession, folder: str, name: str) -> list[tuple[str, str]]:
+    """`{name}.parquet` or `{name}.csv`; failing that, all such files in another case or with a prefix."""
     for file_format in FORMATS:
         path = files.join(folder, f"{name}.{file_format}")
         if files.exists(spark, path):
-            return path, file_format
-    similar = [
+            return [(path, file_format)]
+    return [
         (files.join(folder, entry), file_format)
         for entry in files.list_names(spark, folder)
         for file_format in FORMATS
         if f"_{entry.lower()}".endswith(f"_{name}.{file_format}")
     ]
-    if len(similar) != 1:
-        raise ExtractError(f"Expected one {name}.parquet or {name}.csv in {folder}, found {len(similar)}")
-    return similar[0]
 
 
 def _cast_to_declared(frame: DataFrame, extract: Extract) -> DataFrame:

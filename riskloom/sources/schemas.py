@@ -104,6 +104,10 @@ EXTRACTS = {
     "application_csv": Extract.declare("seq bigint, file_name string, line_text string", "line_no bigint"),
 }
 
+# What labels need, be they in a table of their own or in the train applications.
+LABEL_TABLE = "target"
+LABELS = Extract.declare(f"{APPLICANT} bigint, {LABEL} int")
+
 # The fields of the application files whose raw lines the `application_csv` extract holds.
 DELIVERED_APPLICATIONS = Extract.declare(
     "sk_id_curr bigint",

@@ -17,6 +17,7 @@ from riskloom.operators.windows import RunningSum, with_window_features
 from riskloom.sources import files
 
 FORMATS = ("parquet", "csv")
+PART, PLACE_IN_PART = "_part", "_place_in_part"
 
 # Quotes are doubled inside quoted fields, and white space is part of a value.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -52,7 +53,7 @@ class Table:
         """Write parts that hold consecutive ranges, so that in name order they form one sorted table."""
         self.write(sort_rows(frame, order_by))
 
-    def read(self, schema: str | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         """Without a schema, the columns of a CSV table are text."""
         if self.file_format == "csv":
             # Names may hold line breaks. That makes a part unsplittable, but each was one task's work anyway.
@@ -61,14 +62,8 @@ class Table:
 
     def read_with_positions(self) -> DataFrame:
         """A Parquet table with each row's `row_position`, from 1, in its parts taken in name order."""
-        rows = self.read().select(
-            "*", F.col("_metadata.file_name").alias("_part"), F.col("_metadata.row_index").alias("_index")
-        )
-        sizes = rows.groupBy("_part").agg(F.count("*").alias("rows"))
-        before = RunningSum(F.col("rows"), finish=lambda through: through - F.col("rows"))
-        offsets = with_window_features(sizes, [], ["_part"], {"_before": before}).drop("rows")
-        placed = join_lookup(rows, offsets, ["_part"], row_id=["_index"])
-        return placed.withColumn("row_position", F.expr("_before + _index + 1")).drop("_part", "_index", "_before")
+        places = {PART: F.col("_metadata.file_name"), PLACE_IN_PART: F.col("_metadata.row_index")}
+        return number_rows(self.read().withColumns(places), "row_position")
 
     def write_features(self, features: DataFrame) -> None:
         """Write a matrix with one column per feature."""
@@ -82,6 +77,15 @@ class Table:
         return matrix.rename_features(matrix.pack(keyed, features, keep=[key]), exact_name)
 
 
+def number_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Replace `PART` and `PLACE_IN_PART`, which counts up within a part, by a number from 1 over the sorted parts."""
+    sizes = rows.groupBy(PART).agg(F.count("*").alias("rows"), F.max(PLACE_IN_PART).alias("last"))
+    shift = RunningSum(F.col("rows"), finish=lambda through: through - F.col("last"))
+    shifts = with_window_features(sizes, [], [PART], {"_shift": shift}).select(PART, "_shift")
+    placed = join_lookup(rows, shifts, [PART], row_id=[PLACE_IN_PART])
+    return placed.withColumn(name, F.col(PLACE_IN_PART) + F.col("_shift")).drop(PART, PLACE_IN_PART, "_shift")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object) -> DataFrame:
     """Read headed CSV in which an empty field is null and `""` is the empty string. A malformed line is an error."""
     # Spark keeps the two apart only if its mark for null is something other than the empty string.
