@@ -80,7 +80,7 @@ class BinningModel(Fitted):
 
     `bins` has a record of `bin_search.FEATURE_SCHEMA` per name. A categorical column is cut along the number of
     each category's pre-bin, which `categories` holds. An unseen category is encoded as 0, and a number beyond the
-    fitted range falls in the outermost bin.
+    fitted range falls in the outermost bin. The features in `keep_raw` also stay, in front of the encoded ones.
     """
 
     numeric: list[str]
@@ -88,6 +88,7 @@ class BinningModel(Fitted):
     bins: dict[str, dict]
     missing_woe: float
     categories: DataFrame | None
+    keep_raw: Sequence[str] = ()
 
     def iv(self, name: str) -> float:
         return sum(self.bins[name]["iv"])
@@ -100,12 +101,12 @@ class BinningModel(Fitted):
         """Whether the feature had at least two different values."""
         return self.bins[name]["varies"]
 
-    def only(self, names: Sequence[str]) -> BinningModel:
+    def only(self, names: Sequence[str], keep_raw: Sequence[str] = ()) -> BinningModel:
         """A model that encodes just these features, so that no work is spent on the others."""
         wanted = set(names)
         numeric, categorical = ([name for name in kind if name in wanted] for kind in (self.numeric, self.categorical))
         bins = {name: self.bins[name] for name in numeric + categorical}
-        return BinningModel(numeric, categorical, bins, self.missing_woe, self.categories)
+        return BinningModel(numeric, categorical, bins, self.missing_woe, self.categories, list(keep_raw))
 
     def numeric_table(self, spark: SparkSession) -> DataFrame:
         """A row per feature and bin, which holds `lower_edge <= x < upper_edge`; bin -1 holds the nulls."""
@@ -126,15 +127,14 @@ class BinningModel(Fitted):
         table = table.join(members, ["feature", "bin"], "left")
         return table.select("feature", "bin", listed, "n", "events", "woe", "iv")
 
-    def encode(self, features: DataFrame, keep_raw: Sequence[str] = ()) -> DataFrame:
-        """`transform`, with the features in `keep_raw` staying in front of the encoded ones."""
+    def _transform(self, features: DataFrame) -> DataFrame:
         records = [{"cuts": self.bins[name]["cuts"], "woe": self.bins[name]["woe"][1:]} for name in self.bins]
         lookups = constant(records, "array<struct<cuts:array<double>,woe:array<double>>>")
         numbers = F.transform(
             matrix.values_of(features, self.numeric),
             lambda value, index: self._weight(value.isNull(), value, lookups[index]),
         )
-        parts = [matrix.values_of(features, keep_raw), numbers]
+        parts = [matrix.values_of(features, self.keep_raw), numbers]
 
         prebin_columns = {name: f"_prebin{index}" for index, name in enumerate(self.categorical)}
         if prebin_columns:
@@ -145,12 +145,9 @@ class BinningModel(Fitted):
             ]
             parts.append(F.array(*weights))
 
-        names = [*keep_raw, *[name + ENCODED_SUFFIX for name in self.bins]]
+        names = [*self.keep_raw, *[name + ENCODED_SUFFIX for name in self.bins]]
         return matrix.with_features(features, F.concat(*parts), names).drop(*prebin_columns, *prebin_columns.values())
 
-    def _transform(self, features: DataFrame) -> DataFrame:
-        return self.encode(features)
-
     def _weight(self, is_missing: Column, place: Column, lookup: Column) -> Column:
         of_bin = F.when(place.isNotNull(), F.get(lookup["woe"], count_below(lookup["cuts"], place, inclusive=True)))
         return F.when(is_missing, float(self.missing_woe)).otherwise(F.coalesce(of_bin, F.lit(0.0)))

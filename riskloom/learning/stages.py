@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
@@ -22,7 +22,10 @@ class Learner(Estimator):
 
 
 class Fitted(Model, MLWritable, MLReadable):
-    """A model whose state is the fields of a dataclass. `save` stores DataFrames as Parquet and the rest as JSON."""
+    """A model whose state is the fields of a dataclass.
+
+    `save` stores DataFrames as Parquet, pipelines in their own way, and the rest as JSON.
+    """
 
     def __post_init__(self) -> None:
         Model.__init__(self)
@@ -51,6 +54,16 @@ class FeatureSubset(Fitted):
         return matrix.select_features(features, self.names)
 
 
+@dataclass(eq=False)
+class FeaturePrefix(Fitted):
+    """Puts `prefix` before the name of every feature of a matrix."""
+
+    prefix: str
+
+    def _transform(self, features: DataFrame) -> DataFrame:
+        return matrix.prefix_features(features, self.prefix)
+
+
 def for_mllib(features: DataFrame, label: str) -> DataFrame:
     """A matrix without nulls as the `label` and `features` vector that MLlib's learners read."""
     return features.select(F.col(label).alias("label"), array_to_vector(F.col(matrix.FEATURES)).alias("features"))
@@ -66,7 +79,11 @@ class _Writer(MLWriter):
         tables = [name for name, value in state.items() if isinstance(value, DataFrame)]
         for name in tables:
             state.pop(name).write.parquet(files.join(path, name))
-        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, {"state": state, "tables": tables})
+        pipelines = [name for name, value in state.items() if isinstance(value, PipelineModel)]
+        for name in pipelines:
+            state.pop(name).save(files.join(path, name))
+        contents = {"state": state, "tables": tables, "pipelines": pipelines}
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, contents)
 
 
 class _Reader(MLReader):
@@ -77,4 +94,5 @@ class _Reader(MLReader):
     def load(self, path: str) -> Fitted:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
         tables = {name: self.sparkSession.read.parquet(files.join(path, name)) for name in metadata["tables"]}
-        return self.model_class(**metadata["state"], **tables)
+        pipelines = {name: PipelineModel.load(files.join(path, name)) for name in metadata.get("pipelines", [])}
+        return self.model_class(**metadata["state"], **tables, **pipelines)

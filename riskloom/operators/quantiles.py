@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.names import as_column
 from riskloom.functions.scalar import finite, number, ratio
 from riskloom.operators import matrix
-from riskloom.operators.skew import join_lookup
+from riskloom.operators.skew import MAX_BROADCAST_ROWS, join_lookup
 from riskloom.operators.windows import RunningSum, WholeGroup, with_window_features
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, settle
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -65,14 +65,18 @@ def group_medians(rows: DataFrame, keys: Sequence[str], value: str, exact: bool
     return rows.groupBy(*keys).agg(F.count(known).alias("n"), estimate.alias("median"))
 
 
+def peer_medians(rows: DataFrame, keys: Sequence[str], value: str, exact: bool = True) -> DataFrame:
+    """The `group_medians` of peers, who share all `keys`, computed once. A row with a null key has no peers."""
+    return settle(group_medians(rows.dropna(subset=list(keys)), keys, value, exact), MAX_BROADCAST_ROWS)
+
+
 def with_ratio_to_peer_median(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, row_id: str, exact: bool = True
+    rows: DataFrame, medians: DataFrame, keys: Sequence[str], value: str, name: str, row_id: str
 ) -> DataFrame:
-    """Add `n_peers`, `peer_median` and, as `name`, the value over that median.
+    """From `peer_medians`, add `n_peers`, `peer_median` and, as `name`, the value over that median.
 
-    Peers share all `keys`. A row with a null key has none, and all three columns are null.
+    All three are null in a row with a null key.
     """
-    medians = group_medians(rows.dropna(subset=list(keys)), keys, value, exact)
     peers = medians.withColumnsRenamed({"n": "n_peers", "median": "peer_median"})
     has_peers = ~F.array_contains(F.array(*[as_column(key).isNull() for key in keys]), True)
     return join_lookup(rows, peers, keys, [row_id]).select(

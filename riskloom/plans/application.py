@@ -11,7 +11,7 @@ from riskloom.operators import matrix
 from riskloom.operators.cleaning import null_future_days, null_non_finite, null_placeholders
 from riskloom.operators.columns import keep_columns
 from riskloom.operators.combining import stack_tagged
-from riskloom.operators.quantiles import with_ratio_to_peer_median
+from riskloom.operators.quantiles import peer_medians, with_ratio_to_peer_median
 from riskloom.sources.schemas import APPLICANT, IS_TRAIN, LABEL, attributes, numeric_attributes, string_attributes
 
 # What the application form holds in place of an answer.
@@ -79,13 +79,19 @@ def rating_statistics() -> dict[str, Column]:
     }
 
 
-def with_income_ratio(cleaned: DataFrame, exact: bool = True) -> DataFrame:
-    """Compare each income with the median among applicants of the same employer type and education."""
-    return with_ratio_to_peer_median(cleaned, PEER_GROUP, "amt_income_total", "income_ratio", APPLICANT, exact)
+def peer_incomes(cleaned: DataFrame, exact: bool = True) -> DataFrame:
+    """The median income among applicants of the same employer type and education."""
+    return peer_medians(cleaned, PEER_GROUP, "amt_income_total", exact)
 
 
-def enrich(cleaned: DataFrame) -> DataFrame:
-    return with_income_ratio(cleaned).drop("n_peers", "peer_median").withColumns(ratios() | rating_statistics())
+def with_income_ratio(cleaned: DataFrame, medians: DataFrame) -> DataFrame:
+    """Compare each income with the median that `peer_incomes` found for its group."""
+    return with_ratio_to_peer_median(cleaned, medians, PEER_GROUP, "amt_income_total", "income_ratio", APPLICANT)
+
+
+def enrich(cleaned: DataFrame, medians: DataFrame) -> DataFrame:
+    compared = with_income_ratio(cleaned, medians).drop("n_peers", "peer_median")
+    return compared.withColumns(ratios() | rating_statistics())
 
 
 def role_columns(applications: DataFrame) -> list[str]:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.learning.binning import ENCODED_SUFFIX, MIN_IV, BinningModel, OptimalBinning
 from riskloom.learning.scaling import Filler, MeanImputer
-from riskloom.operators import matrix
+from riskloom.learning.stages import FeaturePrefix
 from riskloom.runtime import run_together
-from riskloom.sources.schemas import APPLICANT, IS_TRAIN, LABEL, string_attributes
+from riskloom.sources.schemas import IS_TRAIN, LABEL, string_attributes
 
 APPLICATION_PREFIX = "app_"
 APPLICATION_PREBINS = 30
@@ -29,9 +29,9 @@ class Keep(Enum):
 
 @dataclass(frozen=True)
 class Selection:
-    """A matrix of the kept features, their information values, and how many forms competed."""
+    """What turns candidates into the kept features, the information values of those, and how many forms competed."""
 
-    features: DataFrame
+    encoder: PipelineModel
     iv: dict[str, float]
     candidates: int
 
@@ -51,9 +51,8 @@ def select_history_features(candidates: DataFrame, keep: Keep, missing_woe: floa
         raw, encoded = _encoded_ivs(model, model.numeric), {}
 
     kept_raw, kept_encoded = _predictive(raw), _predictive(encoded)
-    features = model.only(list(kept_encoded)).encode(candidates, keep_raw=list(kept_raw))
-    iv = kept_raw | _with_suffix(kept_encoded)
-    return Selection(features.select(APPLICANT, matrix.FEATURES), iv, len(raw) + len(encoded))
+    encoder = PipelineModel([model.only(list(kept_encoded), keep_raw=list(kept_raw))])
+    return Selection(encoder, kept_raw | _with_suffix(kept_encoded), len(raw) + len(encoded))
 
 
 def select_application_features(candidates: DataFrame) -> Selection:
@@ -68,13 +67,13 @@ def select_application_features(candidates: DataFrame) -> Selection:
 
     kept_raw, kept_encoded = _predictive(raw), _predictive(encoded)
     iv = kept_raw | _with_suffix(kept_encoded)
-    features = model.only(list(kept_encoded)).encode(candidates, keep_raw=list(kept_raw))
-    filled = Filler({name: means.values.get(name) for name in iv}).transform(features)
-    return Selection(
-        matrix.prefix_features(filled.select(APPLICANT, IS_TRAIN, matrix.FEATURES), APPLICATION_PREFIX),
-        {APPLICATION_PREFIX + name: value for name, value in iv.items()},
-        len(raw) + len(encoded),
-    )
+    stages = [
+        model.only(list(kept_encoded), keep_raw=list(kept_raw)),
+        Filler({name: means.values.get(name) for name in iv}),
+        FeaturePrefix(APPLICATION_PREFIX),
+    ]
+    prefixed = {APPLICATION_PREFIX + name: value for name, value in iv.items()}
+    return Selection(PipelineModel(stages), prefixed, len(raw) + len(encoded))
 
 
 def _encoded_ivs(model: BinningModel, names: list[str]) -> dict[str, float]:

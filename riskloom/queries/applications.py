@@ -29,13 +29,15 @@ def external_score_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_to_peer_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each income against the exact median of applicants with the same employer type and education."""
-    compared = application.with_income_ratio(application_clean(spark, data_dir))
+    cleaned = application_clean(spark, data_dir)
+    compared = application.with_income_ratio(cleaned, application.peer_incomes(cleaned))
     return compared.select(APPLICANT, IS_TRAIN, "peer_median", "income_ratio")
 
 
 def peer_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """`income_to_peer_median` with a sketched median, which spares the shuffle of all incomes."""
-    compared = application.with_income_ratio(application_clean(spark, data_dir), exact=False)
+    cleaned = application_clean(spark, data_dir)
+    compared = application.with_income_ratio(cleaned, application.peer_incomes(cleaned, exact=False))
     return compared.select(APPLICANT, IS_TRAIN, "n_peers", "peer_median", "income_ratio")
 
 
