@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import matrix
 from riskloom.operators.aggregation import aggregate_by_spec
-from riskloom.operators.cleaning import null_non_finite
-from riskloom.operators.combining import align_by_key
+from riskloom.operators.cleaning import null_future_days, null_non_finite
+from riskloom.operators.combining import align_by_key, stack
 from riskloom.plans.application import role_columns
 from riskloom.plans.selection import APPLICATION_PREFIX
 from riskloom.runtime import run_concurrently
@@ -39,15 +39,24 @@ def history_summaries(histories: Mapping[str, DataFrame], statistics: Sequence[s
     return run_concurrently(histories["bureau"].sparkSession, summarize, HISTORY_PREFIXES)
 
 
-def assemble(applications: DataFrame, summaries: Sequence[DataFrame]) -> DataFrame:
+def assemble(applications: DataFrame, summaries: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """The screening matrix: each application's numbers as `app_{attribute}`, then its history summaries or nulls.
 
-    `applications` may be a stream.
+    Days that are not in the past, such as the start of a pensioner's job, are placeholders and become null. The
+    columns in `keep` stay beside the matrix, with the same prefix.
     """
-    own = matrix.pack(applications, numeric_attributes(applications), keep=role_columns(applications))
+    kept = [*role_columns(applications), *keep]
+    own = matrix.pack(null_future_days(applications), numeric_attributes(applications), keep=kept)
+    own = own.withColumnsRenamed({name: APPLICATION_PREFIX + name for name in keep})
     return matrix.join_features(matrix.prefix_features(own, APPLICATION_PREFIX), summaries, APPLICANT)
 
 
+def joined_summaries(summaries: Sequence[DataFrame]) -> DataFrame:
+    """The `history_summaries` side by side in one matrix, with a row for everyone who has any history."""
+    everyone = stack(summary.select(APPLICANT) for summary in summaries).distinct()
+    return matrix.join_features(matrix.pack(everyone, []), summaries, APPLICANT)
+
+
 def history_coverage(histories: Mapping[str, DataFrame], labels: DataFrame) -> DataFrame:
     """Everyone with any history: whether they are `labelled`, and their number of rows in each history or null."""
     names = {name: f"{prefix}count" for name, prefix in HISTORY_PREFIXES.items()} | {"bureau": "bur_count"}

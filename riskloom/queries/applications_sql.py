@@ -71,6 +71,6 @@ def history_joins(statistics: list[str]) -> str:
 
 ASSEMBLE_FEATURES = f"""
 SELECT *
-FROM (SELECT sk_id_curr, is_train, {each("{0}::DOUBLE AS app_{0}", _NUMBERS)} FROM {APPLICATIONS})
+FROM (SELECT sk_id_curr, is_train, {each("{0}::DOUBLE AS app_{0}", _NUMBERS)} FROM ({APPLICATION_CLEAN}))
 {history_joins(["mean"])}
 """
