@@ -5,22 +5,30 @@ change and not the table. Readers use only folders whose write committed and let
 Hence a stopped writer leaves the previous contents readable, and a batch that is offered again is recognised
 by its label. Now and then an upsert writes the whole table, which keeps reads short; folders before such a
 snapshot are no longer read and may be expired. There must be one writer at a time.
+
+A snapshot is partitioned into buckets by a hash of the first key, so looking up a few keys reads only their buckets.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.operators.combining import stack_tagged
 from riskloom.operators.skew import HeavyGroups
 from riskloom.sources import files
 
+BUCKETS_SETTING = "spark.riskloom.tableBuckets"
+DEFAULT_BUCKETS = 16
+
+_BUCKET, _LAYOUT_FILE = "key_bucket", "_layout.json"
 _FOLDER_NAME = re.compile(r"(?P<number>[0-9]{10})-(?P<kind>snapshot|changes)-(?P<label>[\w.-]+)", re.ASCII)
 
 
@@ -43,18 +51,26 @@ class UpsertTable:
 
     def has(self, label: str) -> bool:
         """Whether the batch with this label has been stored."""
-        return bool(self._paths_of(label))
+        return bool(self._stored(label))
+
+    def labels(self) -> list[str]:
+        """The labels of the stored batches from the last snapshot on."""
+        return [write.label for write in self._current()]
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that were written for a stored batch: its changes, or the whole table if it made a snapshot."""
-        return self.spark.read.parquet(*self._paths_of(label))
+        [write] = self._stored(label)
+        return self._read_snapshot(write.path) if write.is_snapshot else self.spark.read.parquet(write.path)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or `only` those that match a row of the given frame, which has some of the keys."""
+        """The current rows, or `only` those that match a row of the given frame, which has some of the keys.
+
+        That frame is evaluated twice, so it should be a stored one.
+        """
         current = self._current()
         if not current:
             raise FileNotFoundError(f"No table has been written to {self.folder}")
-        snapshot = self.spark.read.parquet(current[0].path)
+        snapshot = self._read_snapshot(current[0].path, only)
         versions = [snapshot, *[self.spark.read.schema(snapshot.schema).parquet(write.path) for write in current[1:]]]
         if len(versions) == 1:
             return self._matching(snapshot, only)
@@ -72,7 +88,30 @@ class UpsertTable:
             raise ValueError(f"A label may hold only letters, digits, dots, dashes and underscores: {label!r}")
         if current and is_snapshot:
             rows = self._latest(_numbered([self.read(), rows]))
-        rows.write.parquet(files.join(self.folder, name))
+        if is_snapshot:
+            self._write_snapshot(rows, files.join(self.folder, name))
+        else:
+            rows.write.parquet(files.join(self.folder, name))
+
+    def _write_snapshot(self, rows: DataFrame, path: str) -> None:
+        """Each snapshot records its number of buckets, so the setting may grow with the table."""
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        layout = {"buckets": buckets, "schema": rows.schema.jsonValue()}
+        files.write_text(self.spark, files.join(path, _LAYOUT_FILE), json.dumps(layout))
+        placed = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        placed.write.partitionBy(_BUCKET).parquet(path, mode="append")
+
+    def _read_snapshot(self, path: str, only: DataFrame | None = None) -> DataFrame:
+        layout = json.loads(files.read_text(self.spark, files.join(path, _LAYOUT_FILE)))
+        rows = self.spark.read.schema(StructType.fromJson(layout["schema"]).add(_BUCKET, "integer")).parquet(path)
+        if only is not None and self.keys[0] in only.columns:
+            wanted = only.select(self._bucket(layout["buckets"])).distinct().collect()
+            rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in wanted]))
+        return rows.drop(_BUCKET)
+
+    def _bucket(self, buckets: int) -> Column:
+        """Keys are hashed as text, so that their integer type does not matter."""
+        return F.pmod(F.hash(F.col(self.keys[0]).cast("string")), F.lit(buckets))
 
     def _matching(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
         if only is None:
@@ -87,9 +126,8 @@ class UpsertTable:
         values = F.struct(*numbered.drop("_version", *self.keys).columns)
         return numbered.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("_row")).select(*self.keys, "_row.*")
 
-    def _paths_of(self, label: str) -> list[str]:
-        attempts = [write.path for write in self._writes() if write.label == label]
-        return [path for path in attempts if files.is_complete(self.spark, path)]
+    def _stored(self, label: str) -> list[_Write]:
+        return [write for write in self._writes() if write.label == label and files.is_complete(self.spark, write.path)]
 
     def _current(self) -> list[_Write]:
         """The last committed snapshot and the committed changes after it."""

@@ -10,6 +10,7 @@ from riskloom.operators.aggregation import ONE_PASS_STATISTICS
 from riskloom.operators.cleaning import null_non_finite
 from riskloom.operators.rollup import STATISTICS
 from riskloom.plans import card
+from riskloom.runtime import materialize, release
 from riskloom.sources import files
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.upserts import UpsertTable
@@ -42,11 +43,12 @@ def merge_delivery(statements: DataFrame, output_dir: str, delivery: str) -> boo
     table = _table(statements.sparkSession, output_dir)
     if table.has(delivery):
         return False
-    changed = _summarize(statements)
+    changed = delivered = materialize(_summarize(statements))
     if table.exists():
-        both = table.read(only=changed.select(APPLICANT)).unionByName(changed)
+        both = table.read(only=delivered.select(APPLICANT)).unionByName(delivered)
         changed = both.groupBy(APPLICANT).agg(*[F.expr(sql).alias(name) for name, sql in _MERGED.items()])
     table.upsert(changed, delivery)
+    release(delivered)
     return True
 
 

@@ -15,6 +15,7 @@ from riskloom.operators.aggregation import ONE_PASS_STATISTICS
 from riskloom.operators.cleaning import null_non_finite
 from riskloom.operators.rollup import STATISTICS
 from riskloom.plans import bureau, installments, pos
+from riskloom.runtime import scratch_folder
 from riskloom.sources import files
 from riskloom.sources.schemas import APPLICANT, CREDIT
 from riskloom.sources.upserts import UpsertTable
@@ -58,9 +59,11 @@ def track_bureau_statuses(spark: SparkSession, feed: Feed, credits: DataFrame) -
     """Keep each applicant's record at other lenders in `repayment_record_table`; every credit weighs the same.
 
     Spark's state is per credit. Each batch stores the changed credits and then averages the stored credits of
-    their applicants, whom `credits` names. Reports on unknown credits are ignored.
+    their applicants, whom `credits` names. That table is put into buckets once, so that a batch reads only those it
+    needs. Reports on unknown credits are ignored.
     """
-    reports, owners = feed.read(spark, "bureau_balance"), credits.select(CREDIT, APPLICANT)
+    reports, owners = feed.read(spark, "bureau_balance"), UpsertTable(spark, scratch_folder(spark, "owners"), [CREDIT])
+    owners.upsert(credits.select(CREDIT, APPLICANT), "credits")
     per_credit = reports.groupBy(CREDIT).agg(
         F.count("*").alias("n_months"),
         F.max("months_balance").alias("latest_month"),
@@ -69,6 +72,9 @@ def track_bureau_statuses(spark: SparkSession, feed: Feed, credits: DataFrame) -
     credit_table = UpsertTable(spark, files.join(feed.output_dir, "credit_records"), [APPLICANT, CREDIT])
     applicant_table = repayment_record_table(spark, feed.output_dir)
 
+    def with_owners(changed: DataFrame) -> DataFrame:
+        return changed.join(owners.read(only=changed.select(CREDIT)), CREDIT)
+
     def refresh_applicants(label: str) -> None:
         affected = credit_table.read(only=credit_table.written_by(label).select(APPLICANT))
         records = affected.groupBy(APPLICANT).agg(
@@ -79,4 +85,4 @@ def track_bureau_statuses(spark: SparkSession, feed: Feed, credits: DataFrame) -
         )
         applicant_table.upsert(records, label)
 
-    return store_changes(per_credit.join(owners, CREDIT), feed, credit_table, then=refresh_applicants)
+    return store_changes(per_credit, feed, credit_table, enrich=with_owners, then=refresh_applicants)

@@ -11,22 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.learning.logistic import INTERCEPT, LogisticModel
 from riskloom.learning.scaling import StandardizerModel
 from riskloom.plans import scoring, screening
-from riskloom.runtime import local_table, materialize, run_concurrently
+from riskloom.runtime import materialize, release
 from riskloom.sources import files
 from riskloom.sources.extracts import read_extracts
-from riskloom.sources.schemas import SCORE_SCHEMA
+from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.tables import Table
-from riskloom.streaming.sink import Feed
-
-SCORECARD_SCHEMA = "feature string, mean double, deviation double, coefficient double"
+from riskloom.sources.upserts import UpsertTable
+from riskloom.streaming.sink import Feed, store_changes
 
 
 @dataclass(frozen=True)
 class ModelStore:
-    """A folder with all that scoring needs: the history summaries and a scorecard.
-
-    The scorecard has each feature's mean, deviation and coefficient, and a row for the intercept.
-    """
+    """A folder with all that scoring needs: one table of all history summaries, and a scorecard."""
 
     spark: SparkSession
     folder: str
@@ -35,41 +31,46 @@ class ModelStore:
     def scorecard(self) -> Table:
         return Table(self.spark, self.folder, "scorecard")
 
+    @property
+    def summaries(self) -> UpsertTable:
+        return UpsertTable(self.spark, files.join(self.folder, "history_summaries"), [APPLICANT])
+
     def prepare(self, extract_dir: str) -> None:
         """Summarise the histories and fit the model, unless an earlier run finished doing so."""
         if self.scorecard.is_complete():
             return
         extracts = read_extracts(self.spark, extract_dir, "application_train", *screening.HISTORY_PREFIXES)
-        summaries = dict(zip(self._summary_tables(), screening.history_summaries(extracts)))
-        run_concurrently(self.spark, lambda table: table.write(summaries[table]), summaries)
-
-        train = materialize(screening.assemble(extracts["application_train"], self.summaries()))
-        scaler, regression = scoring.scaled_logistic().fit(train).stages
-        rows = [(name, scaler.means[name], scaler.deviations[name], b) for name, b in regression.coefficients.items()]
-        rows.append((INTERCEPT, None, None, regression.intercept))
-        self.scorecard.write(local_table(self.spark, rows, SCORECARD_SCHEMA))
-
-    def summaries(self) -> list[DataFrame]:
-        return run_concurrently(self.spark, Table.read, self._summary_tables())
+        self.summaries.upsert(screening.joined_summaries(screening.history_summaries(extracts)), "histories")
+        train = materialize(screening.assemble(extracts["application_train"], [self.summaries.read()]))
+        self.scorecard.write(scoring.scorecard(self.spark, *scoring.scaled_logistic().fit(train).stages))
+        release(train)
 
     def model(self) -> PipelineModel:
-        rows = {row.feature: row for row in sorted(self.scorecard.read(SCORECARD_SCHEMA).collect())}
+        rows = {row.feature: row for row in sorted(self.scorecard.read(scoring.SCORECARD_SCHEMA).collect())}
         intercept = rows.pop(INTERCEPT).coefficient
         means, deviations, coefficients = (
-            {name: row[column] for name, row in rows.items()} for column in ("mean", "deviation", "coefficient")
+            {name: row[column] for name, row in rows.items()} for column in ("mean_value", "deviation", "coefficient")
         )
         return PipelineModel([StandardizerModel(means, deviations), LogisticModel(coefficients, intercept)])
 
-    def _summary_tables(self) -> list[Table]:
-        return [Table(self.spark, self.folder, f"{name}_summary") for name in screening.HISTORY_PREFIXES]
-
 
 def score_applications(spark: SparkSession, feed: Feed, store: ModelStore) -> StreamingQuery:
-    """Append each arriving application's default probability to the stored scores, exactly once."""
-    features = screening.assemble(feed.read(spark, "application_test"), store.summaries())
-    scores = scoring.default_probabilities(store.model(), features)
-    return feed.writer(scores).start(files.join(feed.output_dir, "scores"), format="parquet")
+    """Add each arriving application's default probability to the stored scores, exactly once.
+
+    A batch looks up the summaries of its own applicants, and reads no other buckets.
+    """
+    model = store.model()
+
+    def score(applications: DataFrame) -> DataFrame:
+        summaries = store.summaries.read(only=applications.select(APPLICANT))
+        return scoring.default_probabilities(model, screening.assemble(applications, [summaries]))
+
+    return store_changes(feed.read(spark, "application_test"), feed, _score_table(spark, feed.output_dir), enrich=score)
 
 
 def read_scores(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(SCORE_SCHEMA).parquet(files.join(output_dir, "scores"))
+    return _score_table(spark, output_dir).read()
+
+
+def _score_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+    return UpsertTable(spark, files.join(output_dir, "scores"), [APPLICANT])

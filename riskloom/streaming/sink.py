@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.runtime import materialize, release, session_settings
 from riskloom.sources import files
 from riskloom.sources.extracts import stream_extract
 from riskloom.sources.upserts import UpsertTable
 
+# State has an entry for every key ever seen, so it is kept off the heap, and a batch uploads only what it changed.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -25,32 +35,51 @@ class Feed:
     max_files_per_batch: int | None = None
     interval: str | None = None
 
+    @property
+    def checkpoint(self) -> str:
+        return files.join(self.output_dir, "checkpoint")
+
     def read(self, spark: SparkSession, extract: str) -> DataFrame:
         return stream_extract(spark, self.inbox, extract, self.max_files_per_batch)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = files.join(self.output_dir, "checkpoint")
-        return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
+    def stream_id(self, spark: SparkSession) -> str | None:
+        """The id that Spark gave the stream when it made the checkpoint, if there is one."""
+        path = files.join(self.checkpoint, "metadata")
+        return json.loads(files.read_text(spark, path))["id"] if files.exists(spark, path) else None
 
 
 def store_changes(
-    aggregate: DataFrame, feed: Feed, table: UpsertTable, then: Callable[[str], None] | None = None
+    stream: DataFrame,
+    feed: Feed,
+    table: UpsertTable,
+    enrich: Callable[[DataFrame], DataFrame] | None = None,
+    then: Callable[[str], None] | None = None,
 ) -> StreamingQuery:
-    """Upsert the groups that each batch changed, and pass the batch's label on to `then`.
+    """Upsert the rows that each batch added or changed, after any `enrich`, and pass the batch's label on to `then`.
 
-    Spark's checkpoint makes every row count once in the aggregate. A replayed batch keeps its label, and so is
-    stored once too.
+    Spark's checkpoint makes every row count once. A replayed batch keeps its label, and so is stored once too. A
+    table that was written under another checkpoint is refused, because this one knows nothing of the rows behind it.
     """
+    spark = stream.sparkSession
+    owner = feed.stream_id(spark)
+    if any(label.rpartition("-")[0] != owner for label in table.labels()):
+        raise FileExistsError(f"{table.folder} was not written under {feed.checkpoint}; restore that or start anew")
 
     def on_batch(changed: DataFrame, batch: int) -> None:
-        label = f"batch{batch}"
+        label = f"{feed.stream_id(spark)}-batch{batch}"
         if table.has(label):
             # Spark advances its state only while a batch is computed.
             changed.write.format("noop").mode("append").save()
+        elif enrich:
+            stored = materialize(changed)
+            table.upsert(enrich(stored), label)
+            release(stored)
         else:
             table.upsert(changed, label)
         if then:
             then(label)
 
-    return feed.writer(aggregate).outputMode("update").foreachBatch(on_batch).start()
+    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
+    writer = stream.writeStream.trigger(**trigger).option("checkpointLocation", feed.checkpoint).outputMode("update")
+    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}):
+        return writer.foreachBatch(on_batch).start()
