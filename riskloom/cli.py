@@ -8,11 +8,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from riskloom.jobs import exploration, features, ingest, training, workflow
+from riskloom.jobs import drift, exploration, features, ingest, rescoring, training, workflow
+from riskloom.learning.trees import BoostSplitSelector
 from riskloom.runtime import build_session
 from riskloom.sources import files
 from riskloom.sources.csv_lines import read_lines
 from riskloom.sources.extracts import ExtractError, read_extract
+from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.sources.tables import FORMATS
 from riskloom.streaming import card_refresh, histories, scoring
 from riskloom.streaming.sink import Feed
@@ -20,8 +22,10 @@ from riskloom.streaming.sink import Feed
 log = logging.getLogger(__name__)
 
 EXTRACT_FOLDER = "folder of the extracts, each a Parquet table or a headed CSV file"
+LABEL_FOLDER = "folder of the label table `target`, or else of the train applications"
 FEATURE_FOLDER = "folder of the feature tables"
 SCORE_FOLDER = "folder for the score file"
+STATE_FOLDER = "folder of all that the feature jobs and training learn, which is what `score` needs"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,25 +34,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("riskloom").setLevel(logging.INFO)
     try:
         options.command(build_session(options.master), options)
-    except (ExtractError, FileNotFoundError) as error:
+    except (ExtractError, rescoring.StateError, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"riskloom: {error}") from error
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Go from raw extracts to the score file, skipping whatever an earlier run finished."""
-    workflow.run_all(spark, options.input, options.features, options.output, options.format, options.stop_after)
+    folders = options.input, options.features, options.output
+    workflow.run_all(spark, *folders, options.format, options.stop_after, _selector(options), options.state)
 
 
 def build_features(spark: SparkSession, options: Namespace) -> None:
     """Run one feature job, replacing its tables."""
-    features.FEATURE_JOBS[options.job].run(spark, options.input, options.output, options.format)
+    job = features.FEATURE_JOBS[options.job]
+    job.run(spark, options.input, options.output, options.format, options.labels, options.state)
 
 
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train and cross-validate on the written feature tables, and score the test applicants."""
-    report = training.train_and_score(spark, options.input, options.features, options.output, options.format)
-    if options.save_model:
-        report.model.pipeline.save(options.save_model)
+    folders = options.input, options.features, options.output
+    training.train_and_score(spark, *folders, options.format, _selector(options), options.state)
+
+
+def score(spark: SparkSession, options: Namespace) -> None:
+    """Score applications from raw extracts and a saved state, without labels and without fitting anything."""
+    rescoring.score_deliveries(spark, options.state, options.input, options.output, options.deliveries)
+
+
+def report_drift(spark: SparkSession, options: Namespace) -> None:
+    """Measure for every feature how far the test applicants differ from the train applicants."""
+    drift.report_drift(spark, options.input, options.output, options.format)
 
 
 def load_files(spark: SparkSession, options: Namespace) -> None:
@@ -91,6 +106,10 @@ def score_arrivals(spark: SparkSession, options: Namespace) -> None:
     scoring.score_applications(spark, _feed(options), store).awaitTermination()
 
 
+def _selector(options: Namespace) -> BoostSplitSelector:
+    return BoostSplitSelector(APPLICANT, LABEL, trees=options.trees)
+
+
 def _feed(options: Namespace) -> Feed:
     return Feed(options.inbox, options.output, options.max_files, options.interval)
 
@@ -111,10 +130,17 @@ def _parser() -> ArgumentParser:
     whole_run.add_argument("--stop-after", choices=workflow.STEPS, default=workflow.TRAINING)
     one_job = add(build_features, input=EXTRACT_FOLDER, output=FEATURE_FOLDER)
     one_job.add_argument("job", choices=features.FEATURE_JOBS)
-    trainer = add(train, input=EXTRACT_FOLDER, features=FEATURE_FOLDER, output=SCORE_FOLDER)
-    trainer.add_argument("--save-model", help="new folder for the fitted pipeline")
+    one_job.add_argument("--labels", help=f"{LABEL_FOLDER}, if that is not the input folder")
+    trainer = add(train, input=LABEL_FOLDER, features=FEATURE_FOLDER, output=SCORE_FOLDER)
+    for own in (whole_run, one_job, trainer):
+        own.add_argument("--state", help=STATE_FOLDER)
+    for own in (whole_run, trainer):
+        own.add_argument("--trees", type=int, default=BoostSplitSelector.trees, help="trees that select features")
+    scorer = add(score, state=STATE_FOLDER, input=EXTRACT_FOLDER, output=SCORE_FOLDER)
+    scorer.add_argument("--deliveries", nargs="+", default=["application_test"], help="extracts of the applications")
     explorer = add(explore, input=EXTRACT_FOLDER, output="folder for the tables")
-    for own in (whole_run, one_job, trainer, explorer):
+    drifter = add(report_drift, input=EXTRACT_FOLDER, output="folder for the two tables")
+    for own in (whole_run, one_job, trainer, explorer, drifter):
         own.add_argument("--format", choices=FORMATS, default="parquet", help="file format of the tables")
 
     add(load_files, input="folder of the delivered CSV files", output="folder for the two tables")

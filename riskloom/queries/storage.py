@@ -5,6 +5,8 @@ Without an `output_dir`, files go to a scratch folder that lasts as long as the
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from riskloom.functions.scalar import finite
 from riskloom.jobs.ingest import ingest_applications
 from riskloom.operators import matrix
 from riskloom.operators.categories import category_cells
-from riskloom.operators.cleaning import narrow_integers, narrowest_integer_types
+from riskloom.operators.cleaning import narrow_doubles, narrow_integers, narrowest_float_types, narrowest_integer_types
 from riskloom.operators.columns import affix_columns
 from riskloom.operators.combining import stack, stack_tagged
 from riskloom.plans import installments, previous
@@ -62,15 +64,14 @@ def sorted_payment_export(spark: SparkSession, data_dir: str, output_dir: str |
 
 def narrow_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the large extracts with each integer column in the smallest safe type, and list those types."""
-    names, folder = [TRAIN, POS, CARD, PAYMENTS], output_dir or scratch_folder(spark, "narrow")
+    names = [TRAIN, POS, CARD, PAYMENTS]
+    return _write_narrowed(spark, data_dir, output_dir, names, narrowest_integer_types, narrow_integers)
 
-    def narrow(name: str) -> DataFrame:
-        table = read_extract(spark, data_dir, name)
-        report = settle(narrowest_integer_types(table), len(table.columns))
-        Table(spark, folder, f"{name}_narrow").write(narrow_integers(table, report))
-        return report.withColumnRenamed("feature", "column_name")
 
-    return stack_tagged(dict(zip(names, run_concurrently(spark, narrow, names))), "table_name")
+def narrow_floats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the extracts with each double column in single precision if its range allows, and say what that loses."""
+    names = [TRAIN, BUREAU, PREVIOUS, POS, CARD, PAYMENTS]
+    return _write_narrowed(spark, data_dir, output_dir, names, narrowest_float_types, narrow_doubles)
 
 
 def sanitize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +85,22 @@ def sanitize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.join(namesakes, "clean_name").selectExpr(
         "raw_name", "clean_name", "n_rows", "flags > 1 AS collides", "raw_name = first_name AS is_first"
     )
+
+
+def _write_narrowed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    names: Sequence[str],
+    choose_types: Callable[[DataFrame], DataFrame],
+    apply_types: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    folder = output_dir or scratch_folder(spark, "narrow")
+
+    def narrow(name: str) -> DataFrame:
+        table = read_extract(spark, data_dir, name)
+        report = settle(choose_types(table), len(table.columns))
+        Table(spark, folder, f"{name}_narrow").write(apply_types(table, report))
+        return report.withColumnRenamed("feature", "column_name")
+
+    return stack_tagged(dict(zip(names, run_concurrently(spark, narrow, names))), "table_name")

@@ -1,7 +1,7 @@
 """The queries of `storage`, stated in SQL."""
 
 from riskloom.queries.inputs import BUREAU, CARD, PAYMENTS, POS, PREVIOUS, TRAIN
-from riskloom.queries.inputs_sql import finite, for_each_extract, text_cells
+from riskloom.queries.inputs_sql import NUMBERS, cells, finite, for_each_extract, text_cells
 from riskloom.sources.schemas import DELIVERED_APPLICATIONS
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
@@ -98,6 +98,27 @@ FROM {finite(PAYMENTS)}
 
 NARROW_TYPES = f"SELECT * FROM {for_each_extract([TRAIN, POS, CARD, PAYMENTS], _integer_ranges)}"
 
+
+def _float_losses(extract: str) -> str:
+    doubles = f"SELECT column_name FROM (DESCRIBE {extract}) WHERE column_type = 'DOUBLE'"
+    return f"""(
+        SELECT column_name, min_value, max_value, n_infinite, if(fits, 'float', 'double') AS narrow_type,
+            if(fits, changed, 0) AS n_changed, if(fits, error, 0) AS max_error
+        FROM (
+            SELECT feature AS column_name, min(known) AS min_value, max(known) AS max_value,
+                count(*) FILTER (isinf(value)) AS n_infinite,
+                n_infinite = 0 AND max(abs(known)) < 3.4028234663852886e38 AS fits,
+                count(*) FILTER (stored <> known) AS changed, max(abs(stored - known)) AS error
+            FROM (
+                SELECT feature, value, if(isfinite(value), value, NULL) AS known,
+                    try_cast(known AS FLOAT)::DOUBLE AS stored
+                FROM {cells(extract, NUMBERS[extract])} WHERE feature IN ({doubles})
+            ) GROUP BY feature
+        ))"""
+
+
+NARROW_FLOATS = f"SELECT * FROM {for_each_extract([TRAIN, BUREAU, PREVIOUS, POS, CARD, PAYMENTS], _float_losses)}"
+
 SANITIZE_FEATURE_NAMES = f"""
 SELECT *, count(*) OVER namesakes > 1 AS collides, raw_name = min(raw_name) OVER namesakes AS is_first
 FROM (
