@@ -29,15 +29,17 @@ from riskloom.llm.arrays import (
     whole_groups,
 )
 from riskloom.llm.fm_index import FMIndex
-from riskloom.llm.frames import look_up, map_arrays, row_key, short_lived_shuffles, with_fields
+from riskloom.llm.frames import look_up, map_arrays, row_key, with_fields
 from riskloom.llm.words import Words, join_words, passages, split_words
-from riskloom.runtime import materialize, release
+from riskloom.runtime import materialize, release, session_settings
 
 GROUP_PASSAGES = 1024
 SHARD_PASSAGES = 16_384
 PASSAGE_WINDOWS = 64
 # An odd number near 2**64 over the golden ratio, which chains the hashes of words into that of a run.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Has each step free its shuffle files when its table is written, and not at some later garbage collection.
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _RESULT = "n_words long, n_removed long, removed_spans array<struct<start: int, stop: int>>, kept_text string"
 
@@ -63,7 +65,7 @@ def remove_repeats(
     if window < 1:
         raise ValueError("window must be at least one word")
     texts = docs.select(row_key(id_column, text).alias("key"), as_column(text).alias("text"))
-    with short_lived_shuffles(docs.sparkSession):
+    with session_settings(docs.sparkSession, SHORT_LIVED_SHUFFLES):
         spans = _repeated_spans(texts, window, group_passages)
     joined, found = look_up(docs, row_key(id_column, text), spans)
     marked = F.struct(as_column(text).alias("text"), F.col(found)["spans"].alias("spans"))
