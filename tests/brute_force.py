@@ -67,3 +67,16 @@ def logistic_optimum(features, labels, c=0.001):
 
 def probability(features, solution):
     return 1 / (1 + np.exp(-(np.asarray(features) @ solution[:-1] + solution[-1])))
+
+
+def best_information_value_of_runs(n, events):
+    """The best total over every way of merging neighbouring groups into bins of 5%, for thousands of groups."""
+    good, bad = (np.append(0, np.cumsum(counts)) for counts in (n - events, events))
+    best = np.append(0.0, np.full(len(n), -np.inf))
+    for end in range(1, len(best)):
+        own_good, own_bad = good[end] - good[:end], bad[end] - bad[:end]
+        mixed = (own_good > 0) & (own_bad > 0)
+        good_share, bad_share = np.where(mixed, own_good / good[-1], 1), np.where(mixed, own_bad / bad[-1], 1)
+        totals = best[:end] + (good_share - bad_share) * np.log(good_share / bad_share)
+        best[end] = totals.max(where=(own_good + own_bad) * 20 >= n.sum(), initial=-np.inf)
+    return best[-1]

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from riskloom.operators.skew import BLOCK_ROWS_SETTING
-from riskloom.runtime import build_session
+from riskloom.runtime import build_session, session_settings
 from tests.rough_data import write_rough_copy
-from tests.support import LIKE_A_CLUSTER, connect, session_settings
+from tests.support import LIKE_A_CLUSTER, connect
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,5 @@
 """Helpers for building small inputs and comparing results."""
 
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -31,21 +30,6 @@ def connect(data_dir):
     return database
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def table(spark, schema, *rows):
     return local_table(spark, rows, schema)
 

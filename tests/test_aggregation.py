@@ -60,7 +60,8 @@ def test_a_rollup_equals_aggregating_spelt_out_flags(spark, numbers):
     frame["key"], frame["kind"] = random.zipf(1.5, 300), random.choice(["a", "b", "nan", None], 300)
     rows = spark.createDataFrame(frame).replace(float("nan"), None).repartition(3)
     flags = OneHot(["kind"]).fit(rows)
-    found = to_pandas(matrix.unpack(rollup.roll_up(rows, "key", columns, flags.flag_names, flags.flags_set())))
+    located, flags_set = flags.locate(rows)
+    found = to_pandas(matrix.unpack(rollup.roll_up(located, "key", columns, flags.flag_names, flags_set)))
 
     groups = pd.get_dummies(frame.fillna({"kind": "nan"}), dtype=float).groupby("key")
     expected = groups.agg(list(rollup.STATISTICS))

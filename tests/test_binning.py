@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -102,6 +103,30 @@ def test_awkward_features_are_still_cut_well(spark):
     assert selector.fit(rows).names == list(features)[:-1]
 
 
+def test_cuts_do_not_depend_on_how_rows_are_placed(spark):
+    random = np.random.default_rng(2)
+    risk = random.random(60_000)
+    features = {"even": risk, "narrow": 5 + risk / 1e4, "tiny": risk / 1e12, "tailed": np.tan((risk - 0.5) * 3.14)}
+    rows = labelled_matrix(spark, random.random(60_000) < risk**2, **features)
+    layouts = [rows.coalesce(1), rows.repartition(7), rows.repartitionByRange(3, "y", F.desc("id"))]
+    first, *others = (OptimalBinning("y").fit(layout).bins for layout in layouts)
+    assert others == [first, first]
+    assert all(len(found["cuts"]) > 10 for found in first.values())
+
+
+def test_categories_are_grouped_near_the_best_at_every_cardinality(spark):
+    random = np.random.default_rng(3)
+    frame = pd.DataFrame({f"of{count}": np.arange(10_000) % count for count in (12, 150, 1500, 4000, 10_000)})
+    frame["uneven"] = random.zipf(1.2, 10_000)
+    frame = frame.astype(str).assign(y=(random.random(10_000) < 0.08).astype(int))
+    names = list(frame.drop(columns="y"))
+    model = OptimalBinning("y", names).fit(matrix.pack(spark.createDataFrame(frame), []))
+    for name in names:
+        groups = frame.groupby(name).y.agg(["mean", "size", "sum"]).sort_values("mean", kind="stable")
+        best = brute_force.best_information_value_of_runs(groups["size"].to_numpy(), groups["sum"].to_numpy())
+        assert 0.98 * best <= model.iv(name) <= best + 1e-9, name
+
+
 def test_no_cut_falls_between_values_that_differ_by_float_noise(spark):
     values = [0.3] * 40 + [0.1 + 0.2] * 40 + [1.0] * 40
     labels = [1] * 2 + [0] * 38 + [1] * 12 + [0] * 28 + [1] * 30 + [0] * 10

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from riskloom.functions.names import model_names
 from riskloom.operators import cleaning, columns, combining, matrix
 from tests.support import INF, NAN, by_feature, rows_of, table
 
@@ -50,6 +51,14 @@ def test_doubles_narrow_only_within_the_range_of_floats(spark):
     assert dict(cleaning.narrow_doubles(frame).dtypes) == {"a": "float", "b": "double", "c": "double"}
 
 
+def test_only_narrowed_columns_lose_precision(spark):
+    frame = table(spark, "a double, b double", (0.1, 0.1), (NAN, -INF), (2.0**24 + 1, None))
+    assert rows_of(cleaning.narrowest_float_types(frame)) == [
+        ("a", 0.1, 2.0**24 + 1, 0, "float", 2, 1),
+        ("b", 0.1, 0.1, 1, "double", 0, 0),
+    ]
+
+
 def test_columns_are_chosen_by_type_and_name(spark):
     frame = table(spark, "SK_ID_PREV long, days float, name string, ok boolean")
     assert columns.numeric_columns(frame) == ["SK_ID_PREV", "days"]
@@ -58,14 +67,13 @@ def test_columns_are_chosen_by_type_and_name(spark):
     assert columns.affix_columns(frame, "a_", "_z", skip=frame.columns[:3]).columns[2:] == ["name", "a_ok_z"]
 
 
-def test_cleaned_names_stay_distinct(spark):
-    frame = table(spark, "a int, b int, c int", (1, 2, 3)).toDF("Car, used", "Car used", "car: used")
-    assert columns.sanitize_columns(frame).columns == ["Car used", "Car used#2", "car used#3"]
+def test_cleaned_names_stay_distinct():
+    cleaned = model_names(["Car, used", "Car used", "car: used"])
+    assert list(cleaned.values()) == ["Car used", "Car used#2", "car used#3"]
 
 
-def test_the_first_of_repeated_names_stays(spark):
-    deduped = columns.dedupe_columns(table(spark, "a int, b int, c int", (1, 2, 3)).toDF("x.y", "z", "x.y"))
-    assert deduped.first().asDict() == {"x.y": 1, "z": 2}
+def test_the_first_of_repeated_names_stays():
+    assert list(model_names(["x.y", "z", "x.y"]).items()) == [("x.y", "x.y"), ("z", "z")]
 
 
 def test_statistics_of_no_columns_are_an_empty_report(spark):

@@ -71,6 +71,26 @@ def test_density(counted):
         assert curve.density.tolist() == pytest.approx(kernels.mean(axis=1), abs=1e-7)
 
 
+def test_sketches_merge_in_two_levels(spark, monkeypatch, capsys):
+    monkeypatch.setattr(profiling, "TASKS_PER_MERGE", 2)
+    columns = ["id", "id div 50000 AS half", "if(id < 50000, -0D, 0D) AS zero", "double(NULL) AS empty"]
+    rows = spark.range(0, 100_000, 1, 8).selectExpr(*columns)
+    distinct = profiling.estimate_distinct_counts(rows, rows.columns)
+    medians = profiling.estimate_quantiles(rows, ["id", "empty"], {"p50": 0.5})
+    assert rows_of(distinct) == [
+        ("empty", 0, True, 0),
+        ("half", 100_000, False, 2),
+        ("id", 100_000, False, pytest.approx(100_000, rel=0.05)),
+        ("zero", 100_000, True, 1),
+    ]
+    assert rows_of(medians) == [("empty", 0, *[None] * 3), ("id", 100_000, 0, 99_999, pytest.approx(50_000, abs=100))]
+    assert rows_of(profiling.estimate_quantiles(rows.limit(0), ["id"], {"p50": 0.5})) == [("id", 0, *[None] * 3)]
+    assert rows_of(profiling.estimate_distinct_counts(rows.limit(0), ["id"])) == [("id", 0, True, 0)]
+    distinct.explain()
+    medians.explain()
+    assert "SinglePartition" not in capsys.readouterr().out
+
+
 def test_repeated_rows_treat_nan_as_null_and_zeros_as_equal(spark):
     rows = table(spark, "x double, count string", (NAN, "a"), (None, "a"), (0.0, "a"), (-0.0, "a"), (0.0, "A"))
     assert rows_of(profiling.duplicate_counts(rows, rows.columns)) == [(5, 3, 2)]

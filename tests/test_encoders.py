@@ -21,6 +21,7 @@ def test_flags_tell_apart_values_that_differ_in_case(spark):
     encoded = model.transform(rows.union(table(spark, "id int, kind string", (5, "unseen"))))
     assert model.flag_names == ["kind_A", "kind_a", "kind_nan"]
     assert encoded.columns == ["id", "kind_A", "kind_a#2", "kind_nan"]
+    assert model.stored_names(rows) == encoded.columns[1:]
     assert rows_of(encoded) == [(1, 0, 1, 0), (2, 1, 0, 0), (3, 0, 0, 1), (4, 0, 0, 1), (5, 0, 0, 0)]
 
 
@@ -29,9 +30,13 @@ def test_without_a_null_flag_nan_is_ordinary_text(spark):
     assert rows_of(OneHot(null_flag=False).fit(rows).transform(rows)) == [(1, 0), (2, 1)]
 
 
-def test_too_many_flags_are_refused_and_not_cut_off(spark):
-    with pytest.raises(ValueError, match="more than 3 values"):
-        OneHot(max_flags=3).fit(spark.range(4).selectExpr("string(id)"))
+def test_every_value_of_a_huge_vocabulary_gets_its_flag(spark):
+    rows = spark.range(10_500).selectExpr("id", "nullif(string(id), '7') AS kind")
+    model = OneHot().fit(rows)
+    located, [position] = model.locate(rows)
+    found = {key: model.flag_names[at] for key, at in located.select("id", position).collect()}
+    assert found == {key: f"kind_{key}" for key in range(10_500)} | {7: "kind_nan"}
+    assert rows_of(model.melt(rows.where("id = 9999"), "id").where("value = 1")) == [(9999, "kind_9999", 1)]
 
 
 def test_quantile_bins_are_closed_on_the_right(spark):

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import filters
 from riskloom.operators.correlation import pairwise_correlations
-from tests.support import INF, NAN, by_feature, labelled_matrix, rows_of, session_settings, table
+from riskloom.runtime import session_settings
+from tests.support import INF, NAN, by_feature, labelled_matrix, rows_of, table
 
 
 def unlabelled(spark, **features):

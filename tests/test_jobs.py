@@ -1,19 +1,22 @@
 """The feature jobs, training, the resumable whole run and the command line."""
 
 import logging
+import shutil
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom import cli
-from riskloom.jobs import training, workflow
+from riskloom.jobs import rescoring, training, workflow
 from riskloom.jobs.features import FEATURE_JOBS
 from riskloom.learning.binning import ENCODED_SUFFIX
 from riskloom.learning.trees import BoostSplitSelector
 from riskloom.operators import matrix
-from riskloom.plans import application, scoring
+from riskloom.operators.rollup import to_long
+from riskloom.plans import application, previous, scoring
 from riskloom.queries import applications_sql, histories_sql, loans, loans_sql, whole_jobs
 from riskloom.queries.models_sql import AUC_GINI
 from riskloom.sources.extracts import read_extract
@@ -24,6 +27,8 @@ from tests.support import INF, assert_matches_sql, rows_of, table, to_pandas
 
 FEW_TREES = BoostSplitSelector("sk_id_curr", "target", trees=8)
 
+STRAIGHT, TURNING = [(), (1,), (-1,)], [(1, -1), (-1, 1)]
+
 # Per job: its query, its rollup, the prefix of its features, their forms, and what a null is encoded as.
 HISTORY_JOBS = {
     "bureau": (whole_jobs.bureau_features, histories_sql.BUREAU_ROLLUP, "'buro'", {"raw", "encoded"}, 0.0),
@@ -51,6 +56,34 @@ def assert_encodes(encoded, raw, labels, missing_woe):
         assert woe == 0 or woe == pytest.approx(np.log(good / bad))
 
 
+def attainable_iv(values, labels):
+    """An information value that lawful bins certainly reach: that of the best single cut at a decile."""
+    totals, missing = (len(labels), labels.sum()), np.isnan(values)
+    deciles = [] if missing.all() else np.nanquantile(values.round(6), np.arange(1, 10) / 10)
+    splits = (brute_force.counts_between(values.round(6), labels, [cut]) for cut in deciles)
+    best = max((brute_force.best_information_value(*split, *totals) for split in splits), default=0)
+    return best + brute_force.information_value([missing.sum()], [labels[missing].sum()], *totals)
+
+
+def assert_selected_by_iv(result, found, candidates, labels, forms):
+    """Stated values follow from the encoded columns, and no clearly predictive candidate was rejected."""
+    ivs, known = result.groupby("feature").iv.first(), labels.dropna()
+    for name in found.filter(regex=f"{ENCODED_SUFFIX}$"):
+        raw = name.removesuffix(ENCODED_SUFFIX)
+        bins = known.groupby(found[name]).agg(["size", "sum"])
+        counts = *bins.to_numpy().T, len(known), known.sum()
+        straight, turning = (brute_force.best_information_value(*counts, shapes) for shapes in (STRAIGHT, TURNING))
+        assert ivs[name] in (pytest.approx(straight), pytest.approx(turning)), name
+        # Bins that lack a class all have the weight 0, and so cannot be told apart afterwards.
+        assert raw not in ivs or 0 in bins.index or ivs[raw] == pytest.approx(brute_force.information_value(*counts))
+
+    varying = candidates.loc[known.index].loc[:, lambda own: own.round(6).nunique() > 1]
+    floors = varying.apply(lambda values: attainable_iv(values.to_numpy(), known.to_numpy()))
+    predictive = floors[floors > 0.03]
+    assert predictive.index.isin(ivs.index.str.removesuffix(ENCODED_SUFFIX)).mean() > 0.95
+    assert len(forms) == 1 or (ivs[predictive.index] >= 0.9 * predictive).all()
+
+
 @pytest.mark.parametrize("job", HISTORY_JOBS)
 def test_history_features_follow_from_the_rollup(spark, rough_dir, rough_db, job):
     query, rollup, prefix, forms, missing_woe = HISTORY_JOBS[job]
@@ -67,6 +100,24 @@ def test_history_features_follow_from_the_rollup(spark, rough_dir, rough_db, job
             assert_encodes(found[name], expected[name.removesuffix(ENCODED_SUFFIX)], labels, missing_woe)
         else:
             np.testing.assert_allclose(found[name], expected[name], rtol=1e-9, atol=1e-7, err_msg=name)
+    assert_selected_by_iv(result, found, expected.filter(regex="_(min|max|mean|var|sum)$"), labels, forms)
+
+
+def test_a_huge_amount_is_reported_and_does_not_stop_the_job(spark, tiny_dir, tmp_path):
+    huge = F.when(F.col("sk_id_prev") % 5 == 0, 1e200).otherwise(F.col("amt_credit"))
+    applications = read_extract(spark, tiny_dir, "previous_application").withColumn("amt_credit", huge)
+    Table(spark, str(tmp_path), "previous_application").write(applications)
+    report = FEATURE_JOBS["previous"].run(spark, str(tmp_path), str(tmp_path), label_dir=tiny_dir)
+    assert report.checks["overflowed_cells"] > 0 == report.checks["rows_with_infinite_inputs"]
+    assert not np.isinf(pd.read_parquet(tmp_path / "previous_features.parquet")).any(axis=None)
+
+
+def test_a_rollup_takes_any_number_of_categories(spark, tiny_dir):
+    one = read_extract(spark, tiny_dir, "previous_application").limit(1)
+    many = one.withColumn("sk_id_prev", F.explode(F.sequence(F.lit(1), F.lit(10_001))))
+    rolled_up = previous.rollup(many.withColumn("name_loan_purpose", F.col("sk_id_prev").cast("string")))
+    purposes = to_long(rolled_up, "sk_id_curr").where(F.col("feature").startswith("name_loan_purpose"))
+    assert dict(purposes.groupBy("sum_value").count().collect()) == {1: 10_001, 0: 1}
 
 
 def test_application_features_are_filled_or_encoded(spark, rough_dir, rough_db):
@@ -153,6 +204,55 @@ def test_held_out_applicants_are_ranked_better_than_by_any_rating(spark, large_d
     assert brute_force.auc(scored.score, scored.target) > large_db.sql(AUC_GINI).df().auc.max() + 0.05
 
 
+@pytest.fixture(scope="module")
+def first_run(spark, tiny_dir, tmp_path_factory):
+    """The folder of a whole run from the command line, with its features, scores and state."""
+    folder = tmp_path_factory.mktemp("run")
+    outputs = [f"--{name}={folder / name}" for name in ("features", "output", "state")]
+    cli.main(["run", "--input", tiny_dir, *outputs, "--trees=8"])
+    return folder
+
+
+def test_saved_state_scores_some_applicants_as_the_first_run_did(spark, tiny_dir, first_run, tmp_path):
+    def state_files():
+        return {path: path.stat().st_mtime_ns for path in (first_run / "state").rglob("*")}
+
+    # Without the other applicants, any vocabulary, median or whole-table value that was fitted again would change.
+    for name in set(EXTRACTS) - {"application_train", "application_csv"}:
+        rows = pd.read_parquet(f"{tiny_dir}/{name}.parquet", dtype_backend="pyarrow")
+        if "sk_id_curr" in rows:
+            stranger = rows[:1].assign(**dict.fromkeys(rows.filter(like="sk_id_"), -1))
+            stranger = stranger.assign(**dict.fromkeys(rows.select_dtypes("string"), "never seen"))
+            rows = pd.concat([rows[rows.sk_id_curr.astype(int) % 3 == 0], stranger.astype(rows.dtypes)])
+        rows.to_parquet(tmp_path / f"{name}.parquet", index=False)
+    before = state_files()
+    cli.main(["score", f"--state={first_run / 'state'}", f"--input={tmp_path}", f"--output={tmp_path}"])
+
+    scores = dict(Table(spark, str(tmp_path), "application_test_scores", "csv").read(SCORE_SCHEMA).collect())
+    at_first = training.latest_submission(spark, str(first_run / "output")).read(SCORE_SCHEMA)
+    assert 0 < scores.pop(-1) < 1 and len(set(scores.values())) > 3
+    assert scores == pytest.approx(dict(at_first.where("sk_id_curr % 3 = 0").collect()), abs=1e-12)
+    assert state_files() == before
+
+    pd.read_parquet(tmp_path / "bureau.parquet").drop(columns="credit_type").to_parquet(tmp_path / "bureau.parquet")
+    with pytest.raises(SystemExit, match="credit_type"):
+        cli.main(["score", f"--state={first_run / 'state'}", f"--input={tmp_path}", f"--output={tmp_path}"])
+
+
+def test_state_must_be_complete_and_belong_together(spark, tiny_dir, first_run, tmp_path):
+    with pytest.raises(rescoring.StateError, match="incomplete"):
+        rescoring.load_state(spark, str(tmp_path))
+    copy = shutil.copytree(first_run, tmp_path / "copy")
+    state, features = f"--state={copy / 'state'}", str(copy / "features")
+    cli.main(["build-features", "card", "--input", tiny_dir, "--output", features, state])
+    with pytest.raises(rescoring.StateError, match="Train again: the features of card"):
+        rescoring.load_state(spark, str(copy / "state"))
+    cli.main(["train", "--input", tiny_dir, "--features", features, f"--output={tmp_path}", state, "--trees=2"])
+    _, model = rescoring.load_state(spark, str(copy / "state"))
+    described = training.model_report(spark, str(copy / "state")).read()
+    assert described.where("selected").count() == len(model.stages[-1].coefficients)
+
+
 def test_the_exploration_writes_every_table(spark, rough_dir, rough_db, tmp_path):
     sizes = to_pandas(loans.pos_exploration_report(spark, rough_dir, str(tmp_path)))
     assert sorted(sizes.table_name) == sorted(path.stem for path in tmp_path.iterdir())

@@ -1,6 +1,10 @@
 """The default model, its validation, its metrics and the tree selectors."""
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
@@ -15,6 +19,7 @@ from riskloom.queries import models, selection
 from riskloom.queries.applications_sql import APPLICATION_CLEAN, ASSEMBLE_FEATURES
 from riskloom.queries.inputs_sql import NUMBERS
 from riskloom.queries.models_sql import AUC_GINI, STRATIFIED_FOLDS
+from riskloom.runtime import session_settings, shared_folder
 from tests import brute_force
 from tests.support import NAN, by_feature, labelled_matrix, rows_of, table, to_pandas
 
@@ -81,6 +86,25 @@ def test_refitted_scores_beat_the_best_rating(spark, large_dir, large_db):
     assert brute_force.auc(scores.score, scores.target) > large_db.sql(AUC_GINI).df().auc.max()
 
 
+def test_refitted_scores_of_a_fold_ignore_its_labels_in_a_larger_file(spark, large_dir, large_db, tmp_path):
+    train = pq.read_table(f"{large_dir}/application_train.parquet").sort_by("sk_id_curr")
+    folds = large_db.sql(STRATIFIED_FOLDS).df().sort_values("sk_id_curr").fold.to_numpy()
+    labels = train["target"].to_numpy().copy()
+    # Before the first row of another fold, labels can change places without moving any row to another fold.
+    np.random.default_rng(0).shuffle(labels[1 : folds.nonzero()[0][0]])
+    shuffled = train.set_column(train.column_names.index("target"), "target", pa.array(labels))
+
+    def first_fold(rows, name):
+        path = tmp_path / name / "application_train.parquet"
+        path.parent.mkdir()
+        pq.write_table(rows, path, compression="none", use_dictionary=False)
+        assert path.stat().st_size > 1 << 20
+        scores = models.cross_validate_refit(spark, str(path.parent))
+        return dict(scores.where("fold = 0").select("sk_id_curr", "score").collect())
+
+    assert first_fold(train, "before") == pytest.approx(first_fold(shuffled, "after"), abs=1e-9)
+
+
 def test_a_folds_own_labels_do_not_reach_its_scores(planted):
     stages = Pipeline(stages=[PredictiveBinning(OptimalBinning("y")), Standardizer(), BalancedLogistic("y")])
     rows = planted.withColumn("fold", (F.col("id") % 2).cast("int"))
@@ -165,6 +189,20 @@ def test_split_counts_do_not_depend_on_the_order_of_rows(planted):
     assert sum(row[0] for row in report.values()) <= 5 * 31
 
 
+def test_trees_do_not_depend_on_the_cores_and_leave_no_copy_behind(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    features = {f"x{number}": random.normal(size=40_000) for number in range(16)}
+    rows = labelled_matrix(spark, features["x0"] + random.normal(size=40_000) > 1, **features)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    checkpoints, reports = set(shared.glob("**/rdd-*")), []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            reports.append(rows_of(trees.BoostSplitSelector("id", "y", trees=3).report(rows.repartition(cores))))
+    assert reports[0] == reports[1]
+    assert set(shared.glob("**/rdd-*")) <= checkpoints
+
+
 def test_trees_select_nothing_from_one_class(planted):
     assert trees.ForestSelector("id", "y").fit(planted.where("y = 0")).names == []
 

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from riskloom.jobs import features
+from riskloom.operators.aggregation import aggregate_by_spec
+from riskloom.operators.skew import HeavyGroups
+from riskloom.plans import bureau, card, installments, pos, previous
 from riskloom.queries import applications, histories, loans, profiles, summaries
-from riskloom.sources.extracts import read_extracts, read_labels
-from tests.support import session_settings
+from riskloom.runtime import session_settings
+from riskloom.sources.extracts import read_extract, read_extracts, read_labels
 
 
 @pytest.fixture
@@ -51,6 +54,32 @@ def test_labels_join_a_rollup_without_shuffling_it_again(plan_of, any_block_size
     assert operators(plan_of(labelled)).count("Exchange") == operators(plan_of(rolled_up)).count("Exchange") + 1
 
 
+@pytest.mark.parametrize(
+    ("extract", "roll_up"),
+    [
+        ("bureau", bureau.rollup),
+        ("credit_card_balance", lambda rows, _: card.rollup(rows)),
+        ("installments_payments", lambda rows, _: installments.rollup(rows)),
+        ("installments_payments", lambda rows, _: aggregate_by_spec(rows, ["sk_id_curr"], summaries.PAYMENT_SUMMARY)),
+        ("pos_cash_balance", lambda rows, _: pos.candidates(rows)),
+        ("previous_application", lambda rows, _: previous.rollup(rows)),
+    ],
+    ids=["bureau", "card", "installment", "by specification", "pos", "previous"],
+)
+def test_a_table_with_heavy_keys_is_read_at_most_three_times(spark, rough_dir, like_a_cluster, extract, roll_up):
+    rows, seen = read_extract(spark, rough_dir, extract), spark.sparkContext.accumulator(0)
+    assert HeavyGroups.find(rows, ["sk_id_curr"])
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rolled_up = roll_up(rows.mapInArrow(counted, rows.schema), read_extract(spark, rough_dir, "bureau_balance"))
+    rolled_up.write.format("noop").mode("append").save()
+    assert seen.value / rows.count() in (2, 3)
+
+
 def test_all_features_of_a_loan_share_one_sort_and_window(plan_of):
     found = operators(plan_of(histories.installment_rollup))
     assert (found.count("Sort"), found.count("Window")) == (1, 1)

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,16 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in runtime.materialize(spark.range(3)).inputFiles())
 
 
+def test_only_scratch_tables_can_be_released(spark, tiny_dir):
+    stored = runtime.materialize(spark.range(3))
+    parts = [Path(path.removeprefix("file://")) for path in stored.inputFiles()]
+    assert all(part.exists() for part in parts)
+    runtime.release(stored)
+    assert not any(part.exists() for part in parts)
+    with pytest.raises(KeyError):
+        runtime.release(spark.read.parquet(f"{tiny_dir}/bureau.parquet"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

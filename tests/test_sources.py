@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.ingest import ingest_applications
 from riskloom.operators import matrix
-from riskloom.queries import encodings, selection, storage
+from riskloom.queries import encodings, histories, selection, storage
+from riskloom.runtime import session_settings
 from riskloom.sources.csv_lines import infer_column_types, read_lines
-from riskloom.sources.extracts import ExtractError, read_extract
+from riskloom.sources.extracts import ExtractError, read_extract, read_labels
 from riskloom.sources.schemas import EXTRACTS, Extract
 from riskloom.sources.tables import FORMATS, Table
-from riskloom.sources.upserts import UpsertTable
-from tests.support import INF, rows_of, session_settings, table
+from riskloom.sources.upserts import BUCKETS_SETTING, UpsertTable
+from tests.support import INF, rows_of, table
 
 
 def test_a_csv_extract_is_read_by_its_header(spark, tmp_path):
@@ -46,6 +48,27 @@ def test_file_order_stands_in_for_a_missing_row_order(spark, tmp_path):
         assert [row.amt_payment for row in payments.orderBy("seq").collect()] == list(range(300))
 
 
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_uneven_parts_are_ordered_by_name_and_not_by_size(spark, tmp_path, file_format):
+    folder = tmp_path / f"pos_cash_balance.{file_format}"
+    folder.mkdir()
+    reports = pd.DataFrame(dict.fromkeys(EXTRACTS["pos_cash_balance"].needed, 1) | {"sk_dpd": range(500)})
+    reports["name_contract_status"] = ["Active"] * 499 + ["Completed"]
+    for number, part in enumerate([reports[:30], reports[30:32], reports[32:]]):
+        getattr(part, f"to_{file_format}")(folder / f"part-{number}.{file_format}", index=False)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        numbered = read_extract(spark, str(tmp_path), "pos_cash_balance", ["seq", "sk_dpd"])
+        assert rows_of(numbered) == [(number + 1, number) for number in range(500)]
+        assert histories.pos_latest_snapshot(spark, str(tmp_path)).first().name_contract_status == "Completed"
+
+
+def test_labels_need_only_two_columns_and_prefer_their_own_table(spark, tmp_path):
+    (tmp_path / "application_train.csv").write_text("SK_ID_CURR,TARGET\n1,0\n")
+    assert rows_of(read_labels(spark, str(tmp_path))) == [(1, 0)]
+    (tmp_path / "target.csv").write_text("TARGET,SK_ID_CURR\n1,3\n0,2\n")
+    assert rows_of(read_labels(spark, str(tmp_path))) == [(2, 0), (3, 1)]
+
+
 def test_an_absent_extract_or_needed_column_stops_the_read(spark, tmp_path):
     with pytest.raises(ExtractError, match="found 0"):
         read_extract(spark, str(tmp_path), "bureau_balance")
@@ -131,6 +154,21 @@ def test_narrowed_tables_keep_their_values(spark, tiny_dir, tmp_path):
     assert rows_of(narrow) == rows_of(read_extract(spark, tiny_dir, "pos_cash_balance"))
 
 
+def test_tables_with_narrowed_floats_keep_all_rows_and_other_columns(spark, tiny_dir, tmp_path):
+    storage.narrow_floats(spark, tiny_dir, str(tmp_path))
+    narrow, original = Table(spark, str(tmp_path), "bureau_narrow").read(), read_extract(spark, tiny_dir, "bureau")
+    assert narrow.dtypes == [(name, kind.replace("double", "float")) for name, kind in original.dtypes]
+    assert narrow.count() == original.count() and original.to(narrow.schema).exceptAll(narrow).isEmpty()
+
+
+def test_each_listed_column_holds_its_own_flag(spark, small_dir, tmp_path):
+    ones = dict(encodings.one_hot_encode(spark, small_dir, str(tmp_path)).groupBy("feature").sum("value").collect())
+    wide = pd.read_parquet(tmp_path / "previous_application_flags.parquet")
+    names = pd.read_parquet(tmp_path / "previous_application_flag_names.parquet")
+    assert {flag: wide[column].sum() for flag, column in names.to_numpy()} == ones
+    assert (names.feature != names.column_name).any()
+
+
 def test_reports_deliver_the_tables_they_describe(spark, tiny_dir, tmp_path):
     def written(name):
         return Table(spark, str(tmp_path), name).read()
@@ -166,6 +204,24 @@ def test_rows_can_be_looked_up_by_a_frequent_part_of_their_key(spark, tmp_path,
     assert found == [(1, number, 1 if number else 2) for number in range(30)]
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), ["id"])
+    with session_settings(spark, {BUCKETS_SETTING: 8}):
+        stored.upsert(spark.range(100).withColumn("value", F.lit(1)), "first")
+    parts = [part for part in tmp_path.glob("*/*/part-*") if 42 not in pq.ParquetFile(part).read()["id"].to_pylist()]
+    assert len(parts) == 7
+    for part in parts:
+        part.write_bytes(b"deliberately corrupted")
+    assert rows_of(stored.read(only=table(spark, "id int", (42,)))) == [(42, 1)]
+
+
+def test_a_table_may_start_empty(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), ["id"])
+    stored.upsert(table(spark, "id int, value int"), "first")
+    stored.upsert(table(spark, "id int, value int", (1, 2)), "second")
+    assert rows_of(stored.read()) == [(1, 2)] and stored.read(only=table(spark, "id int")).isEmpty()
+
+
 def test_a_failed_or_uncommitted_upsert_leaves_the_table_readable(spark, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), ["id"])
     stored.upsert(spark.range(2).withColumn("value", F.lit(1)), "first")

@@ -7,10 +7,11 @@ import pytest
 from riskloom.plans import scoring as batch_scoring
 from riskloom.plans import screening
 from riskloom.queries.inputs import history_summaries, train_matrix
+from riskloom.runtime import session_settings
 from riskloom.sources.extracts import read_extract
 from riskloom.streaming import card_refresh, histories, scoring
 from riskloom.streaming.sink import Feed
-from tests.support import NAN, rows_of, session_settings, table
+from tests.support import NAN, rows_of, table
 
 
 @pytest.fixture
@@ -43,6 +44,17 @@ def test_a_replayed_batch_of_payments_counts_once(spark, feed):
     ]
 
 
+def test_a_new_checkpoint_over_an_old_table_is_refused(spark, feed):
+    deliver(feed, table(spark, "sk_id_curr long, amt_payment double", (1, 10.0)))
+    stream = histories.track_payments(spark, feed)
+    stream.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in stream.lastProgress.stateOperators[0].customMetrics)
+
+    Path(feed.checkpoint).rename(Path(feed.output_dir, "mislaid"))
+    with pytest.raises(FileExistsError, match="payment_statistics"):
+        histories.track_payments(spark, feed)
+
+
 def test_late_and_restated_reports(spark, feed):
     schema = "sk_id_curr long, sk_id_prev long, seq long, months_balance int, cnt_instalment double, sk_dpd int"
     deliver(feed, table(spark, schema, (1, 7, 5, -1, NAN, 3)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import windows
 from riskloom.operators.skew import BLOCK_ROWS_SETTING, LIGHT, HeavyGroups, join_lookup
-from tests.support import rows_of, session_settings, table, to_pandas
+from riskloom.runtime import session_settings
+from tests.support import rows_of, table, to_pandas
 
 
 @pytest.fixture(scope="module")
