@@ -31,13 +31,14 @@ MAIN_NAMES = frozenset("content main".split())
 MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 
 OUTSIDE, IN_MAIN, IN_ARTICLE = 0, 1, 2
+WRAPPER_WORDS = 50
 
 # Python refuses to parse thousands of digits. Eight already show that a reference is out of range.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """`furniture` and `article` are what the markup suggests; `beside_article`, that it marks other text more clearly."""
+    """The markup suggests `furniture` and `article`. `beside_article` says that it marks other text more clearly."""
 
     text: str
     words: int
@@ -49,13 +50,16 @@ class Block(NamedTuple):
 
 
 class _Scope(NamedTuple):
-    """An open element, with what it and the ones around it mean for its text."""
+    """An open element, with what it and the ones around it mean for its text.
+
+    `furniture` is the number of the innermost element that is named as such, or 0.
+    """
 
     tag: str = ""
     block_tag: str = ""
     unseen: bool = False
     article: int = OUTSIDE
-    furniture: bool = False
+    furniture: int = 0
     in_header: bool = False
 
 
@@ -64,6 +68,7 @@ class _BlockParser(HTMLParser):
         super().__init__()
         self.blocks, self.pieces, self.linked = [], [], 0
         self.scopes, self.open_tags = [_Scope()], Counter()
+        self.furniture_elements, self.titled = 0, set()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS and not self.scopes[-1].unseen:
@@ -99,9 +104,11 @@ class _BlockParser(HTMLParser):
         if words := "".join(self.pieces).split():
             scope = self.scopes[-1]
             heading = scope.block_tag in HEADING_TAGS
-            furniture = scope.furniture or scope.in_header and not heading
-            links = min(self.linked / len(words), 1.0)
-            self.blocks.append(Block(" ".join(words), len(words), links, heading, furniture, scope.article))
+            links, byline = min(self.linked / len(words), 1.0), scope.in_header and not heading
+            block = Block(" ".join(words), len(words), links, heading, byline, scope.article)
+            self.blocks.append((block, scope.furniture))
+            if scope.block_tag == "h1":
+                self.titled.add(scope.furniture)
         self.pieces, self.linked = [], 0
 
     def _scope_of(self, tag: str, attributes: dict[str, str | None]) -> _Scope:
@@ -113,12 +120,14 @@ class _BlockParser(HTMLParser):
         # An article's own header holds its title as well as its byline.
         own_header = furniture == {"header"} and (outer.article != OUTSIDE or article == IN_ARTICLE)
         hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+        is_furniture = bool(furniture) and not own_header
+        self.furniture_elements += is_furniture
         return _Scope(
             tag,
             tag if tag in BLOCK_TAGS else outer.block_tag,
             outer.unseen or hidden or tag in UNSEEN_TAGS,
             max(outer.article, article if tag in BLOCK_TAGS else OUTSIDE),
-            outer.furniture and tag != "main" or bool(furniture) and not own_header,
+            self.furniture_elements if is_furniture else 0 if tag == "main" else outer.furniture,
             outer.in_header or own_header,
         )
 
@@ -129,9 +138,14 @@ def text_blocks(html: str) -> list[Block]:
     parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     parser.end_block()
-    marks = (block.article for block in parser.blocks if not block.furniture and block.link_density < 1)
-    clearest = max(marks, default=OUTSIDE)
-    return [block._replace(beside_article=True) if block.article < clearest else block for block in parser.blocks]
+    words = Counter()
+    for block, element in parser.blocks:
+        words[element] += block.words
+    # Whatever it is called, an element that holds the title and most of the words is a wrapper around the page.
+    wrappers = {0, *(element for element in parser.titled if words[element] > max(words.total() / 2, WRAPPER_WORDS))}
+    blocks = [block if element in wrappers else block._replace(furniture=True) for block, element in parser.blocks]
+    clearest = max((own.article for own in blocks if not own.furniture and own.link_density < 1), default=OUTSIDE)
+    return [block._replace(beside_article=True) if block.article < clearest else block for block in blocks]
 
 
 def _names(attributes: dict[str, str | None]) -> set[str]:

@@ -23,7 +23,7 @@ from riskloom.functions.names import as_column
 from riskloom.llm.arrays import text_chunks
 from riskloom.llm.frames import map_arrays, spare_name
 from riskloom.llm.html_blocks import Block, text_blocks
-from riskloom.runtime import local_table
+from riskloom.runtime import cached, local_table
 
 CONTENT_MARK = "¶"
 
@@ -60,18 +60,19 @@ def labelled_blocks(pages: DataFrame, html: str = "html") -> DataFrame:
     return parsed.select(F.inline(F.transform(blocks, row)))
 
 
-def fit_block_tree(pages: DataFrame, *, html: str = "html", max_depth: int = 8) -> Split | bool:
-    """Learn from pages in which every block of main text starts with `CONTENT_MARK`. Without any, nothing is kept."""
-    rows = labelled_blocks(pages, html)
-    names = rows.drop("label").columns
-    rows = rows.select(array_to_vector(F.array(*names)).alias("features"), "label").persist()
-    try:
+def fit_block_tree(pages: DataFrame, *, html: str = "html", max_depth: int = 8, min_leaf: int = 3) -> Split | bool:
+    """Learn from pages in which every block of main text starts with `CONTENT_MARK`. Without any, nothing is kept.
+
+    Every leaf rests on at least `min_leaf` blocks, so that the tree cannot learn single examples by heart.
+    """
+    blocks = labelled_blocks(pages, html)
+    names = blocks.drop("label").columns
+    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf, maxBins=128, impurity="entropy")
+    with cached(blocks.select(array_to_vector(F.array(*names)).alias("features"), "label")) as rows:
         labels = [row.label for row in rows.select("label").distinct().collect()]
         if len(labels) < 2:
             return labels == [1]
-        model = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, impurity="entropy", seed=0).fit(rows)
-    finally:
-        rows.unpersist()
+        model = learner.setSeed(0).fit(rows)
     return _read_tree(iter(model.toDebugString.splitlines()[1:]), names)
 
 

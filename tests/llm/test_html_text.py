@@ -23,8 +23,9 @@ LAYOUTS = {
         f"A title of five words {ONE} {TWO}"
     ),
     f"<form><header>{NOISE}</header><main><p>{ONE}</p><p hidden>{NOISE}</p></main></form>": ONE,
+    f"<div id='content-sidebar-wrap'><article><h1>Hi</h1><p>{NOISE}</article><div id='sidebar'>{ONE}": f"Hi {NOISE}",
     f"<title>{NOISE}</title><script>a='</p>'</script><style>p{{}}</style><!-- {NOISE} --><p>{ONE}</p>": ONE,
-    "<article><p>Fi<b>sh</b>&nbsp;&amp;\n\tchips<br>&#x1F41F; &lt;b&gt; &amp;amp;</article>": "Fish & chips 🐟 <b> &amp;",
+    "<article><p>Fi<b>sh</b>&nbsp;&amp;\n\tchips<br>&#x1F41F; &lt;b&gt; &amp;amp;</p>": "Fish & chips 🐟 <b> &amp;",
     f"<article><p class='notice'>{NOISE}<p>{ONE}</div></span>": ONE,
     f"<div>{ONE}</div><div>Quite so.</div><div>{TWO}</div><div>Top</div>": f"{ONE} Quite so. {TWO}",
     ONE: ONE,
