@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import as_column
-from riskloom.llm.arrays import list_lengths, lists_of, offsets_of, slices, text_chunks, utf8_bytes
+from riskloom.llm.arrays import list_lengths, offsets_of, slices, text_chunks, utf8_bytes
 from riskloom.llm.bpe_merging import ROWS_PER_QUERY, Merger
 from riskloom.llm.frames import map_arrays, with_fields
 

@@ -19,7 +19,7 @@ from riskloom.functions.names import as_column
 from riskloom.llm.arrays import best_per_query, list_lengths, lists_of
 from riskloom.llm.cross_polytope import CrossPolytope
 from riskloom.llm.frames import map_arrays, top_per_query
-from riskloom.runtime import local_table, materialize
+from riskloom.runtime import local_table, materialize, release
 
 BUCKET_ROWS = 512
 CELL_ROWS = 2048
@@ -54,26 +54,36 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
     items = materialize(_rankable(_usable(vectors, id_column, vector), k))
-    pending = materialize(_usable(queries, id_column, vector))
+    asking = materialize(_usable(queries, id_column, vector))
     results = [local_table(vectors.sparkSession, [], f"{_HITS}, rank int")]
-    if (n_items := items.count()) and not pending.isEmpty():
-        dimensions = items.union(pending).agg(F.max(F.size("vector"))).first()[0]
+    if (n_items := items.count()) and not asking.isEmpty():
+        dimensions = items.union(asking).agg(F.max(F.size("vector"))).first()[0]
         hasher = CrossPolytope(dimensions, tables, n_items / BUCKET_ROWS, seed)
-        probes = _probes_needed(items, pending, hasher, k, recall, sample_queries)
+        probes = _probes_needed(items, asking, hasher, k, recall, sample_queries)
         index = materialize(_with_buckets(items, hasher, 1))
-        while not pending.isEmpty():
-            found = materialize(_rerank(index, materialize(_with_buckets(pending, hasher, probes)), k, cell_rows))
-            if probes >= hasher.buckets:
-                results.append(found)
-                break
-            # A query whose buckets held too few vectors is asked again with more probes.
-            answered = found.where(F.col("rank") == k).select("query_id")
-            results.append(found.join(answered, "query_id", "left_semi"))
-            pending = materialize(pending.join(answered.toDF("id"), "id", "left_anti"))
-            probes = min(4 * probes, hasher.buckets)
+        results += _answer(index, asking, hasher, probes, k, cell_rows)
+        release(index)
+    release(items, asking)
     return reduce(DataFrame.unionByName, results).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def _answer(
+    index: DataFrame, pending: DataFrame, hasher: CrossPolytope, probes: int, k: int, cell_rows: int
+) -> Iterator[DataFrame]:
+    """Stored hits for all queries. One whose buckets held too few vectors is asked again with more probes."""
+    while not pending.isEmpty():
+        probing = materialize(_with_buckets(pending, hasher, probes))
+        found = materialize(_rerank(index, probing, k, cell_rows))
+        release(probing)
+        if probes >= hasher.buckets:
+            yield found
+            return
+        answered = found.where(F.col("rank") == k).select("query_id")
+        yield found.join(answered, "query_id", "left_semi")
+        pending = materialize(pending.join(answered.toDF("id"), "id", "left_anti"))
+        probes = min(4 * probes, hasher.buckets)
+
+
 def _usable(frame: DataFrame, id_column: str, vector: str) -> DataFrame:
     named = frame.select(as_column(id_column).cast("long").alias("id"), as_column(vector).alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)

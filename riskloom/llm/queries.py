@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import (
@@ -21,6 +21,7 @@ from riskloom.llm import (
     url_filter,
 )
 from riskloom.llm.frames import with_fields
+from riskloom.operators.windows import RunningSum, with_window_features
 from riskloom.runtime import local_table, materialize
 from riskloom.sources import files
 
@@ -57,8 +58,8 @@ def multilingual_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabula
 
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """The sources in order of code points, null last, with the weights 1, 2, 3, 1 and so on."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
-    return docs.select("source").distinct().withColumn("weight", (place - 1) % 3 + 1)
+    weight = RunningSum(F.lit(1), finish=lambda place: (place - 1) % 3 + 1)
+    return with_window_features(docs.select("source").distinct(), [], ["source"], {"weight": weight})
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -137,7 +137,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = docs["spans"].flatten()
         owners, starts, stops = _word_ranges(docs["spans"], lengths)
         fields = {name: spans.field(name) for name in ("start", "group", "is_part")}
-        yield pa.record_batch({"key": docs["key"].take(owners), **fields, "text": passages(words, starts, stops - starts)})
+        texts = passages(words, starts, stops - starts)
+        yield pa.record_batch({"key": docs["key"].take(owners), **fields, "text": texts})
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

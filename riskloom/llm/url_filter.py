@@ -73,7 +73,7 @@ def _rule_digests(rules: DataFrame) -> DataFrame:
 def _expressions(locations: DataFrame, depths: list[int], lengths: list[int]) -> DataFrame:
     """The `digest` of every host suffix with every path prefix, at the sizes that some rule has."""
     host, path = F.col("key.host"), F.col("key.path")
-    suffixes = F.transform(_integers(depths), lambda depth: F.call_function("substring_index", host, F.lit("."), -depth))
+    suffixes = F.transform(_integers(depths), lambda last: F.call_function("substring_index", host, F.lit("."), -last))
     prefixes = F.transform(_integers(lengths), lambda length: F.left(path, length))
     return (
         locations.withColumn("suffix", F.explode(F.array_distinct(suffixes)))

@@ -60,8 +60,8 @@ def test_odd_rows_and_clashing_columns(spark):
         (4, "unweighted", 10, math.inf),
     ]
     docs = frame(spark, [(*row, 1, 2, 3) for row in rows], f"{SIZED}, key int, found int, target int")
-    weights = frame(spark, [(None, 1.0), ("twins", 1.0), ("hollow", 9.0), ("unweighted", None), ("absent", 1.0)], WEIGHTS)
-    mixed = mix_sources(docs, weights, weight="weight").where("key = 1 AND found = 2")
+    weights = [(None, 1.0), ("twins", 1.0), ("hollow", 9.0), ("unweighted", None), ("absent", 1.0)]
+    mixed = mix_sources(docs, frame(spark, weights, WEIGHTS), weight="weight").where("key = 1 AND found = 2")
     assert bag(mixed.select("doc_id", "source_size", "target", "taken").collect()) == bag(
         [(None, 10, 20, 20), (1, 20, 20, 10), (1, 20, 20, 10), (2, 0, 0, 0), (3, 0, 0, 0), (4, 10, 0, 0)]
     )

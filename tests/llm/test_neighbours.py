@@ -45,7 +45,8 @@ def test_odd_rows_and_fewer_vectors_than_asked_for(spark):
     bad = [(None, [1.0]), (5, None), (6, []), (7, [0.0, -0.0]), (8, [1.0, None]), (9, [math.nan]), (10, [math.inf])]
     table = frame(spark, [(*row, 1, 2) for row in good + bad], f"{VECTORS}, id int, score int")
     found = nearest_neighbours(table, table.where("vec_id IS NULL OR vec_id NOT IN (2, 4)"))
-    assert bag(found.collect()) == bag([(1, 1, 3, 0), (1, 2, 4, 0), (1, 3, 2, -1), (3, 1, 4, 4), (3, 2, 1, 0), (3, 3, 2, 0)])
+    expected = [(1, 1, 3, 0), (1, 2, 4, 0), (1, 3, 2, -1), (3, 1, 4, 4), (3, 2, 1, 0), (3, 3, 2, 0)]
+    assert bag(found.collect()) == bag(expected)
 
 
 def test_empty_tables_and_a_lone_vector(spark):

@@ -25,7 +25,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir, vocabulary)
     assert sum((row.doc_id in kept) == row.quality for row in labels) > 0.99 * len(labels)
 
     sites = Counter(line for line, _ in {(line.strip(), row.source) for row in good for line in row.text.split("\n")})
-    rest = ("\n".join(line for line in row.text.split("\n") if sites[line.strip()] < 10 or not line.strip()) for row in good)
+    del sites[""]
+    rest = ("\n".join(line for line in row.text.split("\n") if sites[line.strip()] < 10) for row in good)
     assert bag((row.text, row.n_chars) for row in stripped) == bag((text, len(text)) for text in rest)
     assert bag(stripped) != bag(good)
 

@@ -61,7 +61,8 @@ def test_examples_that_tie_for_last_place_all_vote():
 def test_odd_rows_and_clashing_columns(spark, model):
     mostly_spam = babble(1, 2_000) + " " + spam(2, 300_000)
     texts = [None, "", " \n", babble(99, 50), babble(99, 50), mostly_spam]
-    docs = frame(spark, [(None, text, "old", 7) for text in texts], "doc_id long, text string, score string, record int")
+    schema = "doc_id long, text string, score string, record int"
+    docs = frame(spark, [(None, text, "old", 7) for text in texts], schema)
     scored = score_quality(docs, model)
     assert scored.columns == ["doc_id", "text", "score", "record", "predicted"]
     assert bag(scored.select("score", "predicted").collect()) == {(0.75, 1): 3, (1.0, 1): 2, (0.0, 0): 1}

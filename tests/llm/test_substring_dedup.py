@@ -61,7 +61,8 @@ def test_matching_statistics_equal_a_plain_search(passages):
         )
         for end in origins + 1
     ]
-    assert FMIndex(codes, lengths, origins).matching_statistics(codes, origins, origins + 1, limits).tolist() == expected
+    index = FMIndex(codes, lengths, origins)
+    assert index.matching_statistics(codes, origins, origins + 1, limits).tolist() == expected
 
 
 @pytest.mark.parametrize(("window", "group_passages"), [(20, 1024), (20, 2), (6, 3), (1, 1024)])
