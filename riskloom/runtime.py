@@ -103,11 +103,19 @@ def release(*tables: DataFrame) -> None:
         files.remove(table.sparkSession, _own_folders.pop(table))
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib's iterative learners cut their lineage in the shared folder. They remove those files themselves."""
-    context, folder = spark.sparkContext, shared_folder(spark)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+@contextmanager
+def checkpointed(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but every row keeps its partition and its place in it, and the copy is removed afterwards."""
+    spark = frame.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    with cached(frame) as computed_once:
+        stored = computed_once.checkpoint()
+    try:
+        yield stored
+    finally:
+        files.remove(spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
 @contextmanager

@@ -203,6 +203,15 @@ def test_trees_do_not_depend_on_the_cores_and_leave_no_copy_behind(spark, monkey
     assert set(shared.glob("**/rdd-*")) <= checkpoints
 
 
+def test_skipping_copies_of_a_feature_changes_no_tree(planted, monkeypatch):
+    names = matrix.feature_names(planted)
+    doubled = matrix.with_features(planted, F.concat("features", "features"), names + [f"{name}2" for name in names])
+    selector = trees.BoostSplitSelector("id", "y", trees=3)
+    skipping = rows_of(selector.report(doubled))
+    monkeypatch.setattr(selector, "weighs_all_features", False)
+    assert rows_of(selector.report(doubled)) == skipping
+
+
 def test_trees_select_nothing_from_one_class(planted):
     assert trees.ForestSelector("id", "y").fit(planted.where("y = 0")).names == []
 
