@@ -40,15 +40,14 @@ class MeanImputer(Learner):
 class Standardizer(Learner):
     """Learns `MeanImputer`'s fill and the population deviation of the filled values, in one pass.
 
-    A filled value sits on the mean, so it adds to the row count but not to the sum of squares.
+    A filled value sits on the mean, so it adds to the row count but not to the sum of squares. Where that sum
+    overflows, the deviation is infinite and the feature is scaled to 0.
     """
 
     def _fit(self, features: DataFrame) -> StandardizerModel:
-        moments = matrix.per_feature(
-            features,
-            mean=aggregates.mean("value"),
-            variance=aggregates.variance("value") * (F.count("value") - 1) / F.count("*"),
-        )
+        variance = aggregates.variance("value") * (F.count("value") - 1) / F.count("*")
+        variance = F.nanvl(variance, F.lit(math.inf))
+        moments = matrix.per_feature(features, mean=aggregates.mean("value"), variance=variance)
         known = {name: found for name, found in moments.items() if found.mean is not None}
         return StandardizerModel(
             {name: found.mean for name, found in known.items()},

@@ -84,3 +84,8 @@ def test_filling_and_scaling_drop_empty_features(spark):
     scaled = Standardizer().fit(rows).transform(rows)
     assert matrix.feature_names(scaled) == ["x", "flat"]
     assert features_of(scaled) == [[pytest.approx(x * math.sqrt(1.5)), 0] for x in (-1, 0, 1)]
+
+
+def test_a_feature_whose_variance_overflows_is_scaled_to_zero(spark):
+    rows = labelled_matrix(spark, [0] * 3, huge=[1e200, 1, 2])
+    assert features_of(Standardizer().fit(rows).transform(rows)) == [[0]] * 3
