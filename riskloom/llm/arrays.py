@@ -11,6 +11,11 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 4 << 20
 
 
+def free_arrow_memory() -> None:
+    """Arrow keeps what it has freed, where NumPy and DuckDB cannot use it, and a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskloom.llm.arrays import best_per_query, lists_of, offsets_of, ranges
+from riskloom.llm.arrays import best_per_query, free_arrow_memory, lists_of, offsets_of, ranges
 from riskloom.llm.words import search_terms
 
 SHARD_SCHEMA = "ids array<long>, lengths array<int>, terms array<string>, sizes array<int>, docs binary, counts binary"
@@ -30,6 +30,8 @@ SCORES_PER_WALK = 1 << 22
 # Scores are rounded, so that ties do not depend on the order in which terms were added.
 DECIMALS = 6
 
+_ROUNDING = 10.0**-DECIMALS
+
 
 class Scoring(NamedTuple):
     """What BM25 needs besides the queries' term weights. The mean length is that of the whole corpus."""
@@ -55,6 +57,7 @@ class Queries(NamedTuple):
 def build_shard(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     """One row of `SHARD_SCHEMA`: each term's number of documents, and all postings in the order of the terms."""
     words = search_terms(texts)
+    free_arrow_memory()
     terms, docs, counts = words.tally()
     lists = {"ids": ids, "lengths": words.lengths, "terms": words.vocabulary, "sizes": np.bincount(terms).astype("i4")}
     packed = {"docs": [docs.astype("<u2").tobytes()], "counts": [counts.astype("<u4").tobytes()]}
@@ -78,9 +81,10 @@ class Shard:
 
         order, padding = _alike_together(table.astype(np.float32)), -len(ids) % BLOCK_DOCS
         self.ids = np.pad(ids[order], (0, padding))
-        self.blocks = np.stack(np.split(np.pad(table[order], ((0, padding), (0, 0))), len(self.ids) // BLOCK_DOCS))
-        self.block_maxima = self.blocks.max(axis=1)
-        self.docs, self.impacts = np.argsort(order)[docs], impacts
+        blocks = np.split(np.pad(table[order], ((0, padding), (0, 0))), len(self.ids) // BLOCK_DOCS)
+        self.blocks = [block.T for block in blocks]
+        self.block_maxima = np.array([block.max(axis=0) for block in blocks])
+        self.docs, self.impacts = np.argsort(order).astype(np.uint16)[docs], impacts
         self.blocks_opened = 0
 
     def search(self, queries: Queries, best: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -89,7 +93,7 @@ class Shard:
         That holds each query's top scores in rising order. It is updated, so the next shard meets higher thresholds.
         """
         own_terms = pc.index_in(queries.terms, self.terms).fill_null(-1).to_numpy()
-        step = SCORES_PER_WALK // max(len(self.ids), self.blocks.shape[2])
+        step = SCORES_PER_WALK // max(len(self.ids), self.block_maxima.shape[1])
         for first in range(0, len(queries.ids), step):
             offsets = queries.offsets[first : first + step + 1]
             owners, entries = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), slice(offsets[0], offsets[-1])
@@ -107,28 +111,37 @@ class Shard:
         """Per query: what the short lists give each document of each block, and the weight of each long list."""
         columns = self.long_number[terms]
         is_long = columns >= 0
-        long_weights = np.zeros((n_queries, self.blocks.shape[2]))
+        long_weights = np.zeros((n_queries, self.block_maxima.shape[1]))
         long_weights[owners[is_long], columns[is_long]] = weights[is_long]
         terms, weights = terms[~is_long], weights[~is_long]
         bounds, sums = np.searchsorted(owners[~is_long], np.arange(n_queries + 1)), np.zeros((n_queries, len(self.ids)))
-        starts, sizes = self.starts[terms], self.sizes[terms].astype(np.intp)
-        for row, own in zip(sums, map(slice, bounds, bounds[1:])):
-            postings = ranges(starts[own], sizes[own])
-            np.add.at(row, self.docs[postings], self.impacts[postings] * weights[own].repeat(sizes[own]))
+        sizes = self.sizes[terms].astype(np.intp)
+        offsets = offsets_of(sizes)
+        shifts = self.starts[terms] - offsets[:-1]
+        # One query at a time, so that its sums stay in the processor's cache.
+        for row, first, last in zip(sums, bounds.tolist(), bounds[1:].tolist()):
+            postings = shifts[first:last].repeat(sizes[first:last])
+            postings += np.arange(offsets[first], offsets[last])
+            # Not the other way round: `add.at` is several times slower with the dtype of an unpickled array.
+            gains = self.impacts.take(postings)
+            gains *= weights[first:last].repeat(sizes[first:last])
+            np.add.at(row, self.docs.take(postings), gains)
         return sums.reshape(n_queries, -1, BLOCK_DOCS), long_weights
 
     def _walk(
         self, short_sums: np.ndarray, long_weights: np.ndarray, best: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        pivots = short_sums.max(axis=2) + long_weights @ self.block_maxima.T + 10.0**-DECIMALS
+        pivots = short_sums.max(axis=2) + long_weights @ self.block_maxima.T + _ROUNDING
         for block in np.argsort(-pivots.sum(axis=0)):
             rows = np.flatnonzero(pivots[:, block] > best[:, 0])
             self.blocks_opened += len(rows)
-            scores = (short_sums[rows, block] + long_weights[rows] @ self.blocks[block].T).round(DECIMALS)
-            enters = (scores >= best[rows, :1]) & (scores > 0)
-            raised, (hit_rows, hit_docs) = enters.any(axis=1), np.nonzero(enters)
-            best[rows[raised]] = np.sort(np.hstack([best[rows[raised]], scores[raised]]))[:, BLOCK_DOCS:]
-            yield rows[hit_rows], self.ids[block * BLOCK_DOCS + hit_docs], scores[enters]
+            scores = long_weights.take(rows, axis=0) @ self.blocks[block]
+            scores += short_sums[rows, block]
+            close = np.flatnonzero(scores.max(axis=1) + _ROUNDING > best[rows, 0])
+            rows, scores = rows[close], scores[close].round(DECIMALS)
+            hit_rows, hit_docs = np.nonzero((scores >= best[rows, :1]) & (scores > 0))
+            best[rows] = np.sort(np.hstack([best[rows], scores]))[:, BLOCK_DOCS:]
+            yield rows[hit_rows], self.ids[block * BLOCK_DOCS + hit_docs], scores[hit_rows, hit_docs]
 
 
 def _alike_together(rows: np.ndarray) -> np.ndarray:
