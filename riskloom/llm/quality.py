@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +38,15 @@ class QualityModel(NamedTuple):
     @classmethod
     def from_counts(cls, counts: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> QualityModel:
         """The axes are the leading right singular vectors of the examples' weighted term counts."""
-        rarity = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 1
-        weighted = _unit_rows(np.sqrt(counts) * rarity)
-        strengths, axes = np.linalg.eigh(weighted.T @ weighted)
-        axes = np.ascontiguousarray(axes[:, strengths > TIE][:, -dimensions:])
-        return cls(rarity, axes, _unit_rows(weighted @ axes), labels.astype(np.float64), neighbours)
+        blocks = np.array_split(counts, counts.size // PRODUCTS_PER_BLOCK + 1)
+        rarity = np.log((1 + len(counts)) / (1 + sum(np.count_nonzero(block, axis=0) for block in blocks))) + 1
+        products = np.zeros((len(rarity), len(rarity)))
+        for weighted in (_unit_rows(np.sqrt(block) * rarity) for block in blocks):
+            products += weighted.T @ weighted
+        strengths, axes = np.linalg.eigh(products)
+        axes = np.ascontiguousarray(axes[:, np.flatnonzero(strengths > TIE)[-dimensions:]])
+        space = cls(rarity, axes, axes[:0], labels.astype(np.float64), neighbours)
+        return space._replace(examples=np.vstack([space.embed(block) for block in blocks]))
 
     def embed(self, counts: np.ndarray) -> np.ndarray:
         return _unit_rows((np.sqrt(counts) * self.rarity) @ self.axes)
@@ -90,7 +95,7 @@ def fit_quality(
     counted = materialize(texts.join(F.broadcast(chosen), "id").withColumns(features).drop("text"))
     sample = counted.dropDuplicates(["id", "hash"]).orderBy("hash", "id").limit(max_examples).toArrow()
     release(counted)
-    counts = sample["counts"].combine_chunks().flatten().to_numpy().reshape(-1, N_TERMS)
+    counts = pc.list_flatten(sample["counts"]).to_numpy().reshape(-1, N_TERMS)
     return QualityModel.from_counts(counts, sample["label"].to_numpy(), dimensions, neighbours)
 
 
