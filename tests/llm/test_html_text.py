@@ -54,7 +54,8 @@ def test_held_out_layouts(spark, tree):
 
 
 def test_tree_follows_its_labels(spark):
-    learnt = fit_block_tree(frame(spark, [[f"<p>{ONE}<p><a>¶{TWO}</a><p>short"], ["<p><a>¶x</a><p>y"]], "html string"))
+    marked = [[f"<p>{ONE}<p><a>¶{TWO}</a><p>short"], ["<p><a>¶x</a><p>y"], ["<p>z<p><a>¶two words</a>"]]
+    learnt = fit_block_tree(frame(spark, marked, "html string"))
     page = frame(spark, [[f"<p>{NOISE}<p><a>only links</a>"]], "html string")
     assert extract_main_text(page, learnt).first().text == "only links"
 
