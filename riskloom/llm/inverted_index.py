@@ -82,8 +82,9 @@ class Shard:
         order, padding = _alike_together(table.astype(np.float32)), -len(ids) % BLOCK_DOCS
         self.ids = np.pad(ids[order], (0, padding))
         blocks = np.split(np.pad(table[order], ((0, padding), (0, 0))), len(self.ids) // BLOCK_DOCS)
-        self.blocks = [block.T for block in blocks]
         self.block_maxima = np.array([block.max(axis=0) for block in blocks])
+        present = map(np.flatnonzero, self.block_maxima)
+        self.blocks = [(columns, block.T[columns]) for columns, block in zip(present, blocks)]
         self.docs, self.impacts = np.argsort(order).astype(np.uint16)[docs], impacts
         self.blocks_opened = 0
 
@@ -92,50 +93,58 @@ class Shard:
 
         That holds each query's top scores in rising order. It is updated, so the next shard meets higher thresholds.
         """
-        own_terms = pc.index_in(queries.terms, self.terms).fill_null(-1).to_numpy()
+        found = pc.index_in(queries.terms, self.terms)
+        terms, known = found.fill_null(0).to_numpy(), found.is_valid().to_numpy(zero_copy_only=False)
+        if not known.any():
+            return
+        columns = np.where(known, self.long_number[terms], -1)
+        short_sizes = np.where(known & (columns < 0), self.sizes[terms], 0)
+        lists = np.column_stack([columns, self.starts[terms], short_sizes])
+
         step = SCORES_PER_WALK // max(len(self.ids), self.block_maxima.shape[1])
         for first in range(0, len(queries.ids), step):
-            offsets = queries.offsets[first : first + step + 1]
-            owners, entries = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), slice(offsets[0], offsets[-1])
-            terms, weights, own_best = own_terms[queries.codes[entries]], queries.weights[entries], best[first:][:step]
-            known = terms >= 0
-            sums = self._read_short_lists(len(own_best), owners[known], terms[known], weights[known])
+            bounds, own_best = queries.offsets[first : first + step + 1], best[first : first + step]
+            codes, weights = (values[bounds[0] : bounds[-1]] for values in (queries.codes, queries.weights))
+            sums = self._read_short_lists(bounds - bounds[0], weights, *lists.take(codes, axis=0).T)
             rows, ids, scores = map(np.concatenate, zip(*self._walk(*sums, own_best)))
             lasting = np.flatnonzero(scores >= own_best[rows, 0])
             top = lasting[best_per_query(rows[lasting], ids[lasting], scores[lasting], best.shape[1])]
             yield first + rows[top], ids[top], scores[top]
 
     def _read_short_lists(
-        self, n_queries: int, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Per query: what the short lists give each document of each block, and the weight of each long list."""
-        columns = self.long_number[terms]
-        is_long = columns >= 0
+        self, bounds: np.ndarray, weights: np.ndarray, columns: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per query: what the short lists give each document and at most in each block, and the long lists' weights.
+
+        Each query term has a column if its list is long, and a start and a size if it is short.
+        """
+        long, n_queries = np.flatnonzero(columns >= 0), len(bounds) - 1
         long_weights = np.zeros((n_queries, self.block_maxima.shape[1]))
-        long_weights[owners[is_long], columns[is_long]] = weights[is_long]
-        terms, weights = terms[~is_long], weights[~is_long]
-        bounds, sums = np.searchsorted(owners[~is_long], np.arange(n_queries + 1)), np.zeros((n_queries, len(self.ids)))
-        sizes = self.sizes[terms].astype(np.intp)
+        long_weights[np.searchsorted(bounds, long, side="right") - 1, columns[long]] = weights[long]
+        sums, maxima = np.zeros((n_queries, len(self.blocks), BLOCK_DOCS)), np.empty((n_queries, len(self.blocks)))
         offsets = offsets_of(sizes)
-        shifts = self.starts[terms] - offsets[:-1]
+        shifts = starts - offsets[:-1] + np.repeat(offsets[bounds[:-1]], np.diff(bounds))
+        counting = np.arange(np.diff(offsets[bounds]).max())
         # One query at a time, so that its sums stay in the processor's cache.
-        for row, first, last in zip(sums, bounds.tolist(), bounds[1:].tolist()):
+        for row, row_maxima, first, last in zip(sums, maxima, bounds.tolist(), bounds[1:].tolist()):
             postings = shifts[first:last].repeat(sizes[first:last])
-            postings += np.arange(offsets[first], offsets[last])
+            postings += counting[: len(postings)]
             # Not the other way round: `add.at` is several times slower with the dtype of an unpickled array.
             gains = self.impacts.take(postings)
             gains *= weights[first:last].repeat(sizes[first:last])
-            np.add.at(row, self.docs.take(postings), gains)
-        return sums.reshape(n_queries, -1, BLOCK_DOCS), long_weights
+            np.add.at(row.ravel(), self.docs.take(postings), gains)
+            row.max(axis=1, out=row_maxima)
+        return sums, maxima, long_weights
 
     def _walk(
-        self, short_sums: np.ndarray, long_weights: np.ndarray, best: np.ndarray
+        self, short_sums: np.ndarray, short_maxima: np.ndarray, long_weights: np.ndarray, best: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        pivots = short_sums.max(axis=2) + long_weights @ self.block_maxima.T + _ROUNDING
+        pivots = short_maxima + long_weights @ self.block_maxima.T + _ROUNDING
         for block in np.argsort(-pivots.sum(axis=0)):
             rows = np.flatnonzero(pivots[:, block] > best[:, 0])
             self.blocks_opened += len(rows)
-            scores = long_weights.take(rows, axis=0) @ self.blocks[block]
+            columns, impacts = self.blocks[block]
+            scores = long_weights.take(rows, axis=0).take(columns, axis=1) @ impacts
             scores += short_sums[rows, block]
             close = np.flatnonzero(scores.max(axis=1) + _ROUNDING > best[rows, 0])
             rows, scores = rows[close], scores[close].round(DECIMALS)
