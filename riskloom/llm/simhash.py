@@ -52,7 +52,9 @@ def near_duplicate_groups(
     the fingerprint 0, which links like any other. Repeated rows are all returned, and rows with the same id are
     judged each by its own text. A null id is never the smallest, so `component_id` is null only if all ids are.
     """
-    groups = _groups(docs, max_distance, shingle_words, id_column, text)
+    rows = materialize(_fingerprinted(docs, shingle_words, id_column, text))
+    members = _members(rows, max_distance)
+    groups = rows.join(members.join(materialize(_leaders(members)), "root"), "fingerprint")
     return groups.select(F.col("key.id").alias(id_column), "fingerprint", F.col("leader.id").alias("component_id"))
 
 
@@ -66,12 +68,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, that with the smallest id, of each of the `near_duplicate_groups`, with all its columns."""
     key, place = spare_name(docs, "key"), spare_name(docs, "place")
-    groups = _groups(docs, max_distance, shingle_words, id_column, text)
-    leaders = groups.where(F.col("key") == F.col("leader")).select(F.col("key").alias(key))
+    members = _members(_fingerprinted(docs, shingle_words, id_column, text), max_distance)
+    leaders = _leaders(members).select(F.col("leader").alias(key))
     others = F.to_json(F.struct(*(as_column(name) for name in docs.columns if name != text)))
+    # With keys of the very same type, the window keeps the join's partitioning and the texts are shuffled once.
     return (
-        docs.withColumn(key, row_key(id_column, text))
-        .join(leaders, key, "left_semi")
+        docs.withColumn(key, row_key(id_column, text).cast(leaders.schema[key].dataType))
+        .join(leaders, key)
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others)))
         .where(F.col(place) == 1)
         .drop(key, place)
@@ -89,19 +92,21 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, cell_rows: int = C
     )
 
 
-def _groups(docs: DataFrame, max_distance: int, shingle_words: int, id_column: str, text: str) -> DataFrame:
-    """Each row's `key` and `fingerprint`, and the key of its group's `leader`."""
-    rows = materialize(
-        docs.select(row_key(id_column, text).alias("key"), fingerprint(text, shingle_words).alias("fingerprint"))
-    )
+def _fingerprinted(docs: DataFrame, shingle_words: int, id_column: str, text: str) -> DataFrame:
+    return docs.select(row_key(id_column, text).alias("key"), fingerprint(text, shingle_words).alias("fingerprint"))
+
+
+def _members(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct `fingerprint` with its `first` row and the `root` of its group."""
     nulls_last = F.struct(F.col("key.id").isNull().alias("unnamed"), "key")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(nulls_last).alias("first")))
     roots = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
-    members = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    leaders = materialize(members.groupBy("root").agg(F.min("first")["key"].alias("leader")))
-    return rows.join(members.join(leaders, "root").select("fingerprint", "leader"), "fingerprint")
+    linked = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    return linked.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    return members.groupBy("root").agg(F.min("first")["key"].alias("leader"))
 
 
 def _cells(fingerprints: DataFrame, parts: int, cell_rows: int) -> DataFrame:
