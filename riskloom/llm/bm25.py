@@ -13,11 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import as_column
-from riskloom.llm.arrays import best_per_query, run_starts, text_slices
+from riskloom.llm.arrays import best_per_query, offsets_of, ranges, run_starts, text_slices
 from riskloom.llm.frames import top_per_query
 from riskloom.llm.inverted_index import MAX_SHARD_DOCS, SHARD_SCHEMA, Queries, Scoring, Shard, build_shard
 from riskloom.llm.words import search_terms
@@ -92,7 +93,7 @@ def search(
     results = [local_table(queries.sparkSession, [], f"{_HITS}, rank int")]
     for block in range(n_blocks):
         own = terms.where(F.pmod(F.xxhash64("query_id"), n_blocks) == block)
-        results.append(_search_block(index.shards, _collect_block(own), scoring, k))
+        results.append(_search_block(index.shards, _as_block(own.toArrow()), scoring, k))
     release(terms)
     return reduce(DataFrame.unionByName, results).select("query_id", "rank", F.col("id").alias("doc_id"), "score")
 
@@ -110,15 +111,18 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"query_id": ids, "term": terms, "count": counts})
 
 
-def _collect_block(terms: DataFrame) -> Queries:
-    table = terms.toArrow()
+def _as_block(table: pa.Table) -> Queries:
+    """Queries with the same commonest term, as those of a language, come together: they read much the same lists."""
     encoded = table["term"].dictionary_encode().combine_chunks()
     order = np.lexsort((encoded.indices, table["query_id"].to_numpy()))
     ids, codes, weights = (column.to_numpy()[order] for column in (table["query_id"], encoded.indices, table["weight"]))
     entries = np.flatnonzero(run_starts(ids, codes))
-    firsts = np.flatnonzero(run_starts(ids[entries]))
-    offsets = np.append(firsts, len(entries))
-    return Queries(ids[entries[firsts]], offsets, encoded.dictionary, codes[entries], np.add.reduceat(weights, entries))
+    ids, codes, weights = ids[entries], codes[entries], np.add.reduceat(weights, entries)
+    firsts = np.flatnonzero(run_starts(ids))
+    alike = np.argsort(np.maximum.reduceat(np.bincount(codes)[codes], firsts), kind="stable")
+    sizes = np.diff(firsts, append=len(ids))[alike]
+    moved = ranges(firsts[alike], sizes)
+    return Queries(ids[firsts[alike]], offsets_of(sizes), encoded.dictionary, codes[moved], weights[moved])
 
 
 def _search_block(shards: DataFrame, queries: Queries, scoring: Scoring, k: int) -> DataFrame:
@@ -130,7 +134,7 @@ def _search_block(shards: DataFrame, queries: Queries, scoring: Scoring, k: int)
     is_pilot = F.pmod(F.xxhash64("ids"), PILOT_EVERY) == 0
     pilot = materialize(top_per_query(hits(shards.where(is_pilot), np.zeros(len(queries.ids))), k))
     last, floors = pilot.where(F.col("rank") == k).toArrow(), np.zeros(len(queries.ids))
-    floors[np.searchsorted(queries.ids, last["query_id"].to_numpy())] = last["score"].to_numpy()
+    floors[pc.index_in(last["query_id"], pa.array(queries.ids)).to_numpy()] = last["score"].to_numpy()
     merged = materialize(top_per_query(pilot.drop("rank").union(hits(shards.where(~is_pilot), floors)), k))
     release(pilot)
     shared.destroy()

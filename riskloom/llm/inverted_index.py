@@ -7,11 +7,13 @@ far. Cursors that move a document at a time do not suit NumPy, so many queries w
   document.
 - A long list is bounded by its stored block maximum. It is opened only in blocks with a *pivot*: a document whose
   bounds from both kinds of list reach the threshold. The thresholds rise after every block.
+- An opened block is first scored in single precision, rounded up, and exactly only if that reaches the threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +32,7 @@ SCORES_PER_WALK = 1 << 22
 # Scores are rounded, so that ties do not depend on the order in which terms were added.
 DECIMALS = 6
 
+_POSTING = np.dtype([("doc", np.uint16), ("impact", np.float64)])
 _ROUNDING = 10.0**-DECIMALS
 
 
@@ -69,23 +72,22 @@ class Shard:
 
     def __init__(self, stored: pa.StructScalar, scoring: Scoring):
         ids, lengths, self.sizes = (stored[name].values.to_numpy() for name in ("ids", "lengths", "sizes"))
-        self.terms, self.starts = stored["terms"].values, offsets_of(self.sizes)
+        self.terms, starts = stored["terms"].values, offsets_of(self.sizes)
         docs = np.frombuffer(stored["docs"].as_buffer(), "<u2")
-        impacts = scoring.impacts(np.frombuffer(stored["counts"].as_buffer(), "<u4"), lengths[docs])
+        impacts = scoring.impacts(np.frombuffer(stored["counts"].as_buffer(), "<u4"), lengths.take(docs))
 
         long = np.flatnonzero(self.sizes > max(LONG_SHARE * len(ids), 1))
         self.long_number = np.full(len(self.terms), -1)
         self.long_number[long] = np.arange(len(long))
-        table, postings = np.zeros((len(ids), len(long))), ranges(self.starts[long], self.sizes[long])
+        table, postings = np.zeros((len(ids), len(long))), ranges(starts[long], self.sizes[long])
         table[docs[postings], np.repeat(np.arange(len(long)), self.sizes[long])] = impacts[postings]
 
         order, padding = _alike_together(table.astype(np.float32)), -len(ids) % BLOCK_DOCS
-        self.ids = np.pad(ids[order], (0, padding))
-        blocks = np.split(np.pad(table[order], ((0, padding), (0, 0))), len(self.ids) // BLOCK_DOCS)
-        self.block_maxima = np.array([block.max(axis=0) for block in blocks])
-        present = map(np.flatnonzero, self.block_maxima)
-        self.blocks = [(columns, block.T[columns]) for columns, block in zip(present, blocks)]
-        self.docs, self.impacts = np.argsort(order).astype(np.uint16)[docs], impacts
+        self.ids, n_blocks = np.pad(ids[order], (0, padding)), (len(ids) + padding) // BLOCK_DOCS
+        self.blocks = np.pad(table[order], ((0, padding), (0, 0))).reshape(n_blocks, BLOCK_DOCS, len(long))
+        self.rough_blocks = np.ascontiguousarray(self.blocks.swapaxes(1, 2), np.float32)
+        self.block_maxima = self.blocks.max(axis=1)
+        self.postings = _PostingLists(np.argsort(order).take(docs), impacts, starts)
         self.blocks_opened = 0
 
     def search(self, queries: Queries, best: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -99,7 +101,7 @@ class Shard:
             return
         columns = np.where(known, self.long_number[terms], -1)
         short_sizes = np.where(known & (columns < 0), self.sizes[terms], 0)
-        lists = np.column_stack([columns, self.starts[terms], short_sizes])
+        lists = np.column_stack([columns, terms, short_sizes]).astype(np.int32)
 
         step = SCORES_PER_WALK // max(len(self.ids), self.block_maxima.shape[1])
         for first in range(0, len(queries.ids), step):
@@ -112,47 +114,59 @@ class Shard:
             yield first + rows[top], ids[top], scores[top]
 
     def _read_short_lists(
-        self, bounds: np.ndarray, weights: np.ndarray, columns: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+        self, bounds: np.ndarray, weights: np.ndarray, columns: np.ndarray, terms: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per query: what the short lists give each document and at most in each block, and the long lists' weights.
 
-        Each query term has a column if its list is long, and a start and a size if it is short.
+        Each query term has its number in this shard, and a column if its list is long or a size if it is short.
         """
         long, n_queries = np.flatnonzero(columns >= 0), len(bounds) - 1
         long_weights = np.zeros((n_queries, self.block_maxima.shape[1]))
         long_weights[np.searchsorted(bounds, long, side="right") - 1, columns[long]] = weights[long]
-        sums, maxima = np.zeros((n_queries, len(self.blocks), BLOCK_DOCS)), np.empty((n_queries, len(self.blocks)))
-        offsets = offsets_of(sizes)
-        shifts = starts - offsets[:-1] + np.repeat(offsets[bounds[:-1]], np.diff(bounds))
-        counting = np.arange(np.diff(offsets[bounds]).max())
+        sums, maxima = np.empty((n_queries, len(self.ids))), np.empty((n_queries, len(self.blocks)))
+        short, block_starts = np.flatnonzero(sizes), np.arange(0, len(self.ids), BLOCK_DOCS)
+        terms, weights, sizes = pa.array(terms[short]), weights[short], sizes[short]
         # One query at a time, so that its sums stay in the processor's cache.
-        for row, row_maxima, first, last in zip(sums, maxima, bounds.tolist(), bounds[1:].tolist()):
-            postings = shifts[first:last].repeat(sizes[first:last])
-            postings += counting[: len(postings)]
-            # Not the other way round: `add.at` is several times slower with the dtype of an unpickled array.
-            gains = self.impacts.take(postings)
-            gains *= weights[first:last].repeat(sizes[first:last])
-            np.add.at(row.ravel(), self.docs.take(postings), gains)
-            row.max(axis=1, out=row_maxima)
-        return sums, maxima, long_weights
+        for row, (first, last) in enumerate(pairwise(np.searchsorted(short, bounds).tolist())):
+            postings, gains = self.postings.of(terms[first:last]), weights[first:last].repeat(sizes[first:last])
+            gains *= postings["impact"]
+            sums[row] = totals = np.bincount(postings["doc"], gains, len(self.ids))
+            maxima[row] = np.maximum.reduceat(totals, block_starts)
+        return sums.reshape(n_queries, -1, BLOCK_DOCS), maxima, long_weights
 
     def _walk(
         self, short_sums: np.ndarray, short_maxima: np.ndarray, long_weights: np.ndarray, best: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         pivots = short_maxima + long_weights @ self.block_maxima.T + _ROUNDING
+        rough_weights = long_weights.astype(np.float32)
+        # No term is negative, so rounding lowers a sum by at most one part in 2**24 per operation.
+        allowance = 1 + (long_weights.shape[1] + 4) * 2.0**-23
         for block in np.argsort(-pivots.sum(axis=0)):
             rows = np.flatnonzero(pivots[:, block] > best[:, 0])
             self.blocks_opened += len(rows)
-            columns, impacts = self.blocks[block]
-            scores = long_weights.take(rows, axis=0).take(columns, axis=1) @ impacts
-            scores += short_sums[rows, block]
-            close = np.flatnonzero(scores.max(axis=1) + _ROUNDING > best[rows, 0])
-            rows, scores = rows[close], scores[close].round(DECIMALS)
+            rough = rough_weights.take(rows, axis=0) @ self.rough_blocks[block]
+            rough += short_sums[rows, block]
+            rows = rows[rough.max(axis=1).astype(float) * allowance + _ROUNDING > best[rows, 0]]
+            scores = (long_weights[rows] @ self.blocks[block].T + short_sums[rows, block]).round(DECIMALS)
             hit_rows, hit_docs = np.nonzero((scores >= best[rows, :1]) & (scores > 0))
             best[rows] = np.sort(np.hstack([best[rows], scores]))[:, BLOCK_DOCS:]
             yield rows[hit_rows], self.ids[block * BLOCK_DOCS + hit_docs], scores[hit_rows, hit_docs]
 
 
+class _PostingLists:
+    """Each list is held as one binary value: Arrow copies that whole, where NumPy would gather posting by posting."""
+
+    def __init__(self, docs: np.ndarray, impacts: np.ndarray, starts: np.ndarray):
+        postings = np.empty(len(docs), _POSTING)
+        postings["doc"], postings["impact"] = docs, impacts
+        buffers = [None, pa.py_buffer(starts * _POSTING.itemsize), pa.py_buffer(postings.view(np.uint8))]
+        self.lists = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+
+    def of(self, terms: pa.Array) -> np.ndarray:
+        taken = pc.array_take(self.lists, terms)
+        return np.frombuffer(taken.buffers()[2], _POSTING, taken.total_values_length // _POSTING.itemsize)
+
+
 def _alike_together(rows: np.ndarray) -> np.ndarray:
     """An order that keeps block maxima low: halve the rows along their main direction, again and again."""
     if len(rows) <= BLOCK_DOCS:

@@ -51,6 +51,18 @@ def test_blocks_that_cannot_reach_the_threshold_stay_closed():
     assert shard.blocks_opened <= 2 < len(shard.blocks)
 
 
+def test_single_precision_loses_no_hit_that_just_reaches_the_threshold():
+    stored = build_shard(pa.array(range(256)), pa.array([babble(n, 40, 12) for n in range(256)])).to_struct_array()[0]
+    shard = Shard(stored, Scoring(1.2, 0.75, 40))
+    codes = np.tile(np.arange(len(shard.terms)), 200)
+    weights = np.random.default_rng(0).uniform(1, 1000, len(codes))
+    queries = Queries(np.arange(200), np.arange(201) * len(shard.terms), shard.terms, codes, weights)
+    best = np.zeros((200, 1))
+    [(_, from_zero, _)] = shard.search(queries, best)
+    [(_, from_own_score, _)] = shard.search(queries, best)
+    assert len(from_zero) == 200 and from_own_score.tolist() == from_zero.tolist()
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = babble(1, 300_000) + " Näedle"
     docs = [(1, None), (2, ""), (3, "tie"), (3, "tie"), (4, "tie"), (None, "tie"), (5, long), (6, "?!")]
