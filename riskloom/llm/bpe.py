@@ -14,12 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from riskloom.functions.names import as_column
-from riskloom.llm.arrays import list_lengths, offsets_of, slices, text_chunks, utf8_bytes
+from riskloom.llm.arrays import list_lengths, lists_of, offsets_of, slices, text_chunks, utf8_bytes
 from riskloom.llm.bpe_merging import ROWS_PER_QUERY, Merger
 from riskloom.llm.frames import map_arrays, with_fields
 
@@ -115,7 +117,7 @@ def _round_trip(arrays: Iterator[pa.Array], merger: Merger) -> Iterator[pa.Array
 
 
 def _fragments(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts before each space that something visible follows, and count the fragments of each.
+    """Cut texts before each space that something visible follows and where ASCII letters end, and count the pieces.
 
     The split pattern always starts a word there. It is by far the slower, and so only has to see distinct fragments.
     """
@@ -123,16 +125,29 @@ def _fragments(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     bounds, is_cut = offsets_of(lengths), np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces] = ~np.isin(np.arange(256), list(WHITE_SPACE_LEADS))[data[spaces + 1]]
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     fragments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
     return fragments, np.diff(np.searchsorted(cuts, bounds))
 
 
+def _words(fragments: pa.StringArray) -> pa.ListArray:
+    """The matches of the split pattern in each fragment. Most fragments are plainly one word, and skip the pattern.
+
+    What counts as a letter depends on an engine's version of Unicode. That of `tokenizers` agrees with tiktoken's.
+    """
+    split, kind = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str, pa.list_(pa.string())
+    plain = pc.match_substring_regex(fragments, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+    words = [lists_of(fragments.filter(plain), np.ones(plain.sum(), int))]
+    for chunk in text_chunks([fragments.filter(~plain)], ROWS_PER_QUERY):
+        words.append(pa.array([[word for word, _ in split(fragment)] for fragment in chunk.to_pylist()], kind))
+    return pa.concat_arrays(words).take(np.argsort(np.argsort(~plain, kind="stable")))
+
+
 def _encode_fragments(fragments: pa.StringArray, merger: Merger) -> pa.ListArray:
-    split, kind = regex.compile(SPLIT_PATTERN).findall, pa.list_(pa.string())
-    chunks = (chunk.to_numpy(zero_copy_only=False) for chunk in text_chunks([fragments], ROWS_PER_QUERY))
-    words = pa.chunked_array([pa.array(list(map(split, chunk)), kind) for chunk in chunks], kind).combine_chunks()
+    words = _words(fragments)
     distinct = words.flatten().cast(pa.binary()).dictionary_encode()
     return _chain(merger.encode_words(distinct.dictionary).take(distinct.indices), list_lengths(words))
 

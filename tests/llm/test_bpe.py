@@ -38,6 +38,17 @@ def test_awkward_texts_equal_tiktoken_and_come_back(spark, vocabulary):
         assert row.decoded == (row.text or "").encode()
 
 
+def test_letters_of_every_age_split_as_in_tiktoken(spark):
+    # Made-up ranks that join "a" and "1" to any byte, so that every misplaced cut changes the tokens.
+    pairs = [head + bytes([value]) for head in (b"a", b"1") for value in range(256)]
+    made_up = Vocabulary.from_ranks(BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)})
+    points = [*range(0x3000), *range(0x3000, 0xD800, 13), *range(0xE000, 0x40000, 13)]
+    texts = [" ".join(f"a{chr(point)} 1{chr(point)}" for point in points[start::50]) for start in range(50)]
+    encoder = library_encoder(made_up)
+    rows = encode(frame(spark, enumerate(texts), partitions=1), made_up).collect()
+    assert [row.doc_id for row in rows if row.token_ids != encoder(row.text)] == []
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_any_ranks_are_merged_as_tiktoken_does(seed):
     chance = random.Random(seed)
