@@ -14,15 +14,12 @@ from riskloom.operators.categories import category_cells
 from riskloom.operators.cleaning import null_nans, null_non_finite
 from riskloom.operators.columns import by_position, column_statistics, feature_list, float_columns, keep_columns
 from riskloom.operators.combining import stack
+from riskloom.operators.quantiles import QUANTILE_SKETCH_SIZE, TASKS_PER_MERGE
 
 ALL_COLUMNS = "(all)"
 
 # A distinct-count sketch of 2^14 registers has a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# A quantile sketch of this size has a standard error of about 0.00015 in rank.
-QUANTILE_SKETCH_SIZE = 8192
-# The sketches of this many tasks are merged in one place, and only the results of that go on to the last merge.
-TASKS_PER_MERGE = 512
 
 
 def cell_profile(frame: DataFrame) -> DataFrame:

@@ -21,8 +21,10 @@ from riskloom.runtime import materialize, settle
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# An estimated quantile is off by at most one part in this many of the group's rows.
-SKETCH_ACCURACY = 2000
+# A quantile sketch of this size has a standard error of about 0.00015 in rank.
+QUANTILE_SKETCH_SIZE = 8192
+# The sketches of this many tasks are merged in one place, and only the results of that go on to the last merge.
+TASKS_PER_MERGE = 512
 
 
 def equal_steps(parts: int) -> list[Fraction]:
@@ -55,14 +57,31 @@ def exact_quantiles(counted: DataFrame, keys: Sequence[str], probabilities: Sequ
     return candidates.groupBy(*keys, "n").agg(F.array(*map(_quantile, fractions)).alias("quantiles"))
 
 
+def sketched_quantiles(rows: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float]) -> DataFrame:
+    """Each group's number `n` of finite values and an array of their estimated `quantiles`, null without values.
+
+    Sketches merge in two levels, so a group that every task has seen does not send all its sketches to one.
+    """
+    tasks = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+    merged = (
+        rows.select(*keys, tasks.alias("_tasks"), finite(number(value)).alias("_value"))
+        .groupBy(*keys, "_tasks")
+        .agg(F.count("_value").alias("n"), F.kll_sketch_agg_double("_value", QUANTILE_SKETCH_SIZE).alias("_sketch"))
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("n"), F.expr(f"kll_merge_agg_double(_sketch, {QUANTILE_SKETCH_SIZE}) AS _sketch"))
+    )
+    ranks = F.expr(f"array({', '.join(f'{float(probability)}D' for probability in probabilities)})")
+    estimates = F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("_sketch", ranks))
+    return merged.select(*keys, "n", estimates.alias("quantiles"))
+
+
 def group_medians(rows: DataFrame, keys: Sequence[str], value: str, exact: bool = True) -> DataFrame:
     """The number `n` of each group's values and their `median`."""
     if exact:
         middles = exact_quantiles(frequencies(rows, keys, value), keys, [0.5])
-        return middles.select(*keys, "n", F.col("quantiles")[0].alias("median"))
-    known = finite(number(value))
-    estimate = F.percentile_approx(known, 0.5, SKETCH_ACCURACY)
-    return rows.groupBy(*keys).agg(F.count(known).alias("n"), estimate.alias("median"))
+    else:
+        middles = sketched_quantiles(rows, keys, value, [0.5])
+    return middles.select(*keys, "n", F.col("quantiles")[0].alias("median"))
 
 
 def peer_medians(rows: DataFrame, keys: Sequence[str], value: str, exact: bool = True) -> DataFrame:
