@@ -51,6 +51,16 @@ def test_blocks_that_cannot_reach_the_threshold_stay_closed():
     assert shard.blocks_opened <= 2 < len(shard.blocks)
 
 
+def test_the_common_terms_of_a_small_language_are_bounded_and_not_read():
+    texts = ["rot " * (1 + n % 9) + "und" for n in range(32)] + ["red and blue"] * 992
+    stored = build_shard(pa.array(range(1024)), pa.array(texts)).to_struct_array()[0]
+    shard = Shard(stored, Scoring(1.2, 0.75, 20))
+    query = Queries(np.array([0]), np.array([0, 1]), pa.array(["rot"]), np.array([0]), np.array([1.0]))
+    [(_, ids, _)] = shard.search(query, np.zeros((1, 3)))
+    assert ids.tolist() == [8, 17, 26]
+    assert shard.postings.read == 0
+
+
 def test_single_precision_loses_no_hit_that_just_reaches_the_threshold():
     stored = build_shard(pa.array(range(256)), pa.array([babble(n, 40, 12) for n in range(256)])).to_struct_array()[0]
     shard = Shard(stored, Scoring(1.2, 0.75, 40))
