@@ -87,3 +87,7 @@ def test_fitting_everything_stays_small(spark, tiny_dir, watch):
 def test_training_stays_small(spark, tiny_dir, tmp_path, watch):
     folder = str(tmp_path)
     assert watch(lambda: training.train_and_score(spark, tiny_dir, folder, folder), (Table, "is_complete")) == (1, True)
+
+
+def test_fitting_for_a_model_report_stays_small(spark, tiny_dir, watch):
+    assert watch(lambda: whole_jobs.trained_model_report(spark, tiny_dir), *FITS) == (3, True)
