@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JError
 
 from riskloom import memory
-from riskloom.jobs import features, training
+from riskloom.jobs import features, rescoring, training
 from riskloom.queries import whole_jobs
 from riskloom.runtime import session_settings
 from riskloom.sources.tables import Table
@@ -91,3 +91,11 @@ def test_training_stays_small(spark, tiny_dir, tmp_path, watch):
 
 def test_fitting_for_a_model_report_stays_small(spark, tiny_dir, watch):
     assert watch(lambda: whole_jobs.trained_model_report(spark, tiny_dir), *FITS) == (3, True)
+
+
+def test_scoring_from_saved_state_stays_small(spark, tiny_dir, tmp_path, watch, monkeypatch):
+    states, folder = dict.fromkeys(features.FEATURE_JOBS, features.JobState({}, None)), str(tmp_path)
+    monkeypatch.setattr(rescoring, "load_state", lambda *_: (states, None))
+    monkeypatch.setattr(features.JobState, "read_like", lambda *_: None)
+    replay = features.HistoryJob, "replay"
+    assert watch(lambda: rescoring.score_deliveries(spark, folder, tiny_dir, folder), replay) == (3, True)
