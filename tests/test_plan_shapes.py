@@ -5,9 +5,11 @@ import re
 import pytest
 
 from riskloom.jobs import features
+from riskloom.operators import skew
 from riskloom.operators.aggregation import aggregate_by_spec
 from riskloom.operators.skew import HeavyGroups
 from riskloom.plans import bureau, card, installments, pos, previous
+from riskloom.plans.history import HistoryMemory
 from riskloom.queries import applications, histories, loans, profiles, summaries
 from riskloom.runtime import session_settings
 from riskloom.sources.extracts import read_extract, read_extracts, read_labels
@@ -80,6 +82,17 @@ def test_a_table_with_heavy_keys_is_read_at_most_three_times(spark, rough_dir, l
     assert seen.value / rows.count() in (2, 3)
 
 
+@pytest.mark.parametrize("job", [features.BUREAU, features.PREVIOUS], ids=lambda job: job.name)
+def test_a_larger_history_is_rolled_up_in_more_tasks(spark, tiny_dir, monkeypatch, job):
+    rows, *others = read_extracts(spark, tiny_dir, *job.extracts).values()
+    memory, expected = HistoryMemory(), sorted(job.candidates(rows, *others).collect())
+    monkeypatch.setattr(skew, "GATHERED_ROWS_PER_TASK", rows.count() / 19.5)
+    for run in ("fit", "replay"):
+        tasks = job.candidates(rows, *others, memory).rdd.glom().collect()
+        assert len(tasks) == 20, run
+        assert sorted(row for task in tasks for row in task) == expected, run
+
+
 def test_all_features_of_a_loan_share_one_sort_and_window(plan_of):
     found = operators(plan_of(histories.installment_rollup))
     assert (found.count("Sort"), found.count("Window")) == (1, 1)
