@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JError
 
 from riskloom import memory
-from riskloom.jobs import features, rescoring, training
+from riskloom.jobs import features, rescoring, training, workflow
 from riskloom.queries import whole_jobs
 from riskloom.runtime import session_settings
 from riskloom.sources.tables import Table
@@ -99,3 +99,8 @@ def test_scoring_from_saved_state_stays_small(spark, tiny_dir, tmp_path, watch,
     monkeypatch.setattr(features.JobState, "read_like", lambda *_: None)
     replay = features.HistoryJob, "replay"
     assert watch(lambda: rescoring.score_deliveries(spark, folder, tiny_dir, folder), replay) == (3, True)
+
+
+def test_a_whole_run_stays_small(spark, tiny_dir, tmp_path, watch):
+    folder = str(tmp_path)
+    assert watch(lambda: workflow.run_all(spark, tiny_dir, folder, folder), (features.FeatureJob, "run")) == (3, True)
