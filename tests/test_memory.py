@@ -8,8 +8,10 @@ from py4j.protocol import Py4JError
 
 from riskloom import memory
 from riskloom.jobs import features, rescoring, training, workflow
+from riskloom.plans import scoring
 from riskloom.queries import whole_jobs
 from riskloom.runtime import session_settings
+from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.sources.tables import Table
 
 
@@ -104,3 +106,29 @@ def test_scoring_from_saved_state_stays_small(spark, tiny_dir, tmp_path, watch,
 def test_a_whole_run_stays_small(spark, tiny_dir, tmp_path, watch):
     folder = str(tmp_path)
     assert watch(lambda: workflow.run_all(spark, tiny_dir, folder, folder), (features.FeatureJob, "run")) == (3, True)
+
+
+def test_training_broadcasts_no_feature_table(spark, tmp_path, monkeypatch, capsys):
+    folder, applicants, joined = str(tmp_path), spark.range(200).toDF(APPLICANT), []
+    Table(spark, folder, "application_train").write(applicants.withColumn(LABEL, applicants[APPLICANT] % 2))
+    for job in training.JOIN_ORDER:
+        columns = {f"{job.name}_{index}": applicants[APPLICANT] % 3 / index for index in range(1, 21)}
+        for table in job.tables(spark, folder):
+            table.write(applicants.withColumns(columns))
+
+    def stop(rows, *_):
+        joined.append(rows)
+        raise Stopped
+
+    monkeypatch.setattr(scoring, "train", stop)
+    monkeypatch.setattr(training, "materialize", stop)
+    with pytest.raises(Stopped):
+        training.train_and_score(spark, folder, folder, folder)
+
+    assert len(joined) == 2
+    for rows in joined:
+        found = sorted((row[APPLICANT], row.features) for row in rows.collect())
+        assert found == [(key, [key % 3 / index for index in range(1, 21)] * 6) for key in range(200)]
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "isFinalPlan=true" in plan and "Broadcast" not in plan
